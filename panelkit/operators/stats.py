@@ -61,7 +61,8 @@ def series_stats(
     step = F.when(
         valid_step,
         finite(
-            (F.pow(F.col("_v") / F.col("_pv"), F.lit(1.0) / (F.col("_t") - F.col("_pt"))) - F.lit(1.0)) * F.lit(100.0)
+            (F.pow(F.try_divide(F.col("_v"), F.col("_pv")), F.try_divide(F.lit(1.0), (F.col("_t") - F.col("_pt")).cast("double"))) - F.lit(1.0))
+            * F.lit(100.0)
         ),
     )
     point = F.when(F.col("_v").isNotNull(), F.struct(F.col("_t").alias("y"), F.col("_v").alias("v")))
@@ -81,7 +82,7 @@ def series_stats(
     span = (y1 - y0).cast("double")
     cagr = F.when(
         two & (v0 > F.lit(0.0)) & (v1 >= F.lit(0.0)),
-        finite((F.pow(v1 / v0, F.lit(1.0) / span) - F.lit(1.0)) * F.lit(100.0)),
+        finite((F.pow(F.try_divide(v1, v0), F.try_divide(F.lit(1.0), span)) - F.lit(1.0)) * F.lit(100.0)),
     )
     missing = F.when(n == F.lit(0), F.col("row_count")).otherwise((y1 - y0 + F.lit(1)).cast("long") - n)
     warnings = F.when(n < F.lit(2), F.array(F.lit(WARN_TOO_FEW_POINTS))).otherwise(
@@ -103,8 +104,8 @@ def series_stats(
         n.cast("long").alias("observed_count"),
         missing.cast("long").alias("missing_count"),
         F.when(two, v1 - v0).alias("absolute_change"),
-        F.when(two & (v0 != F.lit(0.0)), (v1 - v0) / F.abs(v0) * F.lit(100.0)).alias("percent_change"),
-        F.when(two, (v1 - v0) / span).alias("average_annual_change"),
+        F.when(two & (v0 != F.lit(0.0)), F.try_divide(v1 - v0, F.abs(v0)) * F.lit(100.0)).alias("percent_change"),
+        F.when(two, F.try_divide(v1 - v0, span)).alias("average_annual_change"),
         cagr.alias("cagr_percent"),
         F.when(two, F.col("_slope")).alias("linear_slope_per_year"),
         F.col("valid_steps").cast("long").alias("valid_steps"),

@@ -212,3 +212,26 @@ def run_summary(load_runs: DataFrame, facts: DataFrame, run_id: str | None) -> D
         F.col("start_year").cast("int").alias("start_year"), F.col("end_year").cast("int").alias("end_year"),
         F.col("source_ids").cast("array<int>").alias("source_ids"),
     )
+
+
+def baseline_run_id(load_runs: DataFrame) -> str | None:
+    """The earliest ``loaded`` run (ties to the smaller id): the reference scope
+    a new run is checked against."""
+    row = (
+        load_runs.where(F.col("status") == F.lit("loaded"))
+        .select("run_id", "loaded_at")
+        .orderBy(F.col("loaded_at").asc(), F.col("run_id").asc())
+        .first()
+    )
+    return None if row is None else row["run_id"]
+
+
+def latest_failed_run_id(load_runs: DataFrame) -> str | None:
+    """The most recent run whose publish failed: the one a retry republishes."""
+    row = (
+        load_runs.where(F.col("status") == F.lit("failed"))
+        .select("run_id", "loaded_at")
+        .orderBy(F.col("loaded_at").desc(), F.col("run_id").desc())
+        .first()
+    )
+    return None if row is None else row["run_id"]
