@@ -108,3 +108,36 @@ def medians_from_ranked(ranked_rows: DataFrame, group_cols: Sequence[str], value
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact median of the non-null values per group, safe for very large groups."""
     return medians_from_ranked(ranked(df, group_cols, value_col, buckets=buckets), group_cols, value_col)
+
+
+def global_positions(df: DataFrame, order_cols: Sequence[str], name: str = "position") -> DataFrame:
+    """1-based position of every row in the total order of ``order_cols``.
+
+    Rows are range-partitioned and sorted (the partitioner samples the data,
+    so no partition is a hot spot), the sorted result is checkpointed so the
+    partition layout is fixed, and each row's position is its partition's
+    offset (a prefix sum over per-partition counts, one row per partition)
+    plus its rank inside the partition.  No task ever holds all rows.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    ordered = [F.col(c).asc_nulls_last() for c in order_cols]
+    s = (
+        df.repartitionByRange(*ordered)
+        .sortWithinPartitions(*ordered)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
+    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*ordered))
+    return (
+        s.join(F.broadcast(offsets), "_pid")
+        .withColumn(name, (F.col("_off") + local).cast("long"))
+        .drop("_pid", "_off")
+    )
