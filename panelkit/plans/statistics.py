@@ -138,3 +138,42 @@ def comparison_report(spark: SparkSession, root: str) -> DataFrame:
         "source_id", "indicator_code", "year", "compared_count", "mean_value", "median_value", "top_country",
         "missing_count",
     )
+
+
+def correlation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Correlate the registry's target metric with each other enabled metric,
+    each named by its alias and resolved in the active run."""
+    from panelkit.operators.scope import resolve_metrics
+
+    ctx = RunContext(spark, root)
+    reg = ctx.table("indicator_registry").where(F.col("enabled"))
+    x_req = reg.where(F.col("role") == "target").select(F.col("alias").alias("x_request")).distinct()
+    y_req = reg.where(F.col("role") != "target").select(F.col("alias").alias("y_request")).distinct()
+    resolved = resolve_metrics(
+        x_req.select(F.col("x_request").alias("request")).unionByName(y_req.select(F.col("y_request").alias("request"))),
+        ctx.facts,
+    )
+    rx = resolved.select(F.col("request").alias("x_request"), *[F.col(c).alias(f"x_{c}") for c in METRIC_KEY], F.col("error").alias("x_error"))
+    ry = resolved.select(F.col("request").alias("y_request"), *[F.col(c).alias(f"y_{c}") for c in METRIC_KEY], F.col("error").alias("y_error"))
+    req = y_req.crossJoin(F.broadcast(x_req.limit(1))).join(rx, "x_request", "left").join(ry, "y_request", "left")
+    same = F.struct(*[F.col(c) for c in X_KEY]) == F.struct(*[F.col(c) for c in Y_KEY])
+    error = F.coalesce(F.col("x_error"), F.col("y_error"), F.when(same, F.lit("same_metric")))
+    req = req.withColumn("error", error)
+    ok = req.where(F.col("error").isNull())
+    points = stats.without_conflicts(ctx.facts)
+    pairs = ok.select(*X_KEY, *Y_KEY).distinct()
+    xm = ok.select(*[F.col(f"x_{c}").alias(c) for c in METRIC_KEY]).distinct()
+    ym = ok.select(*[F.col(f"y_{c}").alias(c) for c in METRIC_KEY]).distinct()
+    p = correlation.pearson(pairs, points, xm, ym)
+    out = req.join(p, [*X_KEY, *Y_KEY], "left")
+    label = lambda side: F.concat_ws(":", F.col(f"{side}_source_id").cast("string"), F.col(f"{side}_indicator_code"), F.col(f"{side}_dimensions_json"))
+    good = F.col("error").isNull()
+    return out.select(
+        "y_request",
+        F.when(good, label("x")).alias("x_metric"),
+        F.when(good, label("y")).alias("y_metric"),
+        "error",
+        F.when(good, F.col("sample")).alias("sample"),
+        F.when(good, F.col("dropped_pairs")).alias("dropped_pairs"),
+        F.when(good, F.col("coefficient")).alias("coefficient"),
+    )
