@@ -22,41 +22,29 @@ from panelkit.session import checkpoint_dir
 DEFAULT_BUCKETS = 64
 
 
-def value_bounds(df: DataFrame, group_cols: Sequence[str], value_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per group, ``buckets - 1`` approximate quantiles of the non-null values,
+def value_bounds(
+    df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str] | str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Per group, ``buckets - 1`` approximate quantiles of each value column's
+    non-null values (column ``_bounds_<col>``), all from one aggregation and
     checkpointed so every later use sees the same boundaries."""
+    cols = [value_cols] if isinstance(value_cols, str) else list(value_cols)
     pct = [i / buckets for i in range(1, buckets)]
-    bounds = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols)
-        .agg(F.percentile_approx(F.col(value_col).cast("double"), pct, 10000).alias("_bounds"))
+    bounds = df.groupBy(*group_cols).agg(
+        *[F.percentile_approx(F.col(c).cast("double"), pct, 10000).alias(f"_bounds_{c}") for c in cols]
     )
     checkpoint_dir(df.sparkSession)
     return bounds.checkpoint(eager=True)
 
 
-def ranked(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    prefix: str = "",
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Rows with a non-null value, plus exact rank columns within the group.
-
-    Adds ``<prefix>rank`` (1 + number of smaller values), ``<prefix>dense_rank``
-    (ascending), ``<prefix>dense_rank_desc``, ``<prefix>avg_rank`` (ties get
-    the average of their positions), ``<prefix>ties``, ``<prefix>group_n`` and
-    ``<prefix>group_distinct``.
-    """
-    g = list(group_cols)
+def _rank_with_bounds(df: DataFrame, g: list[str], value_col: str, bounds: DataFrame, prefix: str) -> DataFrame:
     v = F.col(value_col)
-    bounds = value_bounds(df, g, value_col, buckets)
+    bcol = f"_bounds_{value_col}"
     b = (
         df.where(v.isNotNull())
-        .join(bounds, g, "left")
-        .withColumn("_bucket", F.coalesce(F.size(F.filter("_bounds", lambda x: x < v.cast("double"))), F.lit(0)))
-        .drop("_bounds")
+        .join(bounds.select(*g, bcol), g, "left")
+        .withColumn("_bucket", F.coalesce(F.size(F.filter(bcol, lambda x: x < v.cast("double"))), F.lit(0)))
+        .drop(bcol)
     )
     local = Window.partitionBy(*g, "_bucket").orderBy(v)
     b = (
@@ -90,6 +78,41 @@ def ranked(
     )
 
 
+def ranked(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    prefix: str = "",
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Rows with a non-null value, plus exact rank columns within the group.
+
+    Adds ``<prefix>rank`` (1 + number of smaller values), ``<prefix>dense_rank``
+    (ascending), ``<prefix>dense_rank_desc``, ``<prefix>avg_rank`` (ties get
+    the average of their positions), ``<prefix>ties``, ``<prefix>group_n`` and
+    ``<prefix>group_distinct``.
+    """
+    g = list(group_cols)
+    return _rank_with_bounds(df, g, value_col, value_bounds(df, g, value_col, buckets), prefix)
+
+
+def ranked_pair(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    first: str,
+    second: str,
+    prefixes: tuple[str, str] = ("x_", "y_"),
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Rows where both values are non-null, ranked separately on each value
+    within the group; both columns' boundaries come from one aggregation."""
+    g = list(group_cols)
+    both = df.where(F.col(first).isNotNull() & F.col(second).isNotNull())
+    bounds = value_bounds(both, g, [first, second], buckets)
+    r1 = _rank_with_bounds(both, g, first, bounds, prefixes[0])
+    return _rank_with_bounds(r1, g, second, bounds, prefixes[1])
+
+
 def medians_from_ranked(ranked_rows: DataFrame, group_cols: Sequence[str], value_col: str, prefix: str = "") -> DataFrame:
     """Exact median per group from :func:`ranked` output: the middle value, or
     the mean of the two middle values for an even count."""

@@ -56,7 +56,13 @@ class MartBuild:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return M.metric_catalog(self.backfilled)
+        """The metric catalog, computed once per build.  It has one row per
+        metric slice, so it is checkpointed (small) and every later stage —
+        names, pivot columns, derived formulas — reads the same table."""
+        from panelkit.session import checkpoint_dir
+
+        checkpoint_dir(self.spark)
+        return M.metric_catalog(self.backfilled).checkpoint(eager=True)
 
     @cached_property
     def catalog_names(self) -> list[str]:
@@ -102,7 +108,7 @@ def backfill_semantics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return MartBuild(spark, root).catalog
+    return M.metric_catalog(MartBuild(spark, root).backfilled)
 
 
 def mart_conflicts(spark: SparkSession, root: str) -> DataFrame:
