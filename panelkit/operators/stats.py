@@ -45,12 +45,16 @@ def series_stats(
 
     Over the ``n`` non-null points of a series, ``(y0, v0)`` is the first and
     ``(y1, v1)`` the last by time.  Fields that need two points are NULL below
-    that; a series whose points are all NULL still gets a row.  A series with
+    that; a series whose points are all NULL still gets a row.  Rows without
+    a time value are not points of the series.  A series with
     two rows for one time value is a conflict: it gets no row when
     ``drop_conflicts`` (the default) and ``has_conflict`` true otherwise.
     """
     series_cols = list(series_cols)
-    t, v = F.col(time_col), F.col(value_col)
+    t = F.col(time_col)
+    # A value without a time cannot be placed in the series: it takes no
+    # part in the statistics (it still counts for conflict detection).
+    v = F.when(t.isNotNull(), F.col(value_col))
     w = _series_window(series_cols, time_col)
     prev_t = F.last(F.when(v.isNotNull(), t), ignorenulls=True).over(w)
     prev_v = F.last(v, ignorenulls=True).over(w)

@@ -5,7 +5,10 @@ WITH active AS (
 bad AS (
   SELECT DISTINCT country_code, source_id, indicator_code, dimensions_json FROM f
   GROUP BY country_code, source_id, indicator_code, dimensions_json, year HAVING count(*) > 1
-), pts AS (SELECT * FROM f ANTI JOIN bad USING (country_code, source_id, indicator_code, dimensions_json)),
+), pts AS (
+  SELECT * REPLACE (CASE WHEN year IS NOT NULL THEN value END AS value)
+  FROM f ANTI JOIN bad USING (country_code, source_id, indicator_code, dimensions_json)
+),
 agg AS (
   SELECT country_code, source_id, indicator_code, dimensions_json, count(value) AS n, count(*) AS rows_,
          min(year) FILTER (WHERE value IS NOT NULL) AS y0, max(year) FILTER (WHERE value IS NOT NULL) AS y1,
