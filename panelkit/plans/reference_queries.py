@@ -289,3 +289,288 @@ REFERENCE_QUERIES = {
     "linear_slope": LINEAR_SLOPE,
     "growth_volatility": GROWTH_VOLATILITY,
 }
+
+# --- statistics over conflict-free points -----------------------------------
+CLEAN_CTES = f"""{ACTIVE},
+facts AS (SELECT * FROM panel_facts WHERE run_id = (SELECT run_id FROM active)),
+bad AS (
+  SELECT DISTINCT country_code, source_id, indicator_code, dimensions_json FROM facts
+  GROUP BY country_code, source_id, indicator_code, dimensions_json, year HAVING count(*) > 1
+),
+pts AS (SELECT * FROM facts ANTI JOIN bad USING (country_code, source_id, indicator_code, dimensions_json))"""
+
+_SINGLE_X = """
+x AS (SELECT country_code, year, value AS xv FROM pts
+      WHERE source_id = 2 AND indicator_code = 'NV.OUT.TOTL.KN' AND dimensions_json = '{}'),
+y AS (SELECT source_id, indicator_code, country_code, year, value AS yv FROM pts
+      WHERE source_id = 2 AND dimensions_json = '{}' AND indicator_code <> 'NV.OUT.TOTL.KN'),
+nx AS (SELECT count(*) AS n FROM x),
+ny AS (SELECT source_id, indicator_code, count(*) AS n FROM y GROUP BY ALL),
+j AS (SELECT y.source_id, y.indicator_code, y.country_code, y.year, xv, yv
+      FROM y JOIN x ON x.country_code = y.country_code AND x.year IS NOT DISTINCT FROM y.year),
+m AS (SELECT * FROM j WHERE xv IS NOT NULL AND yv IS NOT NULL),
+agg AS (
+  SELECT ny.source_id, ny.indicator_code, ny.n AS ny_n,
+         (SELECT count(*) FROM j WHERE j.source_id = ny.source_id AND j.indicator_code = ny.indicator_code) AS shared,
+         (SELECT count(*) FROM m WHERE m.source_id = ny.source_id AND m.indicator_code = ny.indicator_code) AS sample
+  FROM ny
+),
+mom AS (
+  SELECT source_id, indicator_code, list_sort(list(DISTINCT country_code)) AS countries_used,
+         list_sort(list(DISTINCT year)) AS years_used,
+         count(DISTINCT country_code) > 1 AND count(DISTINCT year) > 1 AS pooled,
+         covar_pop(xv, yv) AS cov, var_pop(xv) AS vx, var_pop(yv) AS vy
+  FROM m GROUP BY ALL
+)"""
+
+
+def _pearson(n: str, cov: str, vx: str, vy: str) -> str:
+    return (
+        f"CASE WHEN {n} >= 3 AND {vx} > 0 AND {vy} > 0 "
+        f"THEN greatest(-1.0, least(1.0, {cov} / sqrt({vx} * {vy}))) END"
+    )
+
+
+ALIGN_PAIRS = f"""WITH {CLEAN_CTES}, {_SINGLE_X}
+SELECT a.source_id AS y_source_id, a.indicator_code AS y_indicator_code, a.sample,
+       (SELECT n FROM nx) + a.ny_n - a.shared - a.sample AS dropped_pairs,
+       coalesce(mom.countries_used, []) AS countries_used, coalesce(mom.years_used, []) AS years_used
+FROM agg a LEFT JOIN mom USING (source_id, indicator_code)"""
+
+PEARSON_CORRELATION = f"""WITH {CLEAN_CTES}, {_SINGLE_X}
+SELECT a.source_id AS y_source_id, a.indicator_code AS y_indicator_code, a.sample,
+       {_pearson('a.sample', 'mom.cov', 'mom.vx', 'mom.vy')} AS coefficient, mom.pooled
+FROM agg a LEFT JOIN mom USING (source_id, indicator_code)"""
+
+SPEARMAN_CORRELATION = f"""WITH {CLEAN_CTES}, {_SINGLE_X},
+r AS (
+  SELECT source_id, indicator_code,
+         rank() OVER (PARTITION BY source_id, indicator_code ORDER BY xv)
+           + (count(*) OVER (PARTITION BY source_id, indicator_code, xv) - 1) / 2.0 AS rx,
+         rank() OVER (PARTITION BY source_id, indicator_code ORDER BY yv)
+           + (count(*) OVER (PARTITION BY source_id, indicator_code, yv) - 1) / 2.0 AS ry
+  FROM m
+), rm AS (SELECT source_id, indicator_code, covar_pop(rx, ry) AS cov, var_pop(rx) AS vx, var_pop(ry) AS vy FROM r GROUP BY ALL)
+SELECT a.source_id AS y_source_id, a.indicator_code AS y_indicator_code, a.sample,
+       {_pearson('a.sample', 'rm.cov', 'rm.vx', 'rm.vy')} AS coefficient
+FROM agg a LEFT JOIN rm USING (source_id, indicator_code)"""
+
+CORRELATION_MATRIX = f"""WITH {CLEAN_CTES},
+mets AS (
+  SELECT DISTINCT coalesce(r.source_id, 2) AS source_id, r.code AS indicator_code FROM indicator_registry r
+  WHERE r.enabled AND EXISTS (SELECT 1 FROM pts p WHERE p.source_id = coalesce(r.source_id, 2)
+                              AND p.indicator_code = r.code AND p.dimensions_json = '{{}}')
+), pairs AS (
+  SELECT a.source_id AS xs, a.indicator_code AS xc, b.source_id AS ys, b.indicator_code AS yc
+  FROM mets a JOIN mets b ON (a.source_id, a.indicator_code) < (b.source_id, b.indicator_code)
+), v AS (SELECT source_id, indicator_code, country_code, year, value FROM pts WHERE dimensions_json = '{{}}'),
+m AS (
+  SELECT p.xs, p.xc, p.ys, p.yc, a.value AS xv, b.value AS yv
+  FROM pairs p
+  JOIN v a ON a.source_id = p.xs AND a.indicator_code = p.xc
+  JOIN v b ON b.source_id = p.ys AND b.indicator_code = p.yc AND b.country_code = a.country_code
+          AND b.year IS NOT DISTINCT FROM a.year
+  WHERE a.value IS NOT NULL AND b.value IS NOT NULL
+), r AS (
+  SELECT xs, xc, ys, yc, xv, yv,
+         rank() OVER (PARTITION BY xs, xc, ys, yc ORDER BY xv) + (count(*) OVER (PARTITION BY xs, xc, ys, yc, xv) - 1) / 2.0 AS rx,
+         rank() OVER (PARTITION BY xs, xc, ys, yc ORDER BY yv) + (count(*) OVER (PARTITION BY xs, xc, ys, yc, yv) - 1) / 2.0 AS ry
+  FROM m
+), s AS (
+  SELECT xs, xc, ys, yc, count(*) AS n, covar_pop(xv, yv) AS c1, var_pop(xv) AS vx1, var_pop(yv) AS vy1,
+         covar_pop(rx, ry) AS c2, var_pop(rx) AS vx2, var_pop(ry) AS vy2
+  FROM r GROUP BY ALL
+)
+SELECT p.xs AS x_source_id, p.xc AS x_indicator_code, p.ys AS y_source_id, p.yc AS y_indicator_code,
+       coalesce(s.n, 0) AS sample,
+       {_pearson('s.n', 's.c1', 's.vx1', 's.vy1')} AS pearson,
+       {_pearson('s.n', 's.c2', 's.vx2', 's.vy2')} AS spearman
+FROM pairs p LEFT JOIN s USING (xs, xc, ys, yc)"""
+
+COMPARISON_SUMMARY = f"""WITH {CLEAN_CTES},
+pop AS (SELECT DISTINCT source_id, indicator_code, dimensions_json, country_code FROM pts),
+atyear AS (SELECT source_id, indicator_code, dimensions_json, country_code, value FROM pts WHERE year = 2020 AND value IS NOT NULL)
+SELECT p.source_id, p.indicator_code, p.dimensions_json, 2020 AS year,
+       count(a.value) AS compared_count, avg(a.value) AS mean_value, median(a.value) AS median_value,
+       coalesce(list_sort(list(p.country_code) FILTER (WHERE a.value IS NULL)), []) AS missing_countries
+FROM pop p LEFT JOIN atyear a USING (source_id, indicator_code, dimensions_json, country_code)
+GROUP BY p.source_id, p.indicator_code, p.dimensions_json"""
+
+COMPARISON_REPORT = f"""WITH {CLEAN_CTES},
+mets AS (SELECT DISTINCT coalesce(source_id, 2) AS source_id, code AS indicator_code FROM indicator_registry WHERE enabled),
+mp AS (SELECT p.* FROM pts p JOIN mets USING (source_id, indicator_code) WHERE p.dimensions_json = '{{}}'),
+pop AS (SELECT source_id, indicator_code, count(DISTINCT country_code) AS population FROM mp GROUP BY ALL),
+yrs AS (
+  SELECT source_id, indicator_code, year, count(DISTINCT country_code) AS n FROM mp
+  WHERE value IS NOT NULL AND year IS NOT NULL GROUP BY ALL
+), best AS (
+  SELECT pop.source_id, pop.indicator_code, pop.population,
+         max(yrs.year) FILTER (WHERE yrs.n = pop.population) AS year
+  FROM pop LEFT JOIN yrs USING (source_id, indicator_code) GROUP BY ALL
+), vals AS (
+  SELECT b.source_id, b.indicator_code, avg(m.value) AS mean_value, median(m.value) AS median_value,
+         arg_min(m.country_code, (-m.value, m.country_code)) AS top_country
+  FROM best b JOIN mp m ON m.source_id = b.source_id AND m.indicator_code = b.indicator_code AND m.year = b.year
+  WHERE m.value IS NOT NULL GROUP BY ALL
+)
+SELECT b.source_id, b.indicator_code, CAST(b.year AS INTEGER) AS year,
+       CASE WHEN b.year IS NOT NULL THEN b.population ELSE 0 END AS compared_count,
+       v.mean_value, v.median_value, v.top_country,
+       CASE WHEN b.year IS NOT NULL THEN 0 ELSE b.population END AS missing_count
+FROM best b LEFT JOIN vals v USING (source_id, indicator_code)"""
+
+# --- panel queries over the request ------------------------------------------
+SNAPSHOT_LATEST = f"""WITH {RUN_CTES}, {REQUEST_CTES},
+s AS (
+  SELECT source_id, indicator_code, country_code, dimensions_json,
+         max(year) FILTER (WHERE value IS NOT NULL) AS observation_year
+  FROM facts GROUP BY ALL
+)
+SELECT s.country_code, s.source_id, s.indicator_code, s.dimensions_json, s.observation_year,
+       (SELECT max(f.value) FROM facts f WHERE f.source_id = s.source_id AND f.indicator_code = s.indicator_code
+         AND f.country_code = s.country_code AND f.dimensions_json = s.dimensions_json AND f.year = s.observation_year) AS value
+FROM s
+WHERE s.country_code IN (SELECT country_code FROM req_c)
+  AND (s.source_id, s.indicator_code, s.dimensions_json) IN (SELECT (source_id, indicator_code, dimensions_json) FROM req_m)"""
+
+SNAPSHOT_COMMON_YEAR = f"""WITH {RUN_CTES}, {REQUEST_CTES},
+inreq AS (
+  SELECT * FROM facts WHERE country_code IN (SELECT country_code FROM req_c)
+    AND (source_id, indicator_code, dimensions_json) IN (SELECT (source_id, indicator_code, dimensions_json) FROM req_m)
+), y AS (
+  SELECT year, count(DISTINCT (country_code, source_id, indicator_code, dimensions_json)) AS n
+  FROM inreq WHERE value IS NOT NULL GROUP BY year
+), cy AS (SELECT max(year) FILTER (WHERE n = (SELECT count(*) FROM req_c) * (SELECT count(*) FROM req_m)) AS y FROM y)
+SELECT country_code, source_id, indicator_code, dimensions_json, year, value FROM inreq WHERE year = (SELECT y FROM cy)"""
+
+DATA_QUALITY_SCOPE = f"""WITH {RUN_CTES}, {REQUEST_CTES},
+span AS (SELECT CAST(max(year) - min(year) + 1 AS INTEGER) AS expected_years FROM facts),
+s AS (
+  SELECT source_id, indicator_code, country_code, dimensions_json, count(*) AS row_count,
+         count(value) AS non_null_count, count(*) FILTER (WHERE value IS NULL) AS null_count,
+         min(year) FILTER (WHERE value IS NOT NULL) AS first_available_year,
+         max(year) FILTER (WHERE value IS NOT NULL) AS latest_available_year
+  FROM facts GROUP BY ALL
+)
+SELECT s.country_code, s.source_id, s.indicator_code, s.dimensions_json, s.row_count, s.non_null_count, s.null_count,
+       span.expected_years, round_even(s.non_null_count / span.expected_years, 4) AS coverage_ratio,
+       s.first_available_year, s.latest_available_year
+FROM s CROSS JOIN span
+WHERE s.country_code IN (SELECT country_code FROM req_c)
+  AND (s.source_id, s.indicator_code, s.dimensions_json) IN (SELECT (source_id, indicator_code, dimensions_json) FROM req_m)"""
+
+LOOKUP_COUNTRIES = f"""WITH {RUN_CTES},
+codes AS (SELECT DISTINCT upper({_clean('id')}) AS country_code FROM geo_units),
+present AS (SELECT DISTINCT country_code FROM facts)
+SELECT k.country_code, c.country_name, c.region_name, c.income_level_name,
+       CASE WHEN p.country_code IS NULL THEN 'country_not_found' END AS error
+FROM codes k LEFT JOIN present p USING (country_code)
+LEFT JOIN cdim c ON p.country_code IS NOT NULL AND c.country_code = k.country_code"""
+
+SEARCH_COUNTRIES = f"""WITH {RUN_CTES},
+cand AS (
+  SELECT f.country_code, c.country_name, c.region_name, c.income_level_name
+  FROM (SELECT DISTINCT country_code FROM facts) f LEFT JOIN cdim c USING (country_code)
+), hits AS (
+  SELECT *, CASE WHEN lower(country_code) = 'dor' THEN 0 WHEN lower(country_name) = 'dor' THEN 1
+                 WHEN starts_with(lower(country_name), 'dor') THEN 2 ELSE 3 END AS match_rank
+  FROM cand WHERE contains(lower(country_code), 'dor') OR coalesce(contains(lower(country_name), 'dor'), false)
+)
+SELECT CAST(row_number() OVER (ORDER BY match_rank, country_name COLLATE "C" NULLS LAST, country_code COLLATE "C") AS INTEGER) AS position,
+       country_code, country_name, region_name, income_level_name, match_rank
+FROM hits ORDER BY position LIMIT 20"""
+
+SEARCH_INDICATORS = f"""WITH {RUN_CTES},
+keys AS (
+  SELECT source_id, indicator_code, list_sort(list(DISTINCT dimensions_json)) AS slices, min(indicator_alias) AS f_alias
+  FROM facts GROUP BY ALL
+), cand AS (
+  SELECT k.source_id, k.indicator_code, coalesce(i.alias, k.f_alias) AS indicator_alias, i.indicator_name,
+         i.name_ru AS indicator_name_ru, i.category AS indicator_category, k.slices
+  FROM keys k LEFT JOIN idim i USING (source_id, indicator_code)
+), hits AS (
+  SELECT *, CASE WHEN lower(indicator_code) = 'debt' THEN 0 WHEN lower(coalesce(indicator_alias, '')) = 'debt' THEN 1 ELSE 2 END AS match_rank
+  FROM cand
+  WHERE contains(lower(coalesce(indicator_code, '')), 'debt') OR contains(lower(coalesce(indicator_alias, '')), 'debt')
+     OR contains(lower(coalesce(indicator_name, '')), 'debt') OR contains(lower(coalesce(indicator_name_ru, '')), 'debt')
+)
+SELECT CAST(row_number() OVER (ORDER BY match_rank, indicator_name COLLATE "C" NULLS LAST, source_id, indicator_code COLLATE "C") AS INTEGER) AS position,
+       source_id || ':' || indicator_code AS metric_key, source_id, indicator_code, indicator_alias, indicator_name,
+       indicator_category, slices, match_rank
+FROM hits ORDER BY position LIMIT 20"""
+
+RESOLVE_METRICS = f"""WITH {ACTIVE},
+facts AS (SELECT * FROM panel_facts WHERE run_id = (SELECT run_id FROM active)),
+req AS (SELECT DISTINCT request FROM (SELECT alias AS request FROM indicator_registry UNION ALL SELECT code FROM indicator_registry) r
+        WHERE request IS NOT NULL),
+m AS (SELECT DISTINCT source_id, indicator_code, indicator_alias, dimensions_json FROM facts),
+cand AS (
+  SELECT DISTINCT r.request, m.source_id, m.indicator_code, m.dimensions_json FROM req r JOIN m ON
+    CASE WHEN regexp_full_match(r.request, '[0-9]+:.+')
+         THEN TRY_CAST(split_part(r.request, ':', 1) AS INTEGER) = m.source_id
+              AND substr(r.request, strpos(r.request, ':') + 1) = m.indicator_code
+         ELSE r.request = m.indicator_alias OR r.request = m.indicator_code END
+), s AS (
+  SELECT request, count(*) AS n, count(DISTINCT source_id) FILTER (WHERE dimensions_json = '{{}}') AS nsrc,
+         min((dimensions_json, source_id, indicator_code)) FILTER (WHERE dimensions_json = '{{}}') AS best
+  FROM cand GROUP BY request
+), e AS (
+  SELECT r.request, s.best,
+         CASE WHEN s.n IS NULL THEN 'metric_not_found' WHEN s.best IS NULL THEN 'dimension_required'
+              WHEN s.nsrc > 1 THEN 'ambiguous_metric' END AS error
+  FROM req r LEFT JOIN s USING (request)
+)
+SELECT request, CASE WHEN error IS NULL THEN best[2] END AS source_id, CASE WHEN error IS NULL THEN best[3] END AS indicator_code,
+       CASE WHEN error IS NULL THEN best[1] END AS dimensions_json, error
+FROM e"""
+
+MATCH_DIMENSIONS = f"""WITH {ACTIVE},
+facts AS (SELECT * FROM panel_facts WHERE run_id = (SELECT run_id FROM active))
+SELECT source_id, indicator_code, country_code, year, value, dimensions_json FROM facts
+WHERE CASE WHEN json_valid(dimensions_json) AND json_type(dimensions_json) = 'OBJECT' THEN
+  json_keys(dimensions_json) = ['Counterpart-Area'] AND (
+    coalesce(json_extract_string(dimensions_json, '$."Counterpart-Area".id') = 'World', false)
+    OR coalesce(json_extract_string(dimensions_json, '$."Counterpart-Area".value') = 'World', false)
+    OR (json_type(dimensions_json, '$."Counterpart-Area"') = 'VARCHAR'
+        AND json_extract_string(dimensions_json, '$."Counterpart-Area"') = 'World'))
+  ELSE false END"""
+
+FILTER_SCOPE = f"""WITH {RUN_CTES}
+SELECT source_id, indicator_code, country_code, year, value, dimensions_json, is_missing, run_id FROM facts
+WHERE country_code IN (SELECT country_code FROM cdim)
+  AND (source_id, indicator_code) IN (SELECT (coalesce(source_id, 2), code) FROM indicator_registry WHERE enabled)
+  AND year BETWEEN 2000 AND 2020 AND dimensions_json = '{{}}'"""
+
+COMPLETE_GRID = f"""WITH {ACTIVE},
+facts AS (SELECT * FROM panel_facts WHERE run_id = (SELECT run_id FROM active)),
+span AS (SELECT min(year) AS lo, max(year) AS hi FROM facts),
+grid AS (SELECT c.country_code, CAST(y.year AS INTEGER) AS year FROM (SELECT DISTINCT country_code FROM facts) c
+         CROSS JOIN (SELECT unnest(range((SELECT lo FROM span), (SELECT hi FROM span) + 1)) AS year) y),
+obs AS (SELECT country_code, year, count(DISTINCT (source_id, indicator_code, dimensions_json)) AS n FROM facts
+        WHERE year IS NOT NULL GROUP BY ALL)
+SELECT g.country_code, g.year, coalesce(o.n, 0) AS observed, coalesce(o.n, 0) = 0 AS padded
+FROM grid g LEFT JOIN obs o USING (country_code, year)"""
+
+READ_SOURCE_CATALOG = f"""
+SELECT source_id, concept_id, {_slug('concept_id', '-')} AS concept_key, m.id AS member_id, m.value AS member_value
+FROM (SELECT source_id, concept_id, unnest(CASE WHEN len(variable) > 0 THEN variable ELSE [NULL] END) AS m FROM source_concepts)"""
+
+REFERENCE_QUERIES.update({
+    "align_pairs": ALIGN_PAIRS,
+    "pearson_correlation": PEARSON_CORRELATION,
+    "spearman_correlation": SPEARMAN_CORRELATION,
+    "correlation_matrix": CORRELATION_MATRIX,
+    "comparison_summary": COMPARISON_SUMMARY,
+    "comparison_report": COMPARISON_REPORT,
+    "snapshot_latest": SNAPSHOT_LATEST,
+    "snapshot_common_year": SNAPSHOT_COMMON_YEAR,
+    "data_quality_scope": DATA_QUALITY_SCOPE,
+    "lookup_countries": LOOKUP_COUNTRIES,
+    "search_countries": SEARCH_COUNTRIES,
+    "search_indicators": SEARCH_INDICATORS,
+    "resolve_metrics": RESOLVE_METRICS,
+    "match_dimensions": MATCH_DIMENSIONS,
+    "filter_scope": FILTER_SCOPE,
+    "complete_grid": COMPLETE_GRID,
+    "read_source_catalog": READ_SOURCE_CATALOG,
+})
