@@ -574,3 +574,203 @@ REFERENCE_QUERIES.update({
     "complete_grid": COMPLETE_GRID,
     "read_source_catalog": READ_SOURCE_CATALOG,
 })
+
+# --- cube records and the stacked fact -----------------------------------------
+def _concept_key(x: str) -> str:
+    return _slug(_strip(x), "-")
+
+
+CUBE_SELECT = f"""
+  WITH recs AS (SELECT row_number() OVER () AS rid, * FROM cube_obs),
+  entries AS (
+    SELECT rid, pos, {_concept_key('e.concept')} AS k, {_clean('e.concept')} AS concept,
+           {_clean('e.id')} AS id, {_clean('e.value')} AS val
+    FROM (SELECT rid, unnest(variable) AS e, generate_subscripts(variable, 1) AS pos FROM recs)
+  ),
+  core AS (
+    SELECT rid,
+           arg_max(id, pos) FILTER (WHERE k = 'country') AS country_id, arg_max(val, pos) FILTER (WHERE k = 'country') AS country_val,
+           arg_max(id, pos) FILTER (WHERE k = 'series') AS series_id, arg_max(val, pos) FILTER (WHERE k = 'series') AS series_val,
+           arg_max(id, pos) FILTER (WHERE k = 'time') AS time_id, arg_max(val, pos) FILTER (WHERE k = 'time') AS time_val
+    FROM entries GROUP BY rid
+  ),
+  extra AS (
+    SELECT rid, concept, arg_max(id, pos) AS id, arg_max(val, pos) AS val
+    FROM entries WHERE k NOT IN ('country', 'series', 'time') GROUP BY rid, concept
+  ),
+  dims AS (
+    SELECT rid, '{{' || string_agg(to_json(concept)::VARCHAR || ':{{"id":' || to_json(id)::VARCHAR || ',"value":' || to_json(val)::VARCHAR || '}}', ','
+                                   ORDER BY concept COLLATE "C") || '}}' AS dimensions_json, count(*) AS n
+    FROM extra GROUP BY rid
+  )
+  SELECT r.source_id, upper(coalesce(c.series_id, '')) AS indicator_code, coalesce(c.series_val, '') AS indicator_name,
+         upper(coalesce(c.country_id, '')) AS country_code, coalesce(c.country_val, '') AS country_name,
+         coalesce(
+           CASE WHEN regexp_full_match(upper(c.time_val), 'YR[0-9]+') THEN TRY_CAST(substr(upper(c.time_val), 3) AS INTEGER)
+                WHEN regexp_full_match(c.time_val, '[0-9]{{4}}') THEN CAST(c.time_val AS INTEGER) END,
+           CASE WHEN regexp_full_match(upper(c.time_id), 'YR[0-9]+') THEN TRY_CAST(substr(upper(c.time_id), 3) AS INTEGER)
+                WHEN regexp_full_match(c.time_id, '[0-9]{{4}}') THEN CAST(c.time_id AS INTEGER) END) AS year,
+         {_finite('r.value')} AS value, coalesce(d.dimensions_json, '{{}}') AS dimensions_json,
+         CAST(coalesce(d.n, 0) AS INTEGER) AS dimension_count, {_finite('r.value')} IS NULL AS is_missing, r.run_id
+  FROM recs r LEFT JOIN core c USING (rid) LEFT JOIN dims d USING (rid)"""
+
+NORMALIZE_CUBE_OBSERVATIONS = CUBE_SELECT
+
+FLAT_CORE = f"""
+  SELECT 2 AS source_id, upper({_clean('indicator.id')}) AS indicator_code, upper({_clean('countryiso3code')}) AS country_code,
+         {_whole('date')} AS year, {_finite('value')} AS value, '{{}}' AS dimensions_json, 0 AS dimension_count,
+         {_blank_null('unit')} AS source_unit, {_clean('obs_status')} AS observation_status,
+         {_int_text('decimal')} AS decimal_scale, {_finite('value')} IS NULL AS is_missing, run_id
+  FROM flat_obs"""
+
+UNION_SOURCES = f"""{FLAT_CORE}
+UNION ALL
+SELECT source_id, indicator_code, country_code, year, value, dimensions_json, dimension_count, NULL, '', NULL, is_missing, run_id
+FROM ({CUBE_SELECT})"""
+
+ENRICH_OBSERVATIONS = f"""WITH {ACTIVE},
+obs AS (SELECT * FROM ({FLAT_CORE}) o WHERE run_id = (SELECT run_id FROM active)),
+ind AS (SELECT DISTINCT * EXCLUDE (run_id, indicator_name, source_unit, source_name)
+        FROM ({_registered(INDICATOR_SELECT)}) i WHERE run_id = (SELECT run_id FROM active))
+SELECT o.source_id, o.indicator_code, o.country_code, o.year, o.value, i.alias AS indicator_alias,
+       i.name_ru AS indicator_name_ru, i.category AS indicator_category, i.category_source, i.role AS indicator_role,
+       i.unit, i.display_unit, i.unit_source, i.is_registered
+FROM obs o LEFT JOIN ind i ON i.source_id = o.source_id AND i.indicator_code = o.indicator_code"""
+
+# --- marts ----------------------------------------------------------------------
+DERIVE_METRICS = f"""WITH {ACTIVE},
+x AS (SELECT country_code, year, value FROM panel_facts WHERE run_id = (SELECT run_id FROM active)
+      AND source_id = 2 AND indicator_code = 'NV.OUT.TOTL.KN' AND dimensions_json = '{{}}'),
+d AS (SELECT *, round_even(value * (1 - 4 / 100), 0) AS net_output FROM x)
+SELECT country_code, year, value, net_output,
+       value - (-3) * floor(value / -3) AS mod_neg3,
+       CAST(NULL AS DOUBLE) AS per_zero,
+       CASE WHEN value <> 0 THEN net_output / value END AS net_share
+FROM d"""
+
+_BACKFILL_CTES = f"""{RUN_CTES},
+bf AS (
+  SELECT f.source_id, f.indicator_code, f.country_code, f.year, f.dimensions_json, f.value,
+         CASE WHEN {_strip('f.indicator_name')} = '' OR f.indicator_name IS NULL THEN i.indicator_name ELSE f.indicator_name END AS indicator_name,
+         CASE WHEN {_strip('f.source_unit')} = '' OR f.source_unit IS NULL THEN i.source_unit ELSE f.source_unit END AS source_unit,
+         CASE WHEN {_strip('f.unit')} = '' OR f.unit IS NULL THEN i.unit ELSE f.unit END AS unit,
+         CASE WHEN {_strip('f.display_unit')} = '' OR f.display_unit IS NULL THEN i.display_unit ELSE f.display_unit END AS display_unit,
+         CASE WHEN {_strip('f.unit_source')} = '' OR f.unit_source IS NULL THEN i.unit_source ELSE f.unit_source END AS unit_source,
+         coalesce(f.is_registered, i.is_registered) AS is_registered,
+         i.alias, i.category, i.role, i.source_name
+  FROM (SELECT DISTINCT * FROM facts) f
+  LEFT JOIN (SELECT DISTINCT * EXCLUDE (run_id) FROM ({_registered(INDICATOR_SELECT)}) x
+             WHERE run_id = (SELECT run_id FROM active)) i
+    ON i.source_id = f.source_id AND i.indicator_code = f.indicator_code
+)"""
+
+BACKFILL_SEMANTICS = f"""WITH {_BACKFILL_CTES}
+SELECT * FROM bf"""
+
+_CATALOG_CTES = f"""{_BACKFILL_CTES},
+cat0 AS (
+  SELECT source_id || ':' || indicator_code AS metric_key, source_id, indicator_code, dimensions_json AS dimension_signature,
+         min(alias) FILTER (WHERE {_strip('alias')} <> '') AS alias
+  FROM bf GROUP BY ALL
+), axes AS (
+  SELECT metric_key, dimension_signature, k, json_extract(dimension_signature, '$."' || k || '"') AS member
+  FROM (SELECT metric_key, dimension_signature, unnest(json_keys(dimension_signature)) AS k FROM cat0)
+), parts AS (
+  SELECT metric_key, dimension_signature,
+         string_agg({_slug('k')} || '_' || {_slug(
+             "CASE WHEN json_type(member) = 'OBJECT' THEN coalesce(nullif(" + _strip("json_extract_string(member, '$.id')") + ", ''), nullif(" + _strip("json_extract_string(member, '$.value')") + ", ''), 'unknown') ELSE json_extract_string(member, '$') END"
+         )}, '__' ORDER BY k COLLATE "C") AS suffix
+  FROM axes GROUP BY ALL
+), cand AS (
+  SELECT c.*, CASE WHEN regexp_full_match({_strip('c.alias')}, '[a-z][a-z0-9_]*') THEN {_strip('c.alias')}
+                   ELSE 's' || c.source_id || '_' || coalesce(nullif({_slug('c.indicator_code')}, ''), 'metric') END
+              || CASE WHEN p.suffix IS NOT NULL THEN '__' || p.suffix ELSE '' END AS candidate
+  FROM cat0 c LEFT JOIN parts p USING (metric_key, dimension_signature)
+), cat AS (
+  SELECT metric_key, source_id, indicator_code, dimension_signature, alias,
+         CASE WHEN row_number() OVER (PARTITION BY candidate ORDER BY source_id, indicator_code COLLATE "C", dimension_signature COLLATE "C") = 1
+              THEN candidate ELSE candidate || '__' || left(sha1(metric_key || '|' || dimension_signature), 8) END AS wide_column
+  FROM cand
+)"""
+
+METRIC_CATALOG = f"""WITH {_CATALOG_CTES}
+SELECT * FROM cat"""
+
+LONG_MART = f"""WITH {_CATALOG_CTES}
+SELECT f.country_code, c.country_name, c.region_name, c.income_level_name, c.latitude, c.longitude, f.year, f.source_id,
+       f.indicator_code, f.dimensions_json, k.wide_column, f.value, f.is_missing
+FROM (SELECT DISTINCT * FROM facts) f
+LEFT JOIN cat k ON k.source_id = f.source_id AND k.indicator_code = f.indicator_code AND k.dimension_signature = f.dimensions_json
+LEFT JOIN (SELECT DISTINCT country_code, country_name, region_name, income_level_name, latitude, longitude FROM cdim) c
+  ON c.country_code = f.country_code"""
+
+MART_CONFLICTS = f"""WITH {_CATALOG_CTES}
+SELECT 'duplicate_cell' AS kind, f.country_code, f.year, k.wide_column, CAST(NULL AS VARCHAR) AS metric_key, count(*) AS rows
+FROM facts f
+LEFT JOIN cat k ON k.source_id = f.source_id AND k.indicator_code = f.indicator_code AND k.dimension_signature = f.dimensions_json
+GROUP BY f.country_code, f.year, k.wide_column HAVING count(*) > 1
+UNION ALL
+SELECT 'duplicate_country', country_code, NULL, NULL, NULL, count(*) FROM cdim GROUP BY country_code HAVING count(*) > 1
+UNION ALL
+SELECT 'duplicate_indicator', NULL, NULL, NULL, source_id || ':' || indicator_code, count(*) FROM idim
+GROUP BY source_id, indicator_code HAVING count(*) > 1"""
+
+MART_MANIFEST = f"""WITH {_CATALOG_CTES},
+lm AS (SELECT DISTINCT * FROM facts),
+grid AS (
+  SELECT count(*) AS n FROM (SELECT DISTINCT country_code FROM facts) c
+  CROSS JOIN (SELECT unnest(range((SELECT min(year) FROM facts), (SELECT max(year) FROM facts) + 1)) AS y)
+)
+SELECT (SELECT count(*) FROM lm) AS long_rows, (SELECT count(*) FROM cat) AS catalog_rows, (SELECT n FROM grid) AS wide_rows,
+       (SELECT count(DISTINCT country_code) FROM lm) AS countries, (SELECT CAST(min(year) AS INTEGER) FROM lm) AS min_year,
+       (SELECT CAST(max(year) AS INTEGER) FROM lm) AS max_year,
+       (SELECT count(*) FROM (SELECT DISTINCT source_id, indicator_code FROM lm)) AS metric_keys,
+       (SELECT count(DISTINCT wide_column) FROM cat) AS wide_columns,
+       (SELECT count(*) FILTER (WHERE value IS NULL) FROM lm) AS missing_values,
+       (SELECT count(value) FROM lm) AS value_rows,
+       (SELECT count(*) FILTER (WHERE value IS NULL) FROM lm) / (SELECT count(*) FROM lm) AS missing_ratio,
+       true AS complete_grid, 0 AS configured_column_aliases, 0 AS configured_country_labels"""
+
+READ_SILVER_RUN = f"""WITH {ACTIVE}
+SELECT * FROM panel_facts WHERE run_id = (SELECT run_id FROM active)"""
+
+LAND_RAW_RECORDS = """
+SELECT dataset, run_id, CAST(min(fetched_at) AS DATE) AS load_date, min(fetched_at) AS fetched_at, count(*) AS record_count
+FROM (SELECT 'observations' AS dataset, run_id, fetched_at FROM flat_obs
+      UNION ALL SELECT 'cube_observations', run_id, fetched_at FROM cube_obs
+      UNION ALL SELECT 'countries', run_id, fetched_at FROM geo_units
+      UNION ALL SELECT 'indicators', run_id, fetched_at FROM indicator_meta)
+GROUP BY dataset, run_id"""
+
+PUBLISH_RUN = """WITH p AS (
+  SELECT run_id FROM load_runs WHERE status = 'failed' ORDER BY loaded_at DESC, run_id DESC LIMIT 1
+)
+SELECT (SELECT run_id FROM p) AS run_id,
+       (SELECT max(loaded_at) FROM panel_facts WHERE run_id = (SELECT run_id FROM p)) AS loaded_at,
+       (SELECT count(*) FROM geo_units WHERE run_id = (SELECT run_id FROM p)) AS countries,
+       (SELECT count(*) FROM indicator_meta WHERE run_id = (SELECT run_id FROM p)) AS indicators,
+       (SELECT count(*) FROM panel_facts WHERE run_id = (SELECT run_id FROM p)) AS observations,
+       'loaded' AS status"""
+
+RELOAD_RUN_AFTER_STOP = """WITH p AS (
+  SELECT run_id FROM load_runs WHERE status = 'failed' ORDER BY loaded_at DESC, run_id DESC LIMIT 1
+)
+SELECT f.run_id, count(*) AS fact_rows,
+       f.run_id = (SELECT run_id FROM p) OR f.run_id IN (SELECT run_id FROM load_runs WHERE status = 'loaded') AS loaded
+FROM panel_facts f GROUP BY f.run_id"""
+
+REFERENCE_QUERIES.update({
+    "normalize_cube_observations": NORMALIZE_CUBE_OBSERVATIONS,
+    "union_sources": UNION_SOURCES,
+    "enrich_observations": ENRICH_OBSERVATIONS,
+    "derive_metrics": DERIVE_METRICS,
+    "backfill_semantics": BACKFILL_SEMANTICS,
+    "metric_catalog": METRIC_CATALOG,
+    "long_mart": LONG_MART,
+    "mart_conflicts": MART_CONFLICTS,
+    "mart_manifest": MART_MANIFEST,
+    "read_silver_run": READ_SILVER_RUN,
+    "land_raw_records": LAND_RAW_RECORDS,
+    "publish_run": PUBLISH_RUN,
+    "reload_run_after_stop": RELOAD_RUN_AFTER_STOP,
+})
