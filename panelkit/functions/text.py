@@ -1,8 +1,9 @@
 """Text cleaning as Column expressions.
 
 Spark's ``trim`` removes only the space character; raw records carry tabs,
-no-break spaces and other Unicode white space, so stripping goes through a
-regular expression with an explicit white-space class.
+no-break spaces and other Unicode white space, so stripping uses ``btrim``
+with an explicit set of white-space characters (native, no regular
+expression per value).
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 
 # Characters treated as white space at either end of a text: the ASCII
 # controls \t \n \v \f \r, the separators \x1c-\x1f, space, next-line,
-# no-break space and the Unicode space separators, line and paragraph
-# separators.
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# no-break space, the ogham space mark, the spaces U+2000-U+200A, the line and
+# paragraph separators, the narrow no-break space, the medium mathematical
+# space and the ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP_PATTERN = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove surrounding white space of any kind; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column | str) -> Column:

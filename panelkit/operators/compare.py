@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.operators.ranking import medians_from_ranked, ranked
+from panelkit.operators.ranking import exact_median, medians_from_ranked, ranked
 from panelkit.schemas import METRIC_KEY
 
 ENTITY = "country_code"
@@ -64,7 +64,7 @@ def comparison_summary(points: DataFrame, year: int, metric_cols: Sequence[str]
         F.sort_array(F.collect_list(F.when(F.col("_has").isNull(), F.col(ENTITY)))).alias("missing_countries"),
     )
     stats = at.groupBy(*m).agg(F.avg("value").alias("mean_value"))
-    med = medians_from_ranked(ranked(at, m, "value"), m, "value")
+    med = exact_median(at, m, "value")
     return (
         summary.join(stats, m, "left")
         .join(med, m, "left")
@@ -113,7 +113,7 @@ def comparison_report(points: DataFrame, metric_cols: Sequence[str] = METRIC_KEY
         F.avg("value").alias("mean_value"),
         F.min(F.struct((-F.col("value")).alias("neg"), F.col(ENTITY).alias("c"))).alias("_top"),
     )
-    med = medians_from_ranked(ranked(at, m, "value"), m, "value")
+    med = exact_median(at, m, "value")
     has_year = F.col("year").isNotNull()
     return (
         chosen.join(stats, m, "left")

@@ -2,79 +2,106 @@
 
 A window partitioned by group sends a whole group to one task, and an exact
 ``median`` aggregate buffers a whole group in one place.  When one metric
-holds a third of all rows that single task becomes the job.  Here each group
-is first cut into value ranges by approximate quantiles (a bounded sketch,
-merged map-side), ranks are computed inside each (group, range) in parallel,
-and per-range counts, prefix-summed over a tiny table, turn local ranks into
-exact global ones.  Equal values always fall into the same range, so ties are
-exact too.
+holds a third of all rows that single task becomes the job.  Here ranks are
+built in three steps that never put a group in one place:
+
+1. Rows are reduced to distinct (group, value) pairs with their counts; the
+   aggregation is partial per map task, so a value repeated a billion times
+   arrives as one row per task.
+2. Each distinct value gets an order-preserving bucket computed from the
+   value alone (sign and a fixed number of steps per factor of two of its
+   magnitude), so a group is cut into value ranges without any sampling job.
+   Ranks inside a (group, bucket) come from a window; a table with one row
+   per non-empty bucket, prefix-summed per group, turns them into exact
+   global ranks.
+3. Rows are joined back to their value's ranks; adaptive execution splits a
+   hot join key across tasks.
+
+Medians need no join back: the distinct-value table already holds each
+value's first and last position.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.session import checkpoint_dir
 
-DEFAULT_BUCKETS = 64
+# Buckets per factor of two of magnitude: values between 1000 and 2000 are
+# spread over this many ranges.
+DEFAULT_RESOLUTION = 256
 
 
-def value_bounds(
-    df: DataFrame, group_cols: Sequence[str], value_cols: Sequence[str] | str, buckets: int = DEFAULT_BUCKETS
+def value_bucket(v: Column, resolution: int = DEFAULT_RESOLUTION) -> Column:
+    """A long that never decreases as ``v`` increases (zero is its own bucket)."""
+    step = F.floor(F.log2(F.abs(v)) * F.lit(float(resolution)))
+    offset = F.lit(1 << 40)
+    return (
+        F.when(v > F.lit(0.0), offset + step)
+        .when(v < F.lit(0.0), -offset - step)
+        .otherwise(F.lit(0))
+        .cast("long")
+    )
+
+
+def distinct_value_ranks(
+    df: DataFrame, group_cols: Sequence[str], value_col: str, resolution: int = DEFAULT_RESOLUTION
 ) -> DataFrame:
-    """Per group, ``buckets - 1`` approximate quantiles of each value column's
-    non-null values (column ``_bounds_<col>``), all from one aggregation and
-    checkpointed so every later use sees the same boundaries."""
-    cols = [value_cols] if isinstance(value_cols, str) else list(value_cols)
-    pct = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group_cols).agg(
-        *[F.percentile_approx(F.col(c).cast("double"), pct, 10000).alias(f"_bounds_{c}") for c in cols]
+    """One row per (group, distinct non-null value) with ``_count``,
+    ``_first`` (1-based position of its first copy in ascending order),
+    ``_dense`` (ascending dense rank), ``_group_n`` and ``_group_distinct``."""
+    g = list(group_cols)
+    v = F.col(value_col).cast("double")
+    distinct = (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(*g, (v + F.lit(0.0)).alias("_value"))
+        .agg(F.count(F.lit(1)).alias("_count"))
+        .withColumn("_bucket", value_bucket(F.col("_value"), resolution))
     )
-    checkpoint_dir(df.sparkSession)
-    return bounds.checkpoint(eager=True)
-
-
-def _rank_with_bounds(df: DataFrame, g: list[str], value_col: str, bounds: DataFrame, prefix: str) -> DataFrame:
-    v = F.col(value_col)
-    bcol = f"_bounds_{value_col}"
-    b = (
-        df.where(v.isNotNull())
-        .join(bounds.select(*g, bcol), g, "left")
-        .withColumn("_bucket", F.coalesce(F.size(F.filter(bcol, lambda x: x < v.cast("double"))), F.lit(0)))
-        .drop(bcol)
+    local = Window.partitionBy(*g, "_bucket").orderBy("_value")
+    before_in_bucket = local.rowsBetween(Window.unboundedPreceding, -1)
+    ranked = distinct.select(
+        *g, "_value", "_count", "_bucket",
+        F.coalesce(F.sum("_count").over(before_in_bucket), F.lit(0)).alias("_lbefore"),
+        F.row_number().over(local).alias("_ldense"),
     )
-    local = Window.partitionBy(*g, "_bucket").orderBy(v)
-    b = (
-        b.withColumn("_lrank", F.rank().over(local))
-        .withColumn("_ldense", F.dense_rank().over(local))
-        .withColumn("_ties", F.count(F.lit(1)).over(Window.partitionBy(*g, "_bucket", value_col)))
+    per_bucket = distinct.groupBy(*g, "_bucket").agg(
+        F.sum("_count").alias("_bn"), F.count(F.lit(1)).alias("_bd")
     )
-    per_bucket = b.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_bn"), F.max("_ldense").alias("_bd"))
     before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)
     offsets = per_bucket.select(
-        *g,
-        "_bucket",
+        *g, "_bucket",
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off_n"),
         F.coalesce(F.sum("_bd").over(before), F.lit(0)).alias("_off_d"),
-        F.sum("_bn").over(whole).alias("_gn"),
-        F.sum("_bd").over(whole).alias("_gd"),
+        F.sum("_bn").over(whole).alias("_group_n"),
+        F.sum("_bd").over(whole).alias("_group_distinct"),
+    )
+    return ranked.join(offsets, [*g, "_bucket"]).select(
+        *g, "_value", "_count",
+        (F.col("_off_n") + F.col("_lbefore") + F.lit(1)).cast("long").alias("_first"),
+        (F.col("_off_d") + F.col("_ldense")).cast("long").alias("_dense"),
+        F.col("_group_n").cast("long").alias("_group_n"),
+        F.col("_group_distinct").cast("long").alias("_group_distinct"),
     )
-    out = b.join(offsets, [*g, "_bucket"], "inner")
-    rank = (F.col("_off_n") + F.col("_lrank")).cast("long")
-    dense = (F.col("_off_d") + F.col("_ldense")).cast("long")
+
+
+def _with_ranks(df: DataFrame, g: list[str], value_col: str, prefix: str, resolution: int) -> DataFrame:
+    ranks = distinct_value_ranks(df, g, value_col, resolution)
+    rows = df.where(F.col(value_col).isNotNull()).withColumn("_value", F.col(value_col).cast("double") + F.lit(0.0))
+    out = rows.join(ranks, [*g, "_value"])
     return out.select(
         *df.columns,
-        rank.alias(f"{prefix}rank"),
-        dense.alias(f"{prefix}dense_rank"),
-        (F.col("_gd") - dense + F.lit(1)).cast("long").alias(f"{prefix}dense_rank_desc"),
-        (rank.cast("double") + (F.col("_ties") - F.lit(1)) / F.lit(2.0)).alias(f"{prefix}avg_rank"),
-        F.col("_ties").cast("long").alias(f"{prefix}ties"),
-        F.col("_gn").cast("long").alias(f"{prefix}group_n"),
-        F.col("_gd").cast("long").alias(f"{prefix}group_distinct"),
+        F.col("_first").alias(f"{prefix}rank"),
+        F.col("_dense").alias(f"{prefix}dense_rank"),
+        (F.col("_group_distinct") - F.col("_dense") + F.lit(1)).cast("long").alias(f"{prefix}dense_rank_desc"),
+        (F.col("_first").cast("double") + (F.col("_count") - F.lit(1)) / F.lit(2.0)).alias(f"{prefix}avg_rank"),
+        F.col("_count").alias(f"{prefix}ties"),
+        F.col("_group_n").alias(f"{prefix}group_n"),
+        F.col("_group_distinct").alias(f"{prefix}group_distinct"),
     )
 
 
@@ -83,7 +110,7 @@ def ranked(
     group_cols: Sequence[str],
     value_col: str,
     prefix: str = "",
-    buckets: int = DEFAULT_BUCKETS,
+    resolution: int = DEFAULT_RESOLUTION,
 ) -> DataFrame:
     """Rows with a non-null value, plus exact rank columns within the group.
 
@@ -92,8 +119,7 @@ def ranked(
     the average of their positions), ``<prefix>ties``, ``<prefix>group_n`` and
     ``<prefix>group_distinct``.
     """
-    g = list(group_cols)
-    return _rank_with_bounds(df, g, value_col, value_bounds(df, g, value_col, buckets), prefix)
+    return _with_ranks(df, list(group_cols), value_col, prefix, resolution)
 
 
 def ranked_pair(
@@ -102,20 +128,32 @@ def ranked_pair(
     first: str,
     second: str,
     prefixes: tuple[str, str] = ("x_", "y_"),
-    buckets: int = DEFAULT_BUCKETS,
+    resolution: int = DEFAULT_RESOLUTION,
 ) -> DataFrame:
-    """Rows where both values are non-null, ranked separately on each value
-    within the group; both columns' boundaries come from one aggregation."""
+    """Rows where both values are non-null, ranked separately on each value within the group."""
     g = list(group_cols)
     both = df.where(F.col(first).isNotNull() & F.col(second).isNotNull())
-    bounds = value_bounds(both, g, [first, second], buckets)
-    r1 = _rank_with_bounds(both, g, first, bounds, prefixes[0])
-    return _rank_with_bounds(r1, g, second, bounds, prefixes[1])
+    r1 = _with_ranks(both, g, first, prefixes[0], resolution)
+    return _with_ranks(r1, g, second, prefixes[1], resolution)
+
+
+def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """Exact median of the non-null values per group (mean of the two middle
+    values for an even count), read off the distinct-value ranks."""
+    g = list(group_cols)
+    d = distinct_value_ranks(df, g, value_col, resolution)
+    n = F.col("_group_n")
+    lo_pos = F.floor((n + F.lit(1)) / F.lit(2))
+    hi_pos = F.floor(n / F.lit(2)) + F.lit(1)
+    start, end = F.col("_first"), F.col("_first") + F.col("_count") - F.lit(1)
+    return d.groupBy(*g).agg(
+        F.max(F.when((start <= lo_pos) & (lo_pos <= end), F.col("_value"))).alias("_lo"),
+        F.max(F.when((start <= hi_pos) & (hi_pos <= end), F.col("_value"))).alias("_hi"),
+    ).select(*g, ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median_value"))
 
 
 def medians_from_ranked(ranked_rows: DataFrame, group_cols: Sequence[str], value_col: str, prefix: str = "") -> DataFrame:
-    """Exact median per group from :func:`ranked` output: the middle value, or
-    the mean of the two middle values for an even count."""
+    """Exact median per group from :func:`ranked` output."""
     n = F.col(f"{prefix}group_n")
     lo_pos = F.floor((n + F.lit(1)) / F.lit(2))
     hi_pos = F.floor(n / F.lit(2)) + F.lit(1)
@@ -128,11 +166,6 @@ def medians_from_ranked(ranked_rows: DataFrame, group_cols: Sequence[str], value
     ).select(*group_cols, ((F.col("_lo") + F.col("_hi")) / F.lit(2.0)).alias("median_value"))
 
 
-def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Exact median of the non-null values per group, safe for very large groups."""
-    return medians_from_ranked(ranked(df, group_cols, value_col, buckets=buckets), group_cols, value_col)
-
-
 def global_positions(df: DataFrame, order_cols: Sequence[str], name: str = "position") -> DataFrame:
     """1-based position of every row in the total order of ``order_cols``.
 

@@ -9,6 +9,7 @@ from panelkit.operators import compare, correlation, stats
 from panelkit.operators.correlation import X_KEY, Y_KEY
 from panelkit.plans.context import RunContext, enabled_registry_metrics
 from panelkit.schemas import METRIC_KEY, SERIES_KEY
+from panelkit.session import materialize
 
 # The metric the single-x correlation jobs compare against, and the year the
 # cross-sectional jobs look at.
@@ -20,9 +21,16 @@ def _points(spark: SparkSession, root: str) -> DataFrame:
     return RunContext(spark, root).facts
 
 
+POINT_COLUMNS = ["source_id", "indicator_code", "dimensions_json", "country_code", "year", "value"]
+
+
 def clean_points(spark: SparkSession, root: str) -> DataFrame:
-    """Active-run points without conflicting series."""
-    return stats.without_conflicts(_points(spark, root))
+    """Active-run points without conflicting series, narrowed to the columns
+    the cross-sectional statistics read and materialized once, since every
+    such job reads them several times (per side, for key counts, for the
+    metric list)."""
+    points = stats.without_conflicts(_points(spark, root).select(*POINT_COLUMNS))
+    return materialize(points)
 
 
 def trend(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +122,7 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     of the curated registry, never by the data.
     """
     ctx = RunContext(spark, root)
-    points = stats.without_conflicts(ctx.facts)
+    points = clean_points(spark, root)
     metrics = _enabled_with_points(ctx, points)
     xm = metrics.select(*[F.col(c).alias(f"x_{c}") for c in METRIC_KEY])
     ym = metrics.select(*[F.col(c).alias(f"y_{c}") for c in METRIC_KEY])
@@ -131,7 +139,7 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 def comparison_report(spark: SparkSession, root: str) -> DataFrame:
     """Latest common year, mean, median and top country of each enabled metric."""
     ctx = RunContext(spark, root)
-    points = stats.without_conflicts(ctx.facts)
+    points = clean_points(spark, root)
     metrics = enabled_registry_metrics(ctx.table("indicator_registry"))
     scoped = points.join(metrics, METRIC_KEY, "left_semi")
     return compare.comparison_report(scoped).select(
@@ -160,7 +168,7 @@ def correlation_report(spark: SparkSession, root: str) -> DataFrame:
     error = F.coalesce(F.col("x_error"), F.col("y_error"), F.when(same, F.lit("same_metric")))
     req = req.withColumn("error", error)
     ok = req.where(F.col("error").isNull())
-    points = stats.without_conflicts(ctx.facts)
+    points = clean_points(spark, root)
     pairs = ok.select(*X_KEY, *Y_KEY).distinct()
     xm = ok.select(*[F.col(f"x_{c}").alias(c) for c in METRIC_KEY]).distinct()
     ym = ok.select(*[F.col(f"y_{c}").alias(c) for c in METRIC_KEY]).distinct()

@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -51,3 +52,11 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{root.rstrip('/')}/{name}-{os.urandom(6).hex()}"
     path = os.path.join(root, f"{name}-{os.urandom(6).hex()}")
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from
+    there: later plans that use it several times scan its files instead of
+    recomputing its lineage, and a lost executor cannot force a recompute."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
