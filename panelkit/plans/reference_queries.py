@@ -774,3 +774,122 @@ REFERENCE_QUERIES.update({
     "publish_run": PUBLISH_RUN,
     "reload_run_after_stop": RELOAD_RUN_AFTER_STOP,
 })
+
+# --- ingest and the quality gate of the active run -------------------------------
+RUN_OBS = f"""obs AS (
+  SELECT * FROM (
+    SELECT source_id, indicator_code, country_code, year, value, dimensions_json, dimension_count, is_missing, run_id FROM ({FLAT_CORE})
+    UNION ALL
+    SELECT source_id, indicator_code, country_code, year, value, dimensions_json, dimension_count, is_missing, run_id FROM ({CUBE_SELECT})
+  ) u WHERE run_id = (SELECT run_id FROM active)
+)"""
+
+INGEST_RUN = f"""WITH {ACTIVE}, {RUN_OBS}
+SELECT * FROM obs"""
+
+GATE_CTES = f"""{ACTIVE}, {RUN_OBS},
+baseline AS (SELECT run_id FROM load_runs WHERE status = 'loaded' ORDER BY loaded_at ASC, run_id ASC LIMIT 1),
+countries AS (SELECT * FROM ({COUNTRY_SELECT}) c WHERE run_id = (SELECT run_id FROM active)),
+indicators AS (SELECT * FROM ({_registered(INDICATOR_SELECT)}) i WHERE run_id = (SELECT run_id FROM active)),
+scope_c AS (SELECT DISTINCT country_code FROM ({COUNTRY_SELECT}) c
+            WHERE run_id = (SELECT run_id FROM baseline) AND NOT coalesce(is_aggregate, false)),
+scope_i AS (SELECT DISTINCT coalesce(source_id, 2) AS source_id, upper({_strip('code')}) AS indicator_code
+            FROM indicator_registry WHERE enabled)"""
+
+
+def _check(name: str, affected: str, bad: str, message: str) -> str:
+    return (
+        f"SELECT '{name}' AS name, CASE WHEN ({affected}) > 0 THEN '{bad}' ELSE 'passed' END AS status, "
+        f"CAST(coalesce({affected}, 0) AS BIGINT) AS affected_rows, '{message}: ' || CAST(coalesce({affected}, 0) AS VARCHAR) AS message"
+    )
+
+
+_CHECKS = {
+    "countries.nonempty": ("CASE WHEN (SELECT count(*) FROM countries) = 0 THEN 1 ELSE 0 END", "failed", "datasets without rows"),
+    "countries.required_columns": ("0", "failed", "missing required columns "),
+    "countries.unique_key": (
+        "(SELECT sum(n) FROM (SELECT count(*) AS n FROM countries GROUP BY country_code HAVING count(*) > 1))",
+        "failed", "rows in duplicated key groups"),
+    "countries.scope_present": (
+        "(SELECT count(*) FROM scope_c WHERE country_code NOT IN (SELECT country_code FROM countries))",
+        "failed", "expected keys absent"),
+    "countries.no_aggregates": ("(SELECT count(*) FILTER (WHERE is_aggregate) FROM countries)", "failed", "aggregate entities"),
+    "indicators.nonempty": ("CASE WHEN (SELECT count(*) FROM indicators) = 0 THEN 1 ELSE 0 END", "failed", "datasets without rows"),
+    "indicators.required_columns": ("0", "failed", "missing required columns "),
+    "indicators.unique_key": (
+        "(SELECT sum(n) FROM (SELECT count(*) AS n FROM indicators GROUP BY source_id, indicator_code HAVING count(*) > 1))",
+        "failed", "rows in duplicated key groups"),
+    "indicators.scope_present": (
+        "(SELECT count(*) FROM scope_i s WHERE NOT EXISTS (SELECT 1 FROM indicators i WHERE i.source_id = s.source_id "
+        "AND i.indicator_code = s.indicator_code))",
+        "failed", "expected keys absent"),
+    "indicators.selected_units": (
+        "(SELECT count(DISTINCT (i.source_id, i.indicator_code)) FROM indicators i JOIN scope_i s USING (source_id, indicator_code) "
+        f"WHERE coalesce({_strip('i.unit')}, '') = '')",
+        "warning", "selected indicators without unit"),
+    "indicators.selected_categories": (
+        "(SELECT count(DISTINCT (i.source_id, i.indicator_code)) FROM indicators i JOIN scope_i s USING (source_id, indicator_code) "
+        f"WHERE coalesce({_strip('i.category')}, '') = '' OR lower(i.category) = 'uncategorized')",
+        "warning", "selected indicators without category"),
+    "observations.nonempty": ("CASE WHEN (SELECT count(*) FROM obs) = 0 THEN 1 ELSE 0 END", "failed", "datasets without rows"),
+    "observations.required_columns": ("0", "failed", "missing required columns "),
+    "observations.unique_key": (
+        "(SELECT sum(n) FROM (SELECT count(*) AS n FROM obs GROUP BY source_id, indicator_code, country_code, year, "
+        "dimensions_json HAVING count(*) > 1))",
+        "failed", "rows in duplicated key groups"),
+    "observations.country_scope": (
+        "(SELECT count(DISTINCT country_code) FROM obs WHERE country_code IS NOT NULL AND country_code NOT IN (SELECT country_code FROM scope_c))",
+        "failed", "countries outside scope"),
+    "observations.indicator_scope": (
+        "(SELECT count(*) FROM (SELECT DISTINCT source_id, indicator_code FROM obs WHERE source_id IS NOT NULL AND indicator_code IS NOT NULL) o "
+        "WHERE NOT EXISTS (SELECT 1 FROM scope_i s WHERE s.source_id = o.source_id AND s.indicator_code = o.indicator_code))",
+        "failed", "indicators outside scope"),
+    "observations.year_range": (
+        "(SELECT count(*) FILTER (WHERE year IS NULL OR year < 1990 OR year > 2024) FROM obs)", "failed", "rows outside 1990-2024"),
+    "observations.value_completeness": ("(SELECT count(*) FILTER (WHERE value IS NULL) FROM obs)", "warning", "rows with missing value"),
+    "observations.key_coverage": (
+        "greatest((SELECT count(*) FROM scope_c) * (SELECT count(*) FROM scope_i) * 35 - "
+        "(SELECT count(*) FROM (SELECT DISTINCT source_id, country_code, indicator_code, year FROM obs)), 0)",
+        "warning", "expected keys without a row"),
+}
+
+
+def _checks_sql(names) -> str:
+    return "\nUNION ALL\n".join(_check(n, *_CHECKS[n]) for n in names)
+
+
+def _gate_query(names) -> str:
+    return f"WITH {GATE_CTES}\n{_checks_sql(names)}"
+
+
+CHECK_SHAPE = _gate_query(["countries.nonempty", "countries.required_columns", "indicators.nonempty",
+                           "indicators.required_columns", "observations.nonempty", "observations.required_columns"])
+CHECK_UNIQUE_KEY = _gate_query(["countries.unique_key", "indicators.unique_key", "observations.unique_key"])
+CHECK_SCOPE_PRESENT = _gate_query(["countries.scope_present", "indicators.scope_present"])
+CHECK_NO_AGGREGATES = _gate_query(["countries.no_aggregates"])
+CHECK_SEMANTICS = _gate_query(["indicators.selected_units", "indicators.selected_categories"])
+CHECK_ALLOWED_SCOPE = _gate_query(["observations.country_scope", "observations.indicator_scope"])
+CHECK_YEAR_RANGE = _gate_query(["observations.year_range"])
+CHECK_COMPLETENESS = _gate_query(["observations.value_completeness"])
+CHECK_KEY_COVERAGE = _gate_query(["observations.key_coverage"])
+QUALITY_REPORT = f"""WITH {GATE_CTES},
+report AS ({_checks_sql(list(_CHECKS))}),
+totals AS (
+  SELECT count(*) FILTER (WHERE status = 'passed') AS passed_total, count(*) FILTER (WHERE status = 'warning') AS warning_total,
+         count(*) FILTER (WHERE status = 'failed') AS failed_total FROM report
+)
+SELECT report.*, passed_total, warning_total, failed_total, failed_total > 0 AS blocked FROM report CROSS JOIN totals"""
+
+REFERENCE_QUERIES.update({
+    "ingest_run": INGEST_RUN,
+    "check_shape": CHECK_SHAPE,
+    "check_unique_key": CHECK_UNIQUE_KEY,
+    "check_scope_present": CHECK_SCOPE_PRESENT,
+    "check_no_aggregates": CHECK_NO_AGGREGATES,
+    "check_semantics": CHECK_SEMANTICS,
+    "check_allowed_scope": CHECK_ALLOWED_SCOPE,
+    "check_year_range": CHECK_YEAR_RANGE,
+    "check_completeness": CHECK_COMPLETENESS,
+    "check_key_coverage": CHECK_KEY_COVERAGE,
+    "quality_report": QUALITY_REPORT,
+})
