@@ -893,3 +893,141 @@ REFERENCE_QUERIES.update({
     "check_key_coverage": CHECK_KEY_COVERAGE,
     "quality_report": QUALITY_REPORT,
 })
+
+# --- selector resolution, availability and slice choice ---------------------------
+RESOLVE_MART_SELECTORS = f"""WITH {ACTIVE},
+facts AS (SELECT * FROM panel_facts WHERE run_id = (SELECT run_id FROM active)),
+sel AS (SELECT DISTINCT selector FROM (SELECT alias AS selector FROM indicator_registry UNION ALL SELECT code FROM indicator_registry) s
+        WHERE selector IS NOT NULL),
+m AS (SELECT DISTINCT source_id, indicator_code, indicator_alias, dimensions_json FROM facts),
+hits AS (
+  SELECT s.selector, m.source_id, m.indicator_code, m.dimensions_json, 1 AS r FROM sel s JOIN m
+    ON regexp_full_match(s.selector, '([0-9]+):(.*)')
+   AND TRY_CAST(regexp_extract(s.selector, '^([0-9]+):(.*)$', 1) AS INTEGER) = m.source_id
+   AND regexp_extract(s.selector, '^([0-9]+):(.*)$', 2) = m.indicator_code
+  UNION ALL SELECT s.selector, m.source_id, m.indicator_code, m.dimensions_json, 2 FROM sel s JOIN m ON s.selector = m.indicator_alias
+  UNION ALL SELECT s.selector, m.source_id, m.indicator_code, m.dimensions_json, 3 FROM sel s JOIN m ON s.selector = m.indicator_code
+), best AS (SELECT selector, min(r) AS r FROM hits GROUP BY selector),
+kept AS (SELECT DISTINCT h.selector, h.source_id, h.indicator_code, h.dimensions_json FROM hits h JOIN best b USING (selector, r)),
+ns AS (SELECT selector, count(DISTINCT source_id) AS n FROM kept GROUP BY selector)
+SELECT k.selector, k.source_id, k.indicator_code, k.dimensions_json,
+       CASE WHEN ns.n > 1 THEN 'multiple_sources' END AS error
+FROM kept k JOIN ns USING (selector)
+UNION ALL
+SELECT selector, NULL, NULL, NULL, 'unknown' FROM sel WHERE selector NOT IN (SELECT selector FROM best)"""
+
+RESOLVE_REGISTRY_SELECTORS = f"""WITH
+sel AS (
+  SELECT DISTINCT selector FROM (
+    SELECT {_strip('alias')} AS selector FROM indicator_registry
+    UNION ALL SELECT {_strip('id')} FROM indicator_meta) s
+  WHERE selector IS NOT NULL AND selector <> ''
+), reg AS (
+  SELECT coalesce(source_id, 2) AS src, upper({_strip('code')}) AS code_u, lower({_strip('alias')}) AS alias_l FROM indicator_registry
+), by_alias AS (SELECT alias_l, min((src, code_u)) AS a FROM reg WHERE alias_l <> '' GROUP BY alias_l),
+by_code AS (SELECT code_u, count(DISTINCT src) AS n_src, min(src) AS r_src FROM reg GROUP BY code_u),
+j AS (
+  SELECT s.selector, a.a, c.n_src, c.r_src,
+         regexp_full_match(s.selector, '([0-9]+):(.*)')
+           AND TRY_CAST(regexp_extract(s.selector, '^([0-9]+):(.*)$', 1) AS BIGINT) > 0 AS q,
+         TRY_CAST(regexp_extract(s.selector, '^([0-9]+):(.*)$', 1) AS INTEGER) AS q_src,
+         upper({_strip("regexp_extract(s.selector, '^([0-9]+):(.*)$', 2)")}) AS q_code
+  FROM sel s LEFT JOIN by_alias a ON lower(s.selector) = a.alias_l LEFT JOIN by_code c ON upper(s.selector) = c.code_u
+), r AS (
+  SELECT selector,
+         CASE WHEN a IS NOT NULL THEN 'alias' WHEN q THEN 'qualified' WHEN n_src = 1 THEN 'registered'
+              WHEN n_src > 1 THEN 'multiple_sources' ELSE 'default' END AS resolution,
+         CASE WHEN a IS NOT NULL THEN a[1] WHEN q THEN q_src WHEN n_src = 1 THEN r_src WHEN n_src IS NULL THEN 2 END AS src,
+         CASE WHEN a IS NOT NULL THEN a[2] WHEN q THEN q_code WHEN n_src = 1 THEN upper(selector)
+              WHEN n_src IS NULL THEN upper(selector) END AS code
+  FROM j
+), e AS (
+  SELECT selector, resolution, src, code,
+         CASE WHEN resolution = 'multiple_sources' THEN 'multiple_sources'
+              WHEN code IS NULL OR code = '' OR regexp_matches(code, '[;/ :]') THEN 'invalid_code' END AS error
+  FROM r
+), o AS (
+  SELECT selector, CASE WHEN error IS NULL THEN src END AS source_id, CASE WHEN error IS NULL THEN code END AS indicator_code,
+         CASE WHEN resolution = 'multiple_sources' THEN NULL ELSE resolution END AS resolution, error
+  FROM e
+)
+SELECT o.*, coalesce((SELECT count(*) FROM o o2 WHERE o2.error IS NULL AND o2.source_id = o.source_id
+                      AND o2.indicator_code = o.indicator_code) > 1, false) AS duplicate
+FROM o"""
+
+CHECK_AVAILABILITY = f"""WITH {ACTIVE}, {RUN_OBS},
+known AS (SELECT country_code, bool_or(NOT coalesce(is_aggregate, false)) AS any_real FROM ({COUNTRY_SELECT}) c
+          WHERE run_id = (SELECT run_id FROM active) GROUP BY country_code),
+req_c AS (SELECT DISTINCT source_id, country_code AS code FROM obs),
+req_i AS (SELECT DISTINCT source_id, indicator_code AS code FROM obs),
+axes AS (SELECT * FROM source_concepts WHERE {_concept_key('concept_id')} = 'country'),
+members AS (SELECT DISTINCT source_id, m.id AS code FROM (SELECT source_id, unnest(variable) AS m FROM axes) WHERE m.id IS NOT NULL),
+inds AS (SELECT DISTINCT source_id, indicator_code AS code FROM ({INDICATOR_SELECT}) i WHERE run_id = (SELECT run_id FROM active))
+SELECT 'unknown_country' AS kind, r.source_id, r.code FROM req_c r LEFT JOIN known k ON k.country_code = r.code WHERE k.country_code IS NULL
+UNION ALL
+SELECT 'aggregate_country', r.source_id, r.code FROM req_c r JOIN known k ON k.country_code = r.code WHERE NOT k.any_real
+UNION ALL
+SELECT 'country_not_in_source', r.source_id, r.code FROM req_c r
+WHERE r.source_id IN (SELECT source_id FROM axes) AND NOT EXISTS (SELECT 1 FROM members m WHERE m.source_id = r.source_id AND m.code = r.code)
+UNION ALL
+SELECT 'indicator_not_in_source', r.source_id, r.code FROM req_i r
+WHERE NOT EXISTS (SELECT 1 FROM inds i WHERE i.source_id = r.source_id AND i.code = r.code)"""
+
+CORRELATION_REPORT = f"""WITH {CLEAN_CTES},
+reg AS (SELECT * FROM indicator_registry WHERE enabled),
+xr AS (SELECT DISTINCT alias AS request FROM reg WHERE role = 'target' LIMIT 1),
+yr AS (SELECT DISTINCT alias AS request FROM reg WHERE role <> 'target'),
+m AS (SELECT DISTINCT source_id, indicator_code, indicator_alias, dimensions_json FROM facts),
+req AS (SELECT request FROM xr UNION SELECT request FROM yr),
+cand AS (
+  SELECT DISTINCT r.request, m.source_id, m.indicator_code, m.dimensions_json FROM req r JOIN m ON
+    CASE WHEN regexp_full_match(r.request, '[0-9]+:.+')
+         THEN TRY_CAST(split_part(r.request, ':', 1) AS INTEGER) = m.source_id
+              AND substr(r.request, strpos(r.request, ':') + 1) = m.indicator_code
+         ELSE r.request = m.indicator_alias OR r.request = m.indicator_code END
+), s AS (
+  SELECT request, count(*) AS n, count(DISTINCT source_id) FILTER (WHERE dimensions_json = '{{}}') AS nsrc,
+         min((dimensions_json, source_id, indicator_code)) FILTER (WHERE dimensions_json = '{{}}') AS best
+  FROM cand GROUP BY request
+), res AS (
+  SELECT r.request, s.best,
+         CASE WHEN s.n IS NULL THEN 'metric_not_found' WHEN s.best IS NULL THEN 'dimension_required'
+              WHEN s.nsrc > 1 THEN 'ambiguous_metric' END AS error
+  FROM req r LEFT JOIN s USING (request)
+), pairs AS (
+  SELECT y.request AS y_request, x.best AS xb, yb.best AS ybest,
+         coalesce(x.error, yb.error, CASE WHEN x.best = yb.best THEN 'same_metric' END) AS error
+  FROM yr y CROSS JOIN (SELECT * FROM res WHERE request = (SELECT request FROM xr)) x JOIN res yb ON yb.request = y.request
+), stats AS (
+  SELECT p.y_request,
+         (SELECT count(*) FROM pts a WHERE a.source_id = p.xb[2] AND a.indicator_code = p.xb[3] AND a.dimensions_json = p.xb[1]) AS nx,
+         (SELECT count(*) FROM pts b WHERE b.source_id = p.ybest[2] AND b.indicator_code = p.ybest[3] AND b.dimensions_json = p.ybest[1]) AS ny
+  FROM pairs p WHERE p.error IS NULL
+), j AS (
+  SELECT p.y_request, a.value AS xv, b.value AS yv FROM pairs p
+  JOIN pts a ON a.source_id = p.xb[2] AND a.indicator_code = p.xb[3] AND a.dimensions_json = p.xb[1]
+  JOIN pts b ON b.source_id = p.ybest[2] AND b.indicator_code = p.ybest[3] AND b.dimensions_json = p.ybest[1]
+           AND b.country_code = a.country_code AND b.year IS NOT DISTINCT FROM a.year
+  WHERE p.error IS NULL
+), agg AS (
+  SELECT y_request, count(*) AS shared, count(*) FILTER (WHERE xv IS NOT NULL AND yv IS NOT NULL) AS sample,
+         covar_pop(xv, yv) FILTER (WHERE xv IS NOT NULL AND yv IS NOT NULL) AS cov,
+         var_pop(xv) FILTER (WHERE xv IS NOT NULL AND yv IS NOT NULL) AS vx,
+         var_pop(yv) FILTER (WHERE xv IS NOT NULL AND yv IS NOT NULL) AS vy
+  FROM j GROUP BY y_request
+)
+SELECT p.y_request,
+       CASE WHEN p.error IS NULL THEN p.xb[2] || ':' || p.xb[3] || ':' || p.xb[1] END AS x_metric,
+       CASE WHEN p.error IS NULL THEN p.ybest[2] || ':' || p.ybest[3] || ':' || p.ybest[1] END AS y_metric,
+       p.error,
+       CASE WHEN p.error IS NULL THEN coalesce(a.sample, 0) END AS sample,
+       CASE WHEN p.error IS NULL THEN s.nx + s.ny - coalesce(a.shared, 0) - coalesce(a.sample, 0) END AS dropped_pairs,
+       CASE WHEN p.error IS NULL THEN {_pearson('a.sample', 'a.cov', 'a.vx', 'a.vy')} END AS coefficient
+FROM pairs p LEFT JOIN stats s USING (y_request) LEFT JOIN agg a USING (y_request)"""
+
+REFERENCE_QUERIES.update({
+    "resolve_mart_selectors": RESOLVE_MART_SELECTORS,
+    "resolve_registry_selectors": RESOLVE_REGISTRY_SELECTORS,
+    "check_availability": CHECK_AVAILABILITY,
+    "correlation_report": CORRELATION_REPORT,
+})
