@@ -1031,3 +1031,119 @@ REFERENCE_QUERIES.update({
     "check_availability": CHECK_AVAILABILITY,
     "correlation_report": CORRELATION_REPORT,
 })
+
+# --- landed pages ----------------------------------------------------------------------
+_PAGE = """
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM landed_pages"""
+_IS_ERROR = "coalesce(CASE WHEN json_type(jb) = 'ARRAY' THEN json_extract(jb, '$[0].message') IS NOT NULL END, false)"
+_META = "CASE WHEN json_type(jb) = 'ARRAY' THEN json_extract(jb, '$[0]') ELSE json(jb) END"
+
+
+def _whole_text(field: str, positive: bool = False) -> str:
+    t = f"json_extract_string(meta, '$.{field}')"
+    cond = f"coalesce(regexp_full_match({t}, '[0-9]+'), false)"
+    if positive:
+        cond += f" AND coalesce(TRY_CAST({t} AS BIGINT) > 0, false)"
+    return f"({cond})"
+
+
+AUDIT_PAGES = f"""WITH p AS ({_PAGE}),
+q AS (
+  SELECT request_id, page_no, jb IS NULL AS bad_json, jb IS NOT NULL AND {_IS_ERROR} AS err,
+         jb IS NOT NULL AND NOT {_IS_ERROR} AS valid, CASE WHEN jb IS NOT NULL THEN {_META} END AS meta
+  FROM p
+), r AS (
+  SELECT request_id, page_no, bad_json, err,
+         valid AND NOT ({_whole_text('page')} AND {_whole_text('pages')} AND {_whole_text('total')} AND {_whole_text('per_page', True)}) AS bad_meta,
+         CASE WHEN valid AND regexp_full_match(json_extract_string(meta, '$.pages'), '[+-]?[0-9]+')
+              THEN TRY_CAST(json_extract_string(meta, '$.pages') AS INTEGER) END AS declared
+  FROM q
+), pg AS (
+  SELECT request_id, page_no, count(*) AS n, count(*) FILTER (WHERE bad_json) AS bj, count(*) FILTER (WHERE err) AS er,
+         count(*) FILTER (WHERE bad_meta) AS bm, max(declared) AS dmax, min(declared) AS dmin
+  FROM r GROUP BY ALL
+)
+SELECT request_id, sum(n) AS pages_landed, sum(bj) AS invalid_json, sum(er) AS api_errors, sum(bm) AS bad_metadata,
+       CAST(max(dmax) AS INTEGER) AS declared_pages, coalesce(min(dmin) <> max(dmax), false) AS page_count_changed,
+       CASE WHEN max(dmax) >= 1 THEN list_sort(list_filter(range(1, max(dmax) + 1), lambda k: NOT list_contains(list(page_no), k)))
+            ELSE [] END AS missing_pages,
+       coalesce(list_sort(list(page_no) FILTER (WHERE n > 1)), []) AS repeated_pages
+FROM pg GROUP BY request_id"""
+
+READ_PAGED_RECORDS = f"""WITH p AS ({_PAGE} WHERE dataset = 'country'),
+v AS (SELECT request_id, page_no, CASE WHEN jb IS NOT NULL AND NOT {_IS_ERROR} THEN json_extract(jb, '$[1]') END AS recs FROM p)
+SELECT request_id, page_no, r.id, r.iso2Code, r.name, r.capitalCity, r.longitude, r.latitude, r.region, r.incomeLevel
+FROM (
+  SELECT request_id, page_no,
+         unnest(from_json(recs, '[{{"id":"VARCHAR","iso2Code":"VARCHAR","name":"VARCHAR","capitalCity":"VARCHAR","longitude":"VARCHAR","latitude":"VARCHAR","region":{{"id":"VARCHAR","value":"VARCHAR"}},"incomeLevel":{{"id":"VARCHAR","value":"VARCHAR"}}}}]')) AS r
+  FROM v WHERE json_type(recs) = 'ARRAY'
+)"""
+
+READ_CUBE_RECORDS = f"""WITH p AS ({_PAGE} WHERE dataset = 'cube'),
+s AS (
+  SELECT request_id, page_no,
+         CASE WHEN json_type(jb) = 'OBJECT' THEN
+           CASE json_type(jb, '$.source') WHEN 'ARRAY' THEN from_json(json_extract(jb, '$.source'), '["JSON"]')
+                                          WHEN 'OBJECT' THEN [json_extract(jb, '$.source')] END END AS srcs
+  FROM p
+), e AS (
+  SELECT request_id, page_no, list_filter(srcs, lambda x: json_extract_string(x, '$.id') = '6')[1] AS entry FROM s
+)
+SELECT request_id, page_no, d.variable, d.value FROM (
+  SELECT request_id, page_no,
+         unnest(from_json(json_extract(entry, '$.data'), '[{{"variable":[{{"concept":"VARCHAR","id":"VARCHAR","value":"VARCHAR"}}],"value":"DOUBLE"}}]')) AS d
+  FROM e WHERE json_type(json_extract(entry, '$.data')) = 'ARRAY'
+)"""
+
+STREAM_LANDED_OBSERVATIONS = f"""WITH p AS ({_PAGE} WHERE dataset = 'observation'),
+good AS (SELECT request_id, page_no, fetched_at, body, json_extract(jb, '$[1]') AS recs FROM p WHERE jb IS NOT NULL AND NOT {_IS_ERROR}),
+first AS (SELECT request_id, page_no, arg_min(recs, (fetched_at, body)) AS recs FROM good GROUP BY request_id, page_no)
+SELECT request_id, page_no, r.indicator.id AS indicator_code, r.countryiso3code AS country_code, {_whole('r.date')} AS year, r.value
+FROM (
+  SELECT request_id, page_no,
+         unnest(from_json(recs, '[{{"indicator":{{"id":"VARCHAR","value":"VARCHAR"}},"countryiso3code":"VARCHAR","date":"VARCHAR","value":"DOUBLE"}}]')) AS r
+  FROM first WHERE json_type(recs) = 'ARRAY'
+)"""
+
+SELECT_DIMENSION_SLICES = f"""WITH filters(axis, members, all_members) AS (
+  VALUES ('Counterpart-Area', ['XWD', 'XMU'], false), ('Maturity', NULL, true)
+), f AS (SELECT axis, {_concept_key('axis')} AS ckey, members, all_members FROM filters),
+cat AS (
+  SELECT source_id, concept_id, {_concept_key('concept_id')} AS ckey,
+         list_transform(coalesce(variable, []), lambda m: m.id) AS ml
+  FROM source_concepts
+), core AS (
+  SELECT source_id, count(DISTINCT ckey) FILTER (WHERE ckey IN ('country', 'series', 'time')) AS n FROM cat GROUP BY source_id
+), extra AS (
+  SELECT c.source_id, c.concept_id, c.ckey, c.ml, f.members, f.all_members
+  FROM cat c LEFT JOIN f USING (ckey) WHERE c.ckey NOT IN ('country', 'series', 'time')
+), chosen AS (
+  SELECT source_id, concept_id,
+         CASE WHEN all_members THEN NULL
+              WHEN members IS NOT NULL AND NOT list_has_all(ml, members) THEN 'unknown_member'
+              WHEN members IS NOT NULL THEN NULL
+              WHEN ckey = 'counterpart-area' AND list_contains(ml, 'WLD') THEN NULL
+              WHEN len(ml) = 1 THEN NULL
+              ELSE 'dimension_required' END AS error,
+         CASE WHEN all_members THEN ml WHEN members IS NOT NULL THEN members
+              WHEN ckey = 'counterpart-area' AND list_contains(ml, 'WLD') THEN ['WLD']
+              WHEN len(ml) = 1 THEN ml END AS picked
+  FROM extra
+)
+SELECT source_id, concept_id, CASE WHEN error IS NULL THEN list_sort(picked) END AS member_ids, error
+FROM chosen WHERE source_id IN (SELECT source_id FROM core WHERE n = 3)
+UNION ALL
+SELECT s.source_id, f.axis, NULL, 'unknown_axis'
+FROM (SELECT DISTINCT source_id FROM cat) s CROSS JOIN f
+WHERE s.source_id IN (SELECT source_id FROM core WHERE n = 3)
+  AND NOT EXISTS (SELECT 1 FROM cat c WHERE c.source_id = s.source_id AND c.ckey = f.ckey)
+UNION ALL
+SELECT source_id, NULL, NULL, 'missing_core_axes' FROM core WHERE n < 3"""
+
+REFERENCE_QUERIES.update({
+    "audit_pages": AUDIT_PAGES,
+    "read_paged_records": READ_PAGED_RECORDS,
+    "read_cube_records": READ_CUBE_RECORDS,
+    "stream_landed_observations": STREAM_LANDED_OBSERVATIONS,
+    "select_dimension_slices": SELECT_DIMENSION_SLICES,
+})
