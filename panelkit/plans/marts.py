@@ -25,16 +25,55 @@ DERIVED_FORMULAS = [
 
 
 class MartBuild:
-    """Every stage of one run's mart build, each a lazy DataFrame."""
+    """Every stage of one run's mart build, each a lazy DataFrame.
+
+    Optional scope: ``countries`` (a DataFrame of ``country_code``; a requested
+    country without rows is an error), ``selectors`` (a DataFrame of
+    ``selector``, resolved to metric keys with all their slices; an unknown or
+    multi-source selector is an error), an inclusive year range, and
+    ``dimension_mode`` (``'wide'`` pivots slices into their own columns,
+    ``'error'`` refuses sliced metrics).
+    """
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        run_id: str | None = None,
+        countries: DataFrame | None = None,
+        selectors: DataFrame | None = None,
+        start_year: int | None = None,
+        end_year: int | None = None,
+        dimension_mode: str = "wide",
+    ):
         self.spark = spark
         self.ctx = RunContext(spark, root, run_id=run_id)
+        self.scope_countries = countries
+        self.selectors = selectors
+        self.start_year = start_year
+        self.end_year = end_year
+        self.dimension_mode = dimension_mode
 
     @cached_property
     def facts_all(self) -> DataFrame:
-        """The run's fact rows, repeats kept."""
-        return self.ctx.facts
+        """The run's fact rows in scope, repeats kept."""
+        from panelkit.operators.scope import filter_scope, resolve_mart_selectors
+
+        facts = filter_scope(self.ctx.facts, None, None, self.start_year, self.end_year, None)
+        if self.scope_countries is not None:
+            absent = self.scope_countries.select("country_code").distinct().join(
+                facts.select("country_code").distinct(), "country_code", "left_anti"
+            ).limit(10).collect()
+            if absent:
+                raise ValueError(f"requested countries without rows: {[r[0] for r in absent]}")
+            facts = facts.join(self.scope_countries.select("country_code").distinct(), "country_code", "left_semi")
+        if self.selectors is not None:
+            resolved = resolve_mart_selectors(self.selectors, facts)
+            bad = resolved.where(F.col("error").isNotNull()).select("selector", "error").distinct().limit(10).collect()
+            if bad:
+                raise ValueError(f"unresolved mart selectors: {[(r[0], r[1]) for r in bad]}")
+            facts = facts.join(resolved.select("source_id", "indicator_code").distinct(), ["source_id", "indicator_code"], "left_semi")
+        return facts
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -72,7 +111,9 @@ class MartBuild:
 
     @cached_property
     def conflicts(self) -> DataFrame:
-        return M.mart_conflicts(M.with_wide_column(self.facts_all, self.catalog), self.countries, self.indicators)
+        return M.mart_conflicts(
+            M.with_wide_column(self.facts_all, self.catalog), self.countries, self.indicators, self.dimension_mode
+        )
 
     @cached_property
     def long(self) -> DataFrame:

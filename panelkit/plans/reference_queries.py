@@ -1147,3 +1147,7 @@ REFERENCE_QUERIES.update({
     "stream_landed_observations": STREAM_LANDED_OBSERVATIONS,
     "select_dimension_slices": SELECT_DIMENSION_SLICES,
 })
+
+COUNTRY_YEAR_VIEW = f"""SELECT * EXCLUDE (dimension_count, loaded_at) FROM ({TIMESERIES_VIEW})"""
+
+REFERENCE_QUERIES["country_year_view"] = COUNTRY_YEAR_VIEW

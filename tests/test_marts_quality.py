@@ -89,3 +89,24 @@ def test_report_totals_block_on_failure(spark):
     assert len(rep) == 19
     by = {r["name"]: r for r in rep}
     assert by["countries.unique_key"]["status"] == "failed" and rep[0]["blocked"] and rep[0]["failed_total"] == 1
+
+
+def test_dimension_mode_error_flags_sliced_metrics(spark):
+    facts = _facts(spark)
+    long = M.with_wide_column(facts, M.metric_catalog(facts))
+    empty_c = spark.createDataFrame([], "country_code string")
+    empty_i = spark.createDataFrame([], "source_id int, indicator_code string")
+    kinds = [r["kind"] for r in M.mart_conflicts(long, empty_c, empty_i, dimension_mode="error").collect()]
+    assert kinds == ["sliced_metric"]
+    assert M.mart_conflicts(long, empty_c, empty_i).count() == 0
+
+
+def test_scoped_build_filters_years_and_selectors(spark, sf001):
+    from panelkit.plans.marts import MartBuild
+
+    sel = spark.createDataFrame([("NV.OUT.TOTL.KN",)], "selector string")
+    b = MartBuild(spark, sf001, selectors=sel, start_year=2000, end_year=2005)
+    years = b.facts_all.agg(F.min("year"), F.max("year"), F.countDistinct("indicator_code")).first()
+    assert years[0] >= 2000 and years[1] <= 2005 and years[2] == 1
+    with pytest.raises(ValueError):
+        MartBuild(spark, sf001, selectors=spark.createDataFrame([("no.such.metric",)], "selector string")).facts_all
