@@ -101,7 +101,14 @@ class MartBuild:
         from panelkit.session import checkpoint_dir
 
         checkpoint_dir(self.spark)
-        return M.metric_catalog(self.backfilled).checkpoint(eager=True)
+        return M.metric_catalog(self.catalog_input).checkpoint(eager=True)
+
+    @property
+    def catalog_input(self) -> DataFrame:
+        """Distinct metric slices of the run with the indicator's alias."""
+        keys = self.facts_all.select("source_id", "indicator_code", "dimensions_json").distinct()
+        alias = self.indicators.select("source_id", "indicator_code", "alias").distinct()
+        return keys.join(alias, ["source_id", "indicator_code"], "left")
 
     @cached_property
     def catalog_names(self) -> list[str]:
@@ -149,7 +156,7 @@ def backfill_semantics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return M.metric_catalog(MartBuild(spark, root).backfilled)
+    return M.metric_catalog(MartBuild(spark, root).catalog_input)
 
 
 def mart_conflicts(spark: SparkSession, root: str) -> DataFrame:
