@@ -118,3 +118,15 @@ def test_stream_equals_batch_across_restart(spark, data_dir):
     want = S.batch_result(pages)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_ingest_gate_writes_report_and_refuses_rerun(spark, sf001):
+    from panelkit.plans.ingest import ingest
+
+    lake = tempfile.mkdtemp(prefix="lake-")
+    obs, report, blocked = ingest(spark, sf001, lake)
+    assert report.count() == 19 and obs.count() > 0
+    assert spark.read.parquet(os.path.join(lake, "quality_report")).count() == 19
+    assert os.path.isdir(os.path.join(lake, "silver")) != blocked
+    with pytest.raises(sinks.RunExistsError):
+        ingest(spark, sf001, lake)
