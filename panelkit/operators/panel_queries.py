@@ -120,17 +120,18 @@ def series_coverage(
     g = request_grid(countries, metrics).join(per, SERIES_KEY, "left")
     lo = F.lit(start_year) if start_year is not None else F.col("_lo")
     hi = F.lit(end_year) if end_year is not None else F.col("_hi")
-    has_span = F.col("_lo").isNotNull() & (lo <= hi)
+    has_span = F.coalesce(lo <= hi, F.lit(False))
     years = F.when(has_span, F.sequence(lo, hi))
     expected = F.when(has_span, hi - lo + F.lit(1)).otherwise(F.lit(0))
-    non_null = F.coalesce(F.size(F.col("_have")), F.lit(0))
+    have = F.coalesce(F.col("_have"), F.array().cast("array<int>"))
+    non_null = F.size(have)
     return g.select(
         *SERIES_KEY,
         expected.cast("int").alias("expected_years"),
         F.coalesce(F.col("row_count"), F.lit(0)).cast("int").alias("row_count"),
         non_null.cast("int").alias("non_null_count"),
         F.when(expected > F.lit(0), F.try_divide(non_null.cast("double"), expected)).otherwise(F.lit(0.0)).alias("coverage_ratio"),
-        F.coalesce(F.array_sort(F.array_except(years, F.col("_have"))), F.array().cast("array<int>")).alias("missing_years"),
+        F.coalesce(F.array_sort(F.array_except(years, have)), F.array().cast("array<int>")).alias("missing_years"),
     )
 
 
