@@ -62,9 +62,11 @@ def timeseries_points(
     start_year: int | None = None,
     end_year: int | None = None,
     max_rows: int | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """Points of the requested series in an inclusive year range, NULL values
-    included, ordered by series key and year.  With ``max_rows`` the query
+    included, ordered by series key and year (``ordered=False`` skips the
+    global sort when the order does not matter).  With ``max_rows`` the query
     fails rather than truncate."""
     rows = in_request(view, countries, metrics)
     if start_year is not None:
@@ -74,7 +76,9 @@ def timeseries_points(
     out = rows.select(
         "country_code", "source_id", "indicator_code", "dimensions_json", "year", "value", "is_missing",
         "indicator_alias", "unit",
-    ).orderBy("country_code", "source_id", "indicator_code", "dimensions_json", "year")
+    )
+    if ordered:
+        out = out.orderBy("country_code", "source_id", "indicator_code", "dimensions_json", "year")
     if max_rows is not None and out.limit(max_rows + 1).count() > max_rows:
         raise ResultLimitExceeded(f"{RESULT_LIMIT_EXCEEDED}: more than {max_rows} rows")
     return out
@@ -85,8 +89,8 @@ def timeseries_warnings(points: DataFrame, countries: DataFrame, metrics: DataFr
     ``incomplete_series`` for each requested series lacking a non-null value
     in some year of the range."""
     grid = request_grid(countries, metrics)
-    per = points.where(F.col("value").isNotNull()).groupBy(*SERIES_KEY).agg(
-        F.count_distinct("year").alias("_n")
+    per = points.where(F.col("value").isNotNull()).select(*SERIES_KEY, "year").distinct().groupBy(*SERIES_KEY).agg(
+        F.count(F.lit(1)).alias("_n")
     )
     need = end_year - start_year + 1
     incomplete = grid.join(per, SERIES_KEY, "left").where(F.coalesce(F.col("_n"), F.lit(0)) < F.lit(need)).select(

@@ -32,7 +32,7 @@ def timeseries_points(spark: SparkSession, root: str, max_rows: int | None = Non
 
 def timeseries_warnings(spark: SparkSession, root: str) -> DataFrame:
     ctx = _ctx(spark, root)
-    pts = A.timeseries_points(ctx.timeseries, ctx.requested_countries, ctx.enabled_metrics, POINTS_START, POINTS_END)
+    pts = A.timeseries_points(ctx.facts, ctx.requested_countries, ctx.enabled_metrics, POINTS_START, POINTS_END, ordered=False)
     return A.timeseries_warnings(pts, ctx.requested_countries, ctx.enabled_metrics, POINTS_START, POINTS_END)
 
 
