@@ -33,6 +33,46 @@ from panelkit.session import checkpoint_dir
 # Buckets per factor of two of magnitude: values between 1000 and 2000 are
 # spread over this many ranges.
 DEFAULT_RESOLUTION = 256
+# Largest group ranked with a plain window (one task sorts it); larger groups
+# go through the value buckets.
+WINDOW_GROUP_LIMIT = 1_000_000
+
+
+def largest_group(df: DataFrame, group_cols: Sequence[str], value_col: str) -> int:
+    """Rows with a value in the largest group (one small aggregate job)."""
+    row = (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(*group_cols)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.max("_n"))
+        .first()
+    )
+    return int(row[0] or 0)
+
+
+def _window_ranks(df: DataFrame, g: list[str], value_col: str, prefix: str) -> DataFrame:
+    """Ranks for groups small enough for one task each: one shuffle on the group."""
+    v = F.col(value_col)
+    w = Window.partitionBy(*g).orderBy(v)
+    whole = Window.partitionBy(*g)
+    ranked_rows = df.where(v.isNotNull()).select(
+        *df.columns,
+        F.rank().over(w).cast("long").alias("_first"),
+        F.dense_rank().over(w).cast("long").alias("_dense"),
+        F.count(F.lit(1)).over(Window.partitionBy(*g, value_col)).cast("long").alias("_count"),
+        F.count(F.lit(1)).over(whole).cast("long").alias("_group_n"),
+    )
+    ranked_rows = ranked_rows.withColumn("_group_distinct", F.max("_dense").over(whole))
+    return ranked_rows.select(
+        *df.columns,
+        F.col("_first").alias(f"{prefix}rank"),
+        F.col("_dense").alias(f"{prefix}dense_rank"),
+        (F.col("_group_distinct") - F.col("_dense") + F.lit(1)).cast("long").alias(f"{prefix}dense_rank_desc"),
+        (F.col("_first").cast("double") + (F.col("_count") - F.lit(1)) / F.lit(2.0)).alias(f"{prefix}avg_rank"),
+        F.col("_count").alias(f"{prefix}ties"),
+        F.col("_group_n").alias(f"{prefix}group_n"),
+        F.col("_group_distinct").cast("long").alias(f"{prefix}group_distinct"),
+    )
 
 
 def value_bucket(v: Column, resolution: int = DEFAULT_RESOLUTION) -> Column:
@@ -89,7 +129,11 @@ def distinct_value_ranks(
     )
 
 
-def _with_ranks(df: DataFrame, g: list[str], value_col: str, prefix: str, resolution: int) -> DataFrame:
+def _with_ranks(
+    df: DataFrame, g: list[str], value_col: str, prefix: str, resolution: int, window_limit: int | None = None
+) -> DataFrame:
+    if window_limit is not None and largest_group(df, g, value_col) <= window_limit:
+        return _window_ranks(df, g, value_col, prefix)
     ranks = distinct_value_ranks(df, g, value_col, resolution)
     rows = df.where(F.col(value_col).isNotNull()).withColumn("_value", F.col(value_col).cast("double") + F.lit(0.0))
     out = rows.join(ranks, [*g, "_value"])
@@ -111,15 +155,18 @@ def ranked(
     value_col: str,
     prefix: str = "",
     resolution: int = DEFAULT_RESOLUTION,
+    window_limit: int | None = WINDOW_GROUP_LIMIT,
 ) -> DataFrame:
     """Rows with a non-null value, plus exact rank columns within the group.
 
     Adds ``<prefix>rank`` (1 + number of smaller values), ``<prefix>dense_rank``
     (ascending), ``<prefix>dense_rank_desc``, ``<prefix>avg_rank`` (ties get
     the average of their positions), ``<prefix>ties``, ``<prefix>group_n`` and
-    ``<prefix>group_distinct``.
+    ``<prefix>group_distinct``.  When no group exceeds ``window_limit`` rows a
+    plain window does it in one shuffle; otherwise (or with ``None``) the
+    value buckets split every group.
     """
-    return _with_ranks(df, list(group_cols), value_col, prefix, resolution)
+    return _with_ranks(df, list(group_cols), value_col, prefix, resolution, window_limit)
 
 
 def ranked_pair(
@@ -129,18 +176,33 @@ def ranked_pair(
     second: str,
     prefixes: tuple[str, str] = ("x_", "y_"),
     resolution: int = DEFAULT_RESOLUTION,
+    window_limit: int | None = WINDOW_GROUP_LIMIT,
 ) -> DataFrame:
     """Rows where both values are non-null, ranked separately on each value within the group."""
     g = list(group_cols)
     both = df.where(F.col(first).isNotNull() & F.col(second).isNotNull())
+    limit = window_limit if window_limit is None or largest_group(both, g, first) <= window_limit else None
+    if limit is not None:
+        return _window_ranks(_window_ranks(both, g, first, prefixes[0]), g, second, prefixes[1])
     r1 = _with_ranks(both, g, first, prefixes[0], resolution)
     return _with_ranks(r1, g, second, prefixes[1], resolution)
 
 
-def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+def exact_median(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    resolution: int = DEFAULT_RESOLUTION,
+    window_limit: int | None = WINDOW_GROUP_LIMIT,
+) -> DataFrame:
     """Exact median of the non-null values per group (mean of the two middle
-    values for an even count), read off the distinct-value ranks."""
+    values for an even count).  Small groups use Spark's exact ``median``;
+    otherwise it is read off the distinct-value ranks."""
     g = list(group_cols)
+    if window_limit is not None and largest_group(df, g, value_col) <= window_limit:
+        return df.where(F.col(value_col).isNotNull()).groupBy(*g).agg(
+            F.median(F.col(value_col).cast("double")).alias("median_value")
+        )
     d = distinct_value_ranks(df, g, value_col, resolution)
     n = F.col("_group_n")
     lo_pos = F.floor((n + F.lit(1)) / F.lit(2))

@@ -94,8 +94,10 @@ def test_range_split_ranks_match_brute_force(spark):
     data = [("hot", float(rnd.randint(-400, 400)) / 4) for _ in range(3000)] + [("hot", 0.0)] * 50 + [("hot", -0.0)] * 5
     data += [("cold", float(v)) for v in (3, 1, 3, 2)] + [("cold", None)]
     df = spark.createDataFrame(data, "g string, v double")
-    got = ranked(df, ["g"], "v", resolution=2).collect()
+    got = ranked(df, ["g"], "v", resolution=2, window_limit=None).collect()
     assert len(got) == len(data) - 1
+    small = sorted(map(tuple, ranked(df, ["g"], "v").collect()))
+    assert small == sorted(map(tuple, got))
     for r in got:
         vals = [v for g, v in data if g == r["g"] and v is not None]
         less = sum(1 for v in vals if v < r["v"])
@@ -103,7 +105,8 @@ def test_range_split_ranks_match_brute_force(spark):
         assert r["rank"] == less + 1
         assert r["avg_rank"] == pytest.approx(less + (ties + 1) / 2)
         assert r["dense_rank"] == len({v for v in vals if v < r["v"]}) + 1
-    med = {r["g"]: r["median_value"] for r in exact_median(df, ["g"], "v", resolution=2).collect()}
+    med = {r["g"]: r["median_value"] for r in exact_median(df, ["g"], "v", resolution=2, window_limit=None).collect()}
+    assert med == {r["g"]: r["median_value"] for r in exact_median(df, ["g"], "v").collect()}
     hot = sorted(v for g, v in data if g == "hot")
     assert med["hot"] == (hot[(len(hot) - 1) // 2] + hot[len(hot) // 2]) / 2 and med["cold"] == 2.5
 
