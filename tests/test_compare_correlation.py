@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -116,3 +117,23 @@ def test_global_positions_are_a_total_order(spark):
     df = spark.createDataFrame([(s,) for s in labels], "label string").repartition(7)
     got = {r["label"]: r["position"] for r in global_positions(df, ["label"]).collect()}
     assert got == {s: i + 1 for i, s in enumerate(sorted(labels))}
+
+
+def test_spearman_ignores_increasing_transforms(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.tuples(st.integers(-50, 50), st.integers(-50, 50)), min_size=3, max_size=12))
+    def check(pairs):
+        keys = [("A", 2000 + i) for i in range(len(pairs))]
+        xs = [float(a) for a, _ in pairs]
+        ys = [float(b) for _, b in pairs]
+        base = _corr(spark, _xy(xs, ys, keys), correlation.spearman)["coefficient"]
+        moved = _corr(spark, _xy([x ** 3 + 7 for x in xs], [math.exp(y / 10) for y in ys], keys), correlation.spearman)["coefficient"]
+        if base is None:
+            assert moved is None
+        else:
+            assert moved == pytest.approx(base, abs=1e-9)
+
+    check()
