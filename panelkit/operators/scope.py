@@ -6,13 +6,12 @@ the requests to the distinct candidate keys, never a query per selector.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import concept_key, strip_ws
-from panelkit.schemas import METRIC_KEY
 
 QUALIFIED = r"^([0-9]+):(.*)$"
 # Characters that make a resolved indicator code unusable in a request path.
