@@ -194,5 +194,18 @@ def conflicting_series(points: DataFrame, series_cols: Sequence[str] = SERIES_KE
 
 
 def without_conflicts(points: DataFrame, series_cols: Sequence[str] = SERIES_KEY, time_col: str = "year") -> DataFrame:
-    """Points of series that have no two rows for one time value."""
-    return points.join(conflicting_series(points, series_cols, time_col), list(series_cols), "left_anti")
+    """Points of series that have no two rows for one time value.
+
+    One hash exchange on the series key feeds both windows (rows per series
+    and time, then their maximum per series), so no join back is needed.
+    """
+    series_cols = list(series_cols)
+    per_key = Window.partitionBy(*series_cols, time_col)
+    per_series = Window.partitionBy(*series_cols)
+    return (
+        points.repartition(*series_cols)
+        .withColumn("_key_rows", F.count(F.lit(1)).over(per_key))
+        .withColumn("_max_rows", F.max("_key_rows").over(per_series))
+        .where(F.col("_max_rows") == F.lit(1))
+        .drop("_key_rows", "_max_rows")
+    )
