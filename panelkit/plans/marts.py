@@ -13,6 +13,7 @@ from panelkit.plans.context import RunContext
 from panelkit.plans.normalization import registered_indicators
 from panelkit.operators.normalize import exclude_aggregates, normalize_countries
 from panelkit.operators.views import run_facts
+from panelkit.session import materialize
 
 # The metric the sample derived columns are computed from, and the formulas.
 DERIVED_BASE_METRIC = (2, "NV.OUT.TOTL.KN", "{}")
@@ -134,7 +135,7 @@ class MartBuild:
         """The wide mart.  ``on_conflict='error'`` stops on any conflict;
         ``'exclude'`` leaves conflicting cells out of the pivot (they stay
         listed by :attr:`conflicts`)."""
-        long = self.long
+        long = materialize(self.long.select("country_code", "year", "wide_column", "value"))
         if on_conflict == "error":
             M.raise_on_conflicts(self.conflicts)
         elif on_conflict == "exclude":
