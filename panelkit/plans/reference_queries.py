@@ -804,7 +804,7 @@ def _check(name: str, affected: str, bad: str, message: str) -> str:
     )
 
 
-_CHECKS = {
+_RULES = {
     "countries.nonempty": ("CASE WHEN (SELECT count(*) FROM countries) = 0 THEN 1 ELSE 0 END", "failed", "datasets without rows"),
     "countries.required_columns": ("0", "failed", "missing required columns "),
     "countries.unique_key": (
@@ -854,12 +854,12 @@ _CHECKS = {
 }
 
 
-def _checks_sql(names) -> str:
-    return "\nUNION ALL\n".join(_check(n, *_CHECKS[n]) for n in names)
+def _rule_rows_sql(names) -> str:
+    return "\nUNION ALL\n".join(_check(n, *_RULES[n]) for n in names)
 
 
 def _gate_query(names) -> str:
-    return f"WITH {GATE_CTES}\n{_checks_sql(names)}"
+    return f"WITH {GATE_CTES}\n{_rule_rows_sql(names)}"
 
 
 CHECK_SHAPE = _gate_query(["countries.nonempty", "countries.required_columns", "indicators.nonempty",
@@ -873,7 +873,7 @@ CHECK_YEAR_RANGE = _gate_query(["observations.year_range"])
 CHECK_COMPLETENESS = _gate_query(["observations.value_completeness"])
 CHECK_KEY_COVERAGE = _gate_query(["observations.key_coverage"])
 QUALITY_REPORT = f"""WITH {GATE_CTES},
-report AS ({_checks_sql(list(_CHECKS))}),
+report AS ({_rule_rows_sql(list(_RULES))}),
 totals AS (
   SELECT count(*) FILTER (WHERE status = 'passed') AS passed_total, count(*) FILTER (WHERE status = 'warning') AS warning_total,
          count(*) FILTER (WHERE status = 'failed') AS failed_total FROM report
