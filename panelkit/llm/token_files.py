@@ -80,9 +80,10 @@ class Encoder:
         self.special = [t["content"] for t in made.get("added_tokens", [])]
         self.cut = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not made.get("normalizer")
         self.known: dict[str, bytes] = {}
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[-1]
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
 
     def __call__(self, text: str) -> np.ndarray:
         if not self.cut or re.search(r" \s| \Z", text) or any(t in text for t in self.special):
@@ -94,8 +95,16 @@ class Encoder:
             if len(known) > _REMEMBERED:
                 known.clear()
                 new = list(dict.fromkeys(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch([" " + p for p in new], add_special_tokens=False)):
-                known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+            # Many pieces are encoded as lines of one text: a line end is a token of its own.
+            lines = [p for p in new if "\n" not in p]
+            ids = np.frombuffer(self._ids("".join(f" {p}\n" for p in lines)), "<u4")
+            begin = 0
+            for piece, end in zip(lines, np.flatnonzero(ids == self.line_end).tolist()):
+                known[piece] = ids[begin:end].tobytes()
+                begin = end + 1
+            for piece in new:
+                if piece not in known:
+                    known[piece] = self._ids(" " + piece)
         return np.frombuffer(self._ids(first) + b"".join([known[p] for p in pieces]), "<u4")
 
 
