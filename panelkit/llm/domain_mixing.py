@@ -7,6 +7,7 @@ each domain meet their target, and stay as near to 1 as that allows.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,12 @@ TARGET_WEIGHTS = {"clean": 0.98, "poor": 0.015, "toxic": 0.005}
 #: Most labelled texts that the classifier learns from: those with the lowest hash of their id.
 MAX_TRAINING_ROWS = 20_000
 #: The classifier knows so many words: those that tell domains apart best.
-MODEL_WORDS = 4096
+MODEL_WORDS = 1024
+#: A word is of use only if so large a share of some domain's texts has it.
+#: Rarer ones mostly show that some labelled texts are copies of each other.
+MIN_SHARE = 0.05
+#: A word speaks for a domain if its texts have it so many times as often as others.
+MIN_LIFT = 3.0
 #: A word has to tell domains apart by so much (log-likelihood ratio of its counts).
 MIN_EVIDENCE = 15.0
 STEPS = 15
@@ -39,8 +45,9 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(text), r"[\s.,]+")
 
 
-def learn_words(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows: int = MAX_TRAINING_ROWS) -> tuple[DataFrame, dict[str, float]]:
-    """The words that tell domains apart, with their log probability in each, and the log share of each domain.
+def learn_words(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows: int = MAX_TRAINING_ROWS) -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
+    """The words that speak for a domain, with how much for each (log), and the log share of
+    each domain among all texts, and among those with none of these words.
 
     ``labels`` has ``doc_id`` and ``domain``; other domains than those asked for are not learnt.
     """
@@ -50,31 +57,41 @@ def learn_words(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows
     count = {d: sum(r["count"] for r in texts if r["domain"] == d) for d in domains}
     total = sum(count.values())
     # At most max_rows ids and labels, so each task can hold them.
-    words = docs.join(F.broadcast(chosen), "doc_id").select("domain", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    words = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "domain", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
     seen = words.groupBy("word").agg(*(F.count_if(F.col("domain") == d).alias(d) for d in domains))
     everywhere = reduce(Column.__add__, (F.col(d) for d in domains))
     expected = {d: everywhere * (count[d] / max(total, 1)) for d in domains}
     evidence = reduce(Column.__add__, (F.when(F.col(d) > 0, 2 * F.col(d) * F.log(F.col(d) / expected[d])).otherwise(0.0) for d in domains))
-    logs = [F.log((F.col(d) + 0.5) / (count[d] + 1)).alias(d) for d in domains]
-    best = seen.withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE) \
-        .orderBy(F.desc("evidence"), "word").limit(MODEL_WORDS).select("word", *logs)
-    return best, {d: F.log(F.lit((count[d] + 0.5) / (total + 0.5 * len(domains)))) for d in domains}
+    lift = {d: ((F.col(d) + 0.5) / (count[d] + 1)) / ((everywhere - F.col(d) + 0.5) / (total - count[d] + 1)) for d in domains}
+    # Words that lean only a little come in crowds, as those of a language do, and would add up to false certainty.
+    logs = [F.when(lift[d] >= MIN_LIFT, F.log(lift[d])).otherwise(0.0).alias(d) for d in domains]
+    telling = reduce(Column.__or__, (lift[d] >= MIN_LIFT for d in domains))
+    common = reduce(Column.__or__, (F.col(d) >= MIN_SHARE * max(count[d], 1) for d in domains))
+    best = materialize(seen.where(common & telling).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
+                       .orderBy(F.desc("evidence"), "word").limit(MODEL_WORDS).select("word", *logs))
+    found = {r["domain"]: r["n"] for r in words.join(F.broadcast(best), "word").groupBy("domain").agg(F.countDistinct("doc_id").alias("n")).collect()}
+    without = {d: count[d] - found.get(d, 0) for d in domains}
+
+    def shares(n: dict[str, int]) -> dict[str, Column]:
+        return {d: F.lit(math.log((n[d] + 0.5) / (sum(n.values()) + 0.5 * len(n)))) for d in domains}
+
+    return best, shares(count), shares(without)
 
 
 def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the probability of each domain, in a column of its name.
 
     A text without words that the classifier knows, an empty or a null one has
-    each domain's share among the labelled texts.  Rows of one ``doc_id`` count
+    each domain's share among the labelled texts without such words.  Rows of one ``doc_id`` count
     as one text.
     """
-    model, prior = learn_words(docs, labels, domains)
+    model, prior, without = learn_words(docs, labels, domains)
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select("doc_id", F.size(F.filter(F.split(text, r"\s+"), lambda w: w != "")).alias("n_tokens"), F.array_distinct(_words(text)).alias("words"))
     words = split.select("doc_id", "n_tokens", F.explode("words").alias("word"))
     # The model has at most MODEL_WORDS rows.
     sums = words.join(F.broadcast(model), "word", "left").groupBy("doc_id").agg(
-        F.max("n_tokens").alias("n_tokens"), *((prior[d] + F.coalesce(F.sum(d), F.lit(0.0))).alias(d) for d in domains))
+        F.max("n_tokens").alias("n_tokens"), *(F.when(F.count(d) > 0, prior[d] + F.sum(d)).otherwise(without[d]).alias(d) for d in domains))
     top = F.greatest(*domains) if len(domains) > 1 else F.col(domains[0])
     whole = reduce(Column.__add__, (F.exp(F.col(d) - top) for d in domains))
     return sums.select("doc_id", "n_tokens", *((F.exp(F.col(d) - top) / whole).alias(d) for d in domains))
