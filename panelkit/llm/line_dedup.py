@@ -22,7 +22,7 @@ def line_windows(docs: DataFrame) -> DataFrame:
     """
     numbered = F.filter(F.transform(_lines(F.col("text")), lambda line, i: F.struct(i.alias("i"), F.trim(line).alias("line"))),
                         lambda x: x["line"].rlike(r"\S"))
-    full = docs.where(F.col("text").contains("\n")).select("doc_id", numbered.alias("lines"))
+    full = docs.where(F.col("doc_id").isNotNull() & F.col("text").contains("\n")).select("doc_id", numbered.alias("lines"))
     starts = F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES)
     return full.where(F.size("lines") >= WINDOW_LINES).select("doc_id", F.explode(F.transform(starts, lambda s: F.struct(
         F.array(*(F.get("lines", s + k)["i"] for k in range(WINDOW_LINES))).alias("at"),
@@ -47,7 +47,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     A null text stays null, and one of fewer than three lines as it is; a text
     of which all is repeated becomes empty.  Rows with the same ``doc_id`` lose
-    the same lines, and rows without one lose none.
+    the same lines; rows without one stay as they are and do not count as earlier.
     """
     lines = _lines(F.col("text"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))

@@ -107,7 +107,7 @@ def fit(word_sets: list[np.ndarray], labels: np.ndarray, swap_penalty: float = S
     one, other, times = (np.array(x) for x in zip(*swaps)) if swaps else (np.zeros(0, int),) * 3
 
     n = max(len(word_sets), 1)
-    share = (labels.sum() + 0.5) / (n + 1)
+    share = (labels.sum() + 0.5) / (len(labels) + 1)
     bias = np.log(share / (1 - share))
     if not 0 < labels.sum() < len(labels):
         return Classifier(known, np.zeros(len(known)), float(bias))
