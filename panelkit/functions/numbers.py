@@ -52,7 +52,8 @@ def safe_div(a: Column | str, b: Column | str) -> Column:
 def floor_mod(a: Column | str, b: Column | str) -> Column:
     """Remainder taking the divisor's sign (7 % -3 = -2); NULL when b is zero."""
     a, b = _col(a).cast("double"), _col(b).cast("double")
-    return F.when(b != F.lit(0.0), a - b * F.floor(a / b))
+    rest = F.when(b != F.lit(0.0), a % b)
+    return F.when((rest != 0) & ((rest < 0) != (b < 0)), rest + b).otherwise(rest)
 
 
 def clamp_unit(c: Column | str) -> Column:

@@ -343,7 +343,7 @@ def enrich_observations(obs: DataFrame, indicators: DataFrame, check: bool = Tru
     keys = ["source_id", "indicator_code"]
     dim = indicators.select(*keys, *[F.col(src).alias(f"_e_{dst}") for dst, src in ENRICH_COLUMNS.items()]).distinct()
     if check:
-        bad = dim.groupBy(*keys).count().where(F.col("count") > 1).limit(10).collect()
+        bad = indicator_key_conflicts(indicators.drop("loaded_at"), keys).limit(10).collect()
         if bad:
             sample = ", ".join(f"{r['source_id']}:{r['indicator_code']}" for r in bad)
             raise DuplicateKeyError(f"conflicting indicator rows for keys: {sample}")

@@ -38,9 +38,9 @@ def registered_indicators(ctx: RunContext) -> DataFrame:
     return N.apply_registry(N.normalize_indicators(raw), ctx.table("indicator_registry"))
 
 
-def apply_registry(spark: SparkSession, root: str) -> DataFrame:
-    """Curated semantics for the active run's indicators."""
-    return registered_indicators(RunContext(spark, root)).select(
+def apply_registry(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Curated semantics for the indicators of a run (the active one by default)."""
+    return registered_indicators(RunContext(spark, root, run_id)).select(
         "source_id", "indicator_code", "alias", "name_ru", "category", "category_source", "role", "unit",
         "display_unit", "unit_source", "is_registered",
     )
@@ -84,9 +84,9 @@ def run_observations(ctx: RunContext) -> DataFrame:
     return N.union_sources([flat, cube])
 
 
-def enrich_observations(spark: SparkSession, root: str) -> DataFrame:
-    """The active run's flat observations with indicator semantics."""
-    ctx = RunContext(spark, root)
+def enrich_observations(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """A run's flat observations (the active run's by default) with indicator semantics."""
+    ctx = RunContext(spark, root, run_id)
     obs = N.normalize_observations(run_facts(ctx.table("flat_obs"), ctx.run_id))
     return N.enrich_observations(obs, registered_indicators(ctx)).select(
         "source_id", "indicator_code", "country_code", "year", "value", "indicator_alias", "indicator_name_ru",
