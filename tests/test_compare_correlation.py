@@ -14,16 +14,12 @@ def _points(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_compare_countries_dense_rank_mean_median(spark):
-    pts = _points(spark, [
-        (2, "G", "{}", "DEU", 2023, 50.0), (2, "G", "{}", "DEU", 2024, 52.0),
-        (2, "G", "{}", "NLD", 2023, 60.0), (2, "G", "{}", "NLD", 2024, None),
-        (2, "G", "{}", "POL", 2023, 30.0), (2, "G", "{}", "POL", 2024, 35.0),
-    ])
-    out = compare.compare_countries(pts, 2023).orderBy("rank").collect()
-    assert [r["country_code"] for r in out] == ["NLD", "DEU", "POL"]
-    assert out[0]["mean_value"] == pytest.approx(46.6667, abs=1e-3)
-    assert out[0]["median_value"] == 50
+def test_compare_ranks_only_values_of_the_year(spark):
+    values = {"Q1": 7.5, "Q2": -2.0, "Q3": 7.5, "Q4": None, "Q5": 20.0}
+    pts = _points(spark, [(3, "H", "{}", c, 1999, v) for c, v in values.items()] + [(3, "H", "{}", "Q6", 1998, 99.0)])
+    out = compare.compare_countries(pts, 1999).where("rank is not null").orderBy("rank", "country_code").collect()
+    assert [(r["country_code"], r["rank"]) for r in out] == [("Q5", 1), ("Q1", 2), ("Q3", 2), ("Q2", 3)]
+    assert (out[0]["mean_value"], out[0]["median_value"]) == (8.25, 7.5)
 
 
 def test_ties_share_dense_rank_and_even_median(spark):
@@ -62,16 +58,18 @@ def _xy(xs, ys, keys):
     return rows
 
 
-def test_pearson_pooled_perfect(spark):
-    keys = [("A", 2020), ("A", 2021), ("B", 2020), ("B", 2021)]
-    r = _corr(spark, _xy([1, 2, 3, 4], [2, 4, 6, 8], keys), correlation.pearson)
-    assert r["coefficient"] == pytest.approx(1.0) and r["sample"] == 4 and r["pooled"]
+def test_pearson_by_hand(spark):
+    keys = [("K", 1995), ("L", 1995), ("M", 1996), ("K", 1997)]
+    r = _corr(spark, _xy([1, 2, 4, 9], [3, -1, 0, 6], keys), correlation.pearson)
+    assert r["coefficient"] == pytest.approx(23 / math.sqrt(38 * 30)) and r["sample"] == 4 and r["pooled"]
     assert "pooled_panel" in r["warnings"] and r["warnings"][0] == "correlation_not_causation"
 
 
 def test_spearman_ties(spark):
-    keys = [("A", 2020), ("A", 2021), ("A", 2022)]
-    assert _corr(spark, _xy([10, 10, 20], [1, 1, 2], keys), correlation.spearman)["coefficient"] == pytest.approx(1.0)
+    keys = [("K", y) for y in range(1990, 1995)]
+    # Average ranks: 4 2 2 2 5 and 2 5 3.5 3.5 1.
+    r = _corr(spark, _xy([8, 3, 3, 3, 11], [2, 9, 4, 4, 1], keys), correlation.spearman)
+    assert r["coefficient"] == pytest.approx(-8 / math.sqrt(8 * 9.5))
     keys = [("A", y) for y in range(2020, 2024)]
     r = _corr(spark, _xy([1, 2, 2, 4], [1, 3, 2, 4], keys), correlation.spearman)
     assert r["coefficient"] == pytest.approx(0.948683, abs=1e-6)
@@ -83,11 +81,13 @@ def test_constant_x_gives_null_not_error(spark):
     assert r["coefficient"] is None and "zero_variance" in r["warnings"]
 
 
-def test_alignment_counts_dropped_keys(spark):
-    rows = [(2, "X", "{}", "A", 2020, 1.0), (2, "X", "{}", "A", 2021, 2.0), (2, "X", "{}", "A", 2022, 3.0),
-            (2, "Y", "{}", "A", 2020, 5.0), (2, "Y", "{}", "A", 2021, None)]
+def test_alignment_counts_keys_without_both_values(spark):
+    x = [("A", 2001, 1.0), ("A", 2002, 2.0), ("A", 2003, 3.0), ("A", 2004, 4.0), ("B", 2001, 5.0)]
+    y = [("A", 2002, None), ("A", 2003, 6.0), ("B", 2001, 7.0), ("C", 2001, 8.0)]
+    rows = [(2, name, "{}", *point) for name, points in (("X", x), ("Y", y)) for point in points]
     r = _corr(spark, rows, correlation.pearson)
-    assert r["sample"] == 1 and r["dropped_pairs"] == 2 and r["coefficient"] is None
+    # Six keys in all; A 2003 and B 2001 have both values.
+    assert (r["sample"], r["dropped_pairs"], r["coefficient"]) == (2, 4, None)
 
 
 def test_range_split_ranks_match_brute_force(spark):

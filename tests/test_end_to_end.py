@@ -21,16 +21,15 @@ T = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 @pytest.fixture(scope="module")
 def warehouse(spark):
     root = tempfile.mkdtemp(prefix="panel-")
-    # Made-up statistics for two countries and two indicators.
-    values = {
-        ("DEU", "NY.GDP.MKTP.CD", 2023): 50000.0, ("DEU", "NY.GDP.MKTP.CD", 2024): 52000.0,
-        ("NLD", "NY.GDP.MKTP.CD", 2023): 60000.0, ("NLD", "NY.GDP.MKTP.CD", 2024): 62000.0,
-        ("DEU", "SL.UEM.TOTL.ZS", 2023): 3.0, ("DEU", "SL.UEM.TOTL.ZS", 2024): 3.2,
-        ("NLD", "SL.UEM.TOTL.ZS", 2023): None, ("NLD", "SL.UEM.TOTL.ZS", 2024): 3.5,
+    # Made-up statistics for two invented countries and two indicators, with gaps.
+    series = {
+        ("QAA", "WT.SUP.RATE"): {2015: 41.0, 2016: None, 2017: 44.0}, ("QAB", "WT.SUP.RATE"): {2015: 30.0, 2016: 33.0},
+        ("QAA", "EL.USE.PC"): {2016: 7.0, 2017: 6.5}, ("QAB", "EL.USE.PC"): {2015: 8.0, 2016: 9.0, 2017: 10.0},
     }
+    values = {(c, code, y): v for (c, code), years in series.items() for y, v in years.items()}
     facts = [
         {"source_id": 2, "indicator_code": code, "indicator_name": code, "country_code": c, "country_name": c, "year": y,
-         "indicator_alias": "gdp" if code.startswith("NY") else "unemployment",
+         "indicator_alias": "water" if code.startswith("WT") else "power",
          "value": v, "dimensions_json": "{}", "dimension_count": 0, "is_registered": True, "observation_status": "",
          "is_missing": v is None, "run_id": run, "loaded_at": T}
         for run in (RUN, OLD) for (c, code, y), v in values.items()
@@ -43,17 +42,17 @@ def warehouse(spark):
         ),
         "geo_units": spark.createDataFrame(
             [(c, c[:2], name, "", "1.0", "2.0", ("EU", "Europe"), None, ("HIC", "High income"), None, RUN, T)
-             for c, name in (("DEU", "Germany"), ("NLD", "Netherlands"), ("POL", "Poland"))],
+             for c, name in (("QAA", "Aland"), ("QAB", "Beland"), ("QAC", "Celand"))],
             GEO_UNITS,
         ),
         "indicator_meta": spark.createDataFrame(
             [(code, name, None, unit, "", "", ("2", "WDI"), [], RUN, T)
-             for code, name, unit in (("NY.GDP.MKTP.CD", "GDP", "US$"), ("SL.UEM.TOTL.ZS", "Unemployment", "%"))],
+             for code, name, unit in (("WT.SUP.RATE", "Water supply", "%"), ("EL.USE.PC", "Power use", "kWh"))],
             INDICATOR_META,
         ),
         "indicator_registry": spark.createDataFrame(
-            [("NY.GDP.MKTP.CD", "gdp", None, "economy", "target", True, "usd", None, None),
-             ("SL.UEM.TOTL.ZS", "unemployment", None, "labor", "feature", True, "%", None, None)],
+            [("WT.SUP.RATE", "water", None, "supply", "target", True, "%", None, None),
+             ("EL.USE.PC", "power", None, "supply", "feature", True, "kWh", None, None)],
             INDICATOR_REGISTRY,
         ),
     }
@@ -64,48 +63,43 @@ def warehouse(spark):
 
 def test_active_run_and_views(spark, warehouse):
     assert run_views.current_run(spark, warehouse).collect()[0]["run_id"] == RUN
-    assert run_views.timeseries_view(spark, warehouse).count() == 8
+    assert run_views.timeseries_view(spark, warehouse).count() == 10
     snap = run_views.latest_value_view(spark, warehouse).collect()
-    assert len(snap) == 4 and {r["observation_year"] for r in snap} == {2024}
+    assert sorted(r["observation_year"] for r in snap) == [2016, 2017, 2017, 2017]
     dq = run_views.data_quality_view(spark, warehouse).collect()
-    assert len(dq) == 4 and sum(1 for r in dq if r["coverage_ratio"] < 1) == 1
+    assert len(dq) == 4 and sum(1 for r in dq if r["coverage_ratio"] < 1) == 3
     s = run_views.run_summary(spark, warehouse).collect()[0]
-    assert (s["country_count"], s["indicator_count"], s["start_year"], s["end_year"], s["source_ids"]) == (2, 2, 2023, 2024, [2])
+    assert (s["country_count"], s["indicator_count"], s["start_year"], s["end_year"], s["source_ids"]) == (2, 2, 2015, 2017, [2])
 
 
 def test_common_year_and_missing_pairs(spark, warehouse):
     ctx = RunContext(spark, warehouse)
-    gdp = spark.createDataFrame([(2, "NY.GDP.MKTP.CD", "{}")], "source_id int, indicator_code string, dimensions_json string")
-    both = spark.createDataFrame([("DEU",), ("NLD",)], "country_code string")
-    assert A.latest_common_year(ctx.facts, both, gdp).collect()[0][0] == 2024
-    deu_pol = spark.createDataFrame([("DEU",), ("POL",)], "country_code string")
-    assert A.latest_common_year(ctx.facts, deu_pol, gdp).collect()[0][0] is None
-    assert A.snapshot_common_year(ctx.facts, deu_pol, gdp).count() == 0
-    snap = A.snapshot_at_year(ctx.facts, deu_pol, gdp, 2024)
-    missing = A.snapshot_missing_pairs(snap, deu_pol, gdp).collect()
-    assert [r["pair_label"] for r in missing] == ["POL:2:NY.GDP.MKTP.CD:{}"]
-
-
-def test_coverage_lists_missing_years(spark):
-    pts = spark.createDataFrame(
-        [("DEU", 2, "G", "{}", 2022, 48000.0), ("DEU", 2, "G", "{}", 2023, None), ("DEU", 2, "G", "{}", 2024, 52000.0)],
-        "country_code string, source_id int, indicator_code string, dimensions_json string, year int, value double",
-    )
-    c = spark.createDataFrame([("DEU",), ("NLD",)], "country_code string")
-    m = spark.createDataFrame([(2, "G", "{}")], "source_id int, indicator_code string, dimensions_json string")
-    got = {r["country_code"]: r for r in A.series_coverage(pts, c, m, 2022, 2024).collect()}
-    assert (got["DEU"]["expected_years"], got["DEU"]["non_null_count"], got["DEU"]["missing_years"]) == (3, 2, [2023])
-    assert got["NLD"]["row_count"] == 0 and got["NLD"]["missing_years"] == [2022, 2023, 2024]
+    water = spark.createDataFrame([(2, "WT.SUP.RATE", "{}")], "source_id int, indicator_code string, dimensions_json string")
+    both, without = (spark.createDataFrame([(c,) for c in codes], "country_code string") for codes in (["QAA", "QAB"], ["QAA", "QAC"]))
+    assert A.latest_common_year(ctx.facts, both, water).first()[0] == 2015  # 2016 is NULL for one of them
+    assert A.latest_common_year(ctx.facts, without, water).first()[0] is None
+    assert A.snapshot_common_year(ctx.facts, without, water).count() == 0
+    missing = A.snapshot_missing_pairs(A.snapshot_at_year(ctx.facts, without, water, 2017), without, water).collect()
+    assert [r["pair_label"] for r in missing] == ["QAC:2:WT.SUP.RATE:{}"]
+
+
+def test_coverage_lists_absent_and_null_years(spark):
+    pts = spark.createDataFrame([("QAB", 3, "H", "{}", y, v) for y, v in ((2001, 5.0), (2004, 6.0), (2005, None))],
+                                "country_code string, source_id int, indicator_code string, dimensions_json string, year int, value double")
+    countries = spark.createDataFrame([("QAB",), ("QAC",)], "country_code string")
+    metric = spark.createDataFrame([(3, "H", "{}")], "source_id int, indicator_code string, dimensions_json string")
+    got = {r["country_code"]: (r["expected_years"], r["row_count"], r["non_null_count"], r["missing_years"])
+           for r in A.series_coverage(pts, countries, metric, 2001, 2005).collect()}
+    assert got == {"QAB": (5, 3, 2, [2002, 2003, 2005]), "QAC": (5, 0, 0, [2001, 2002, 2003, 2004, 2005])}
 
 
 def test_statistics_on_the_panel(spark, warehouse):
-    t = {(r["country_code"], r["indicator_code"]): r for r in statistics.trend(spark, warehouse).collect()}
-    assert t[("DEU", "NY.GDP.MKTP.CD")]["absolute_change"] == 2000
-    ranks = {r["country_code"]: r["rank"] for r in statistics.compare_countries(spark, warehouse, year=2024).collect()
-             if r["indicator_code"] == "NY.GDP.MKTP.CD"}
-    assert ranks == {"NLD": 1, "DEU": 2}
-    corr = statistics.correlation_report(spark, warehouse).collect()
-    assert len(corr) == 1 and corr[0]["sample"] == 3 and corr[0]["error"] is None
+    change = {(r["country_code"], r["indicator_code"]): r["absolute_change"] for r in statistics.trend(spark, warehouse).collect()}
+    assert change == {("QAA", "WT.SUP.RATE"): 3, ("QAB", "WT.SUP.RATE"): 3, ("QAA", "EL.USE.PC"): -0.5, ("QAB", "EL.USE.PC"): 2}
+    ranks = {r["country_code"]: r["rank"] for r in statistics.compare_countries(spark, warehouse, year=2015).collect() if r["indicator_code"] == "WT.SUP.RATE"}
+    assert (ranks["QAA"], ranks["QAB"]) == (1, 2)
+    (found,) = statistics.correlation_report(spark, warehouse).collect()
+    assert (found["sample"], found["error"]) == (3, None)
 
 
 def test_tie_on_marker_time_goes_to_greater_run_id(spark):

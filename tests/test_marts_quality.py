@@ -8,16 +8,10 @@ FACT = "source_id int, indicator_code string, country_code string, year int, val
 
 
 def _facts(spark):
-    wld = '{"Counterpart-Area":{"id":"WLD","value":"World"}}'
-    one = '{"Counterpart-Area":{"id":"001","value":"Other"}}'
-    rows = []
-    for c in ("DEU", "NLD"):
-        rows += [
-            (2, "NY.GDP.MKTP.CD", c, 2024, 1.0, "{}", "gdp"),
-            (2, "SL.UEM.TOTL.ZS", c, 2024, 2.0, "{}", None),
-            (6, "DT.DOD.DECT.CD", c, 2024, 3.0, wld, None),
-            (6, "DT.DOD.DECT.CD", c, 2024, 4.0, one, None),
-        ]
+    # Made-up household figures; enrolment is told apart by sex.
+    rows = [(3, "HH.INC.AVG", "K1", 2011, 5.5, "{}", "income"), (2, "EN.WAT.USE", "K1", 2013, 7.0, "{}", None),
+            (3, "HH.INC.AVG", "K2", 2013, 6.5, "{}", "income")]
+    rows += [(3, "ED.ENR.RT", "K1", 2011, v, '{"Sex":{"id":"%s","value":"%s"}}' % (i, i), None) for i, v in (("F", 91.0), ("0M", 88.0))]
     return spark.createDataFrame(rows, FACT)
 
 
@@ -25,17 +19,18 @@ def test_catalog_names_and_pivot(spark):
     facts = _facts(spark)
     cat = M.metric_catalog(facts)
     names = {r["wide_column"] for r in cat.collect()}
-    assert {"gdp", "s2_sl_uem_totl_zs", "s6_dt_dod_dect_cd__counterpart_area_wld", "s6_dt_dod_dect_cd__counterpart_area_001"} == names
+    assert names == {"income", "s2_en_wat_use", "s3_ed_enr_rt__sex_f", "s3_ed_enr_rt__sex_0m"}
     long = M.with_wide_column(facts, cat)
-    assert M.mart_conflicts(long, spark.createDataFrame([("DEU",)], "country_code string"),
-                            spark.createDataFrame([(2, "NY.GDP.MKTP.CD")], "source_id int, indicator_code string")).count() == 0
-    countries = spark.createDataFrame([("DEU", "Germany", "Europe", "High", 1.0, 2.0)],
+    assert M.mart_conflicts(long, spark.createDataFrame([("K1",)], "country_code string"),
+                            spark.createDataFrame([(3, "HH.INC.AVG")], "source_id int, indicator_code string")).count() == 0
+    countries = spark.createDataFrame([("K1", "Kay", "North", "Low", 1.0, 2.0)],
                                       "country_code string, country_name string, region_name string, income_level_name string, latitude double, longitude double")
-    grid = M.complete_grid(facts)
-    wide = M.wide_mart(long, sorted(names), grid, countries, [("double_gdp", "gdp * 2", None)])
-    assert wide.count() == 2
-    row = wide.where(F.col("country_code") == "DEU").collect()[0]
-    assert row["gdp"] == 1.0 and row["double_gdp"] == 2.0 and row["country_name"] == "Germany"
+    wide = M.wide_mart(long, sorted(names), M.complete_grid(facts), countries, [("half", "income / 2", None)])
+    found = {(r["country_code"], r["year"]): r for r in wide.collect()}
+    assert len(found) == 6  # two countries, 2011 to 2013
+    first = found["K1", 2011]
+    assert (first["income"], first["half"], first["s3_ed_enr_rt__sex_0m"], first["country_name"]) == (5.5, 2.75, 88.0, "Kay")
+    assert found["K2", 2012]["income"] is None and found["K1", 2013]["s2_en_wat_use"] == 7.0
 
 
 def test_name_collision_gets_digest(spark):

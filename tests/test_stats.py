@@ -15,20 +15,20 @@ def _one(spark, rows):
     return out[0]
 
 
-def test_growth_series(spark):
-    r = _one(spark, [(2020, 100.0), (2021, 110.0), (2022, 121.0)])
-    assert r["absolute_change"] == pytest.approx(21)
-    assert r["percent_change"] == pytest.approx(21)
-    assert r["cagr_percent"] == pytest.approx(10)
-    assert r["average_annual_change"] == pytest.approx(10.5)
-    assert r["linear_slope_per_year"] == pytest.approx(10.5)
-    assert r["annualized_change_volatility_percent"] == pytest.approx(0, abs=1e-9)
-    assert r["missing_count"] == 0 and r["warnings"] == []
-
-
-def test_negative_start_and_gap(spark):
-    r = _one(spark, [(2020, -10.0), (2021, None), (2022, 20.0)])
-    assert r["observed_count"] == 2 and r["missing_count"] == 1
+def test_changes_over_uneven_steps(spark):
+    r = _one(spark, [(2004, 80.0), (2006, 180.0), (2007, 60.0)])
+    assert r["absolute_change"] == pytest.approx(-20)
+    assert r["percent_change"] == pytest.approx(-25)
+    assert r["cagr_percent"] == pytest.approx(100 * (0.75 ** (1 / 3) - 1))
+    assert r["average_annual_change"] == pytest.approx(-20 / 3)
+    assert r["linear_slope_per_year"] == pytest.approx(10 / 7)
+    # The steps are +50 % a year over two years and -66.7 %: half their distance apart from the mean.
+    assert r["annualized_change_volatility_percent"] == pytest.approx(175 / 3)
+
+
+def test_growth_rate_needs_a_positive_start(spark):
+    r = _one(spark, [(2011, -4.0), (2012, -7.0), (2013, None), (2014, None), (2015, 9.0)])
+    assert (r["observed_count"], r["missing_count"], r["absolute_change"]) == (3, 2, 13)
     assert r["cagr_percent"] is None
     assert r["warnings"] == ["cagr_undefined", "interior_gaps"]
 
