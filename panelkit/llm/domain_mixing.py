@@ -28,7 +28,7 @@ MIN_SHARE = 0.05
 #: A word speaks for a domain if its texts have it so many times as often as others.
 MIN_LIFT = 3.0
 #: A word has to tell domains apart by so much (log-likelihood ratio of its counts).
-MIN_EVIDENCE = 15.0
+MIN_EVIDENCE = 40.0
 STEPS = 15
 #: Pull of every rate towards 1, against the pull of the targets.
 TOWARDS_ONE = 0.05
