@@ -15,8 +15,7 @@ from panelkit.schemas import METRIC_KEY, SERIES_KEY
 
 RESULT_LIMIT_EXCEEDED = "result_limit_exceeded"
 COUNTRY_NOT_FOUND = "country_not_found"
-# Largest metric request expanded in place into a grid; larger ones are joined.
-GRID_INLINE_LIMIT = 10_000
+NO_COMMON_YEAR = "no_common_year"
 
 
 class ResultLimitExceeded(RuntimeError):
@@ -31,28 +30,8 @@ def in_request(rows: DataFrame, countries: DataFrame, metrics: DataFrame) -> Dat
 
 
 def request_grid(countries: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Every requested country × requested metric.
-
-    The metric request is small (it names metrics, not data), so it is
-    expanded into each country row as a literal array; a request larger than
-    ``GRID_INLINE_LIMIT`` is joined instead.
-    """
-    c = countries.select("country_code").distinct()
-    m = metrics.select(*METRIC_KEY).distinct()
-    rows = m.limit(GRID_INLINE_LIMIT + 1).collect()
-    if len(rows) > GRID_INLINE_LIMIT:
-        return c.join(F.broadcast(m), how="cross")
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(r["source_id"]).cast("int").alias("source_id"),
-                F.lit(r["indicator_code"]).alias("indicator_code"),
-                F.lit(r["dimensions_json"]).alias("dimensions_json"),
-            )
-            for r in rows
-        ]
-    ) if rows else F.array().cast("array<struct<source_id:int,indicator_code:string,dimensions_json:string>>")
-    return c.select("country_code", F.inline(entries))
+    """Every requested country × requested metric: as many rows as the answer has."""
+    return countries.select("country_code").distinct().crossJoin(metrics.select(*METRIC_KEY).distinct())
 
 
 def timeseries_points(
@@ -175,6 +154,12 @@ def snapshot_common_year(view: DataFrame, countries: DataFrame, metrics: DataFra
     return rows.join(F.broadcast(year), rows.year == year.common_year, "left_semi").select(*SNAPSHOT_COLUMNS)
 
 
+def common_year_warnings(points: DataFrame, countries: DataFrame, metrics: DataFrame) -> DataFrame:
+    """``no_common_year`` when no year has a value of every requested series, and no row otherwise."""
+    year = latest_common_year(points, countries, metrics)
+    return year.where(F.col("common_year").isNull()).select(F.lit(NO_COMMON_YEAR).alias("warning"))
+
+
 def snapshot_at_year(view: DataFrame, countries: DataFrame, metrics: DataFrame, year: int) -> DataFrame:
     """Requested rows at one given year, NULL rows included."""
     return in_request(view.where(F.col("year") == F.lit(year)), countries, metrics).select(*SNAPSHOT_COLUMNS)

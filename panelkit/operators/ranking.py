@@ -8,12 +8,10 @@ built in three steps that never put a group in one place:
 1. Rows are reduced to distinct (group, value) pairs with their counts; the
    aggregation is partial per map task, so a value repeated a billion times
    arrives as one row per task.
-2. Each distinct value gets an order-preserving bucket computed from the
-   value alone (sign and a fixed number of steps per factor of two of its
-   magnitude), so a group is cut into value ranges without any sampling job.
-   Ranks inside a (group, bucket) come from a window; a table with one row
-   per non-empty bucket, prefix-summed per group, turns them into exact
-   global ranks.
+2. The pairs are range-partitioned by group and value, so a large group is cut
+   into value ranges of even size, however close its values are.  Ranks inside
+   a range come from a window; a table with one row per group and range,
+   prefix-summed per group, turns them into exact ranks.
 3. Rows are joined back to their value's ranks; adaptive execution splits a
    hot join key across tasks.
 
@@ -28,78 +26,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.session import checkpoint_dir
+from panelkit.session import materialize
 
-# Buckets per factor of two of magnitude: values between 1000 and 2000 are
-# spread over this many ranges.
-DEFAULT_RESOLUTION = 256
-# Largest group ranked with a plain window (one task sorts it); larger groups
-# go through the value buckets.
-WINDOW_GROUP_LIMIT = 1_000_000
 
-
-def largest_group(df: DataFrame, group_cols: Sequence[str], value_col: str) -> int:
-    """Rows with a value in the largest group (one small aggregate job)."""
-    row = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.max("_n"))
-        .first()
-    )
-    return int(row[0] or 0)
-
-
-def _window_ranks(df: DataFrame, g: list[str], value_col: str, prefix: str) -> DataFrame:
-    """Ranks for groups small enough for one task each: one shuffle on the group."""
-    v = F.col(value_col)
-    w = Window.partitionBy(*g).orderBy(v)
-    whole = Window.partitionBy(*g)
-    ranked_rows = df.where(v.isNotNull()).select(
-        *df.columns,
-        F.rank().over(w).cast("long").alias("_first"),
-        F.dense_rank().over(w).cast("long").alias("_dense"),
-        F.count(F.lit(1)).over(Window.partitionBy(*g, value_col)).cast("long").alias("_count"),
-        F.count(F.lit(1)).over(whole).cast("long").alias("_group_n"),
-    )
-    ranked_rows = ranked_rows.withColumn("_group_distinct", F.max("_dense").over(whole))
-    return ranked_rows.select(
-        *df.columns,
-        F.col("_first").alias(f"{prefix}rank"),
-        F.col("_dense").alias(f"{prefix}dense_rank"),
-        (F.col("_group_distinct") - F.col("_dense") + F.lit(1)).cast("long").alias(f"{prefix}dense_rank_desc"),
-        (F.col("_first").cast("double") + (F.col("_count") - F.lit(1)) / F.lit(2.0)).alias(f"{prefix}avg_rank"),
-        F.col("_count").alias(f"{prefix}ties"),
-        F.col("_group_n").alias(f"{prefix}group_n"),
-        F.col("_group_distinct").cast("long").alias(f"{prefix}group_distinct"),
-    )
-
-
-def value_bucket(v: Column, resolution: int = DEFAULT_RESOLUTION) -> Column:
-    """A long that never decreases as ``v`` increases (zero is its own bucket)."""
-    step = F.floor(F.log2(F.abs(v)) * F.lit(float(resolution)))
-    offset = F.lit(1 << 40)
-    return (
-        F.when(v > F.lit(0.0), offset + step)
-        .when(v < F.lit(0.0), -offset - step)
-        .otherwise(F.lit(0))
-        .cast("long")
-    )
-
-
-def distinct_value_ranks(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, resolution: int = DEFAULT_RESOLUTION
-) -> DataFrame:
+def distinct_value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
     """One row per (group, distinct non-null value) with ``_count``,
     ``_first`` (1-based position of its first copy in ascending order),
     ``_dense`` (ascending dense rank), ``_group_n`` and ``_group_distinct``."""
     g = list(group_cols)
     v = F.col(value_col).cast("double")
-    distinct = (
+    # Written out, as the ranges have to stay the same for both readers below.
+    distinct = materialize(
         df.where(F.col(value_col).isNotNull())
         .groupBy(*g, (v + F.lit(0.0)).alias("_value"))
         .agg(F.count(F.lit(1)).alias("_count"))
-        .withColumn("_bucket", value_bucket(F.col("_value"), resolution))
+        .repartitionByRange(*g, "_value")
+        .withColumn("_bucket", F.spark_partition_id())
     )
     local = Window.partitionBy(*g, "_bucket").orderBy("_value")
     before_in_bucket = local.rowsBetween(Window.unboundedPreceding, -1)
@@ -129,12 +71,16 @@ def distinct_value_ranks(
     )
 
 
-def _with_ranks(
-    df: DataFrame, g: list[str], value_col: str, prefix: str, resolution: int, window_limit: int | None = None
-) -> DataFrame:
-    if window_limit is not None and largest_group(df, g, value_col) <= window_limit:
-        return _window_ranks(df, g, value_col, prefix)
-    ranks = distinct_value_ranks(df, g, value_col, resolution)
+def ranked(df: DataFrame, group_cols: Sequence[str], value_col: str, prefix: str = "") -> DataFrame:
+    """Rows with a non-null value, plus exact rank columns within the group.
+
+    Adds ``<prefix>rank`` (1 + number of smaller values), ``<prefix>dense_rank``
+    (ascending), ``<prefix>dense_rank_desc``, ``<prefix>avg_rank`` (ties get
+    the average of their positions), ``<prefix>ties``, ``<prefix>group_n`` and
+    ``<prefix>group_distinct``.
+    """
+    g = list(group_cols)
+    ranks = distinct_value_ranks(df, g, value_col)
     rows = df.where(F.col(value_col).isNotNull()).withColumn("_value", F.col(value_col).cast("double") + F.lit(0.0))
     out = rows.join(ranks, [*g, "_value"])
     return out.select(
@@ -149,61 +95,18 @@ def _with_ranks(
     )
 
 
-def ranked(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    prefix: str = "",
-    resolution: int = DEFAULT_RESOLUTION,
-    window_limit: int | None = WINDOW_GROUP_LIMIT,
-) -> DataFrame:
-    """Rows with a non-null value, plus exact rank columns within the group.
-
-    Adds ``<prefix>rank`` (1 + number of smaller values), ``<prefix>dense_rank``
-    (ascending), ``<prefix>dense_rank_desc``, ``<prefix>avg_rank`` (ties get
-    the average of their positions), ``<prefix>ties``, ``<prefix>group_n`` and
-    ``<prefix>group_distinct``.  When no group exceeds ``window_limit`` rows a
-    plain window does it in one shuffle; otherwise (or with ``None``) the
-    value buckets split every group.
-    """
-    return _with_ranks(df, list(group_cols), value_col, prefix, resolution, window_limit)
-
-
 def ranked_pair(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    first: str,
-    second: str,
-    prefixes: tuple[str, str] = ("x_", "y_"),
-    resolution: int = DEFAULT_RESOLUTION,
-    window_limit: int | None = WINDOW_GROUP_LIMIT,
+    df: DataFrame, group_cols: Sequence[str], first: str, second: str, prefixes: tuple[str, str] = ("x_", "y_")
 ) -> DataFrame:
     """Rows where both values are non-null, ranked separately on each value within the group."""
-    g = list(group_cols)
     both = df.where(F.col(first).isNotNull() & F.col(second).isNotNull())
-    limit = window_limit if window_limit is None or largest_group(both, g, first) <= window_limit else None
-    if limit is not None:
-        return _window_ranks(_window_ranks(both, g, first, prefixes[0]), g, second, prefixes[1])
-    r1 = _with_ranks(both, g, first, prefixes[0], resolution)
-    return _with_ranks(r1, g, second, prefixes[1], resolution)
+    return ranked(ranked(both, group_cols, first, prefixes[0]), group_cols, second, prefixes[1])
 
 
-def exact_median(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    resolution: int = DEFAULT_RESOLUTION,
-    window_limit: int | None = WINDOW_GROUP_LIMIT,
-) -> DataFrame:
-    """Exact median of the non-null values per group (mean of the two middle
-    values for an even count).  Small groups use Spark's exact ``median``;
-    otherwise it is read off the distinct-value ranks."""
+def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Exact median of the non-null values per group (mean of the two middle values for an even count)."""
     g = list(group_cols)
-    if window_limit is not None and largest_group(df, g, value_col) <= window_limit:
-        return df.where(F.col(value_col).isNotNull()).groupBy(*g).agg(
-            F.median(F.col(value_col).cast("double")).alias("median_value")
-        )
-    d = distinct_value_ranks(df, g, value_col, resolution)
+    d = distinct_value_ranks(df, g, value_col)
     n = F.col("_group_n")
     lo_pos = F.floor((n + F.lit(1)) / F.lit(2))
     hi_pos = F.floor(n / F.lit(2)) + F.lit(1)
@@ -232,30 +135,19 @@ def global_positions(df: DataFrame, order_cols: Sequence[str], name: str = "posi
     """1-based position of every row in the total order of ``order_cols``.
 
     Rows are range-partitioned and sorted (the partitioner samples the data,
-    so no partition is a hot spot), the sorted result is checkpointed so the
-    partition layout is fixed, and each row's position is its partition's
-    offset (a prefix sum over per-partition counts, one row per partition)
-    plus its rank inside the partition.  No task ever holds all rows.
+    so no partition is a hot spot) and numbered within their partition, and the
+    result is checkpointed so the layout is fixed.  A row's position is its
+    partition's offset (a prefix sum over one row per partition) plus that
+    number.  No task ever holds all rows.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
     ordered = [F.col(c).asc_nulls_last() for c in order_cols]
-    s = (
-        df.repartitionByRange(*ordered)
-        .sortWithinPartitions(*ordered)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # The id has the partition in its upper bits and the row's number in the lower 33.
+    s = materialize(
+        df.repartitionByRange(*ordered).sortWithinPartitions(*ordered).withColumn("_id", F.monotonically_increasing_id())
+    ).withColumn("_pid", F.shiftright("_id", 33))
     counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
-    )
-    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*ordered))
-    return (
-        s.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_off") + local).cast("long"))
-        .drop("_pid", "_off")
-    )
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(1)
+    # One row per partition.
+    return s.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + local).cast("long")).drop("_pid", "_id", "_off")

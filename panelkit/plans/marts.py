@@ -133,17 +133,15 @@ class MartBuild:
 
     def wide(self, derived=(), on_conflict: str = "error") -> DataFrame:
         """The wide mart.  ``on_conflict='error'`` stops on any conflict;
-        ``'exclude'`` leaves conflicting cells out of the pivot (they stay
-        listed by :attr:`conflicts`)."""
-        long = materialize(self.long.select("country_code", "year", "wide_column", "value"))
+        ``'mark'`` leaves conflicting cells NULL and names them in
+        ``conflicting_columns`` of their row (NULL where there are none)."""
         if on_conflict == "error":
             M.raise_on_conflicts(self.conflicts)
-        elif on_conflict == "exclude":
-            clash = long.groupBy("country_code", "year", "wide_column").count().where(F.col("count") > 1)
-            long = long.join(clash, ["country_code", "year", "wide_column"], "left_anti")
-        else:
-            raise ValueError("on_conflict must be 'error' or 'exclude'")
-        return M.wide_mart(long, self.catalog_names, self.grid, self.countries, derived)
+        elif on_conflict != "mark":
+            raise ValueError("on_conflict must be 'error' or 'mark'")
+        cells = materialize(M.mart_cells(self.long))
+        wide = M.wide_mart(cells, self.catalog_names, self.grid, self.countries, derived)
+        return wide if on_conflict == "error" else wide.join(M.conflicting_columns(cells), ["country_code", "year"], "left")
 
     def manifest(self) -> DataFrame:
         return M.mart_manifest(self.long, self.catalog, self.grid)
@@ -189,9 +187,9 @@ def derived_specs(build: MartBuild) -> list:
 
 
 def wide_mart(spark: SparkSession, root: str) -> DataFrame:
-    """The wide mart with the sample derived columns; conflicting cells are left out."""
+    """The wide mart with the sample derived columns; conflicting cells are NULL and named in their row."""
     build = MartBuild(spark, root)
-    return build.wide(derived_specs(build), on_conflict="exclude")
+    return build.wide(derived_specs(build), on_conflict="mark")
 
 
 def derive_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -208,13 +206,14 @@ def derive_metrics(spark: SparkSession, root: str) -> DataFrame:
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Build every mart of the active run and return the build manifest.
 
-    Conflicting pivot cells are left out of the wide mart rather than merged;
-    the manifest counts them in ``conflict_cells``.
+    Conflicting cells of the wide mart are NULL and named in their row, never
+    merged; the manifest counts them in ``conflict_cells``.
     """
     build = MartBuild(spark, root)
-    wide_cols = build.wide(derived_specs(build), on_conflict="exclude").columns
-    conflicts = build.conflicts.where(F.col("kind") == "duplicate_cell").agg(F.count(F.lit(1)).alias("conflict_cells"))
-    return build.manifest().crossJoin(conflicts).withColumn("wide_mart_columns", F.lit(len(wide_cols)).cast("long"))
+    wide = materialize(build.wide(derived_specs(build), on_conflict="mark"))
+    marked = F.size(F.split("conflicting_columns", ","))
+    conflicts = wide.where(F.col("conflicting_columns").isNotNull()).agg(F.coalesce(F.sum(marked), F.lit(0)).cast("long").alias("conflict_cells"))
+    return build.manifest().crossJoin(conflicts).withColumn("wide_mart_columns", F.lit(len(wide.columns)).cast("long"))
 
 
 def _substitute(expr: str, column: str) -> str:

@@ -57,6 +57,12 @@ def snapshot_common_year(spark: SparkSession, root: str) -> DataFrame:
     return A.snapshot_common_year(ctx.facts, ctx.requested_countries, ctx.enabled_metrics)
 
 
+def common_year_warnings(spark: SparkSession, root: str) -> DataFrame:
+    """Says why the snapshot at the latest common year is empty, if it is."""
+    ctx = _ctx(spark, root)
+    return A.common_year_warnings(ctx.facts, ctx.requested_countries, ctx.enabled_metrics)
+
+
 def snapshot_at_year(spark: SparkSession, root: str, year: int = SNAPSHOT_YEAR) -> DataFrame:
     ctx = _ctx(spark, root)
     return A.snapshot_at_year(ctx.facts, ctx.requested_countries, ctx.enabled_metrics, year)

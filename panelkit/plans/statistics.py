@@ -64,7 +64,8 @@ def comparison_summary(spark: SparkSession, root: str, year: int = DEFAULT_YEAR)
 
 
 def approx_median_by_metric(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return compare.approx_median_by_metric(clean_points(spark, root), year)
+    points = stats.without_conflicts(_points(spark, root).select(*POINT_COLUMNS))
+    return compare.approx_median_by_metric(points, year)
 
 
 def _metric_frame(spark: SparkSession, key) -> DataFrame:
@@ -103,6 +104,14 @@ def pearson_correlation(spark: SparkSession, root: str, x=DEFAULT_X_METRIC) -> D
     return out.select("y_source_id", "y_indicator_code", "sample", "coefficient", "pooled")
 
 
+def correlation_warnings(spark: SparkSession, root: str, x=DEFAULT_X_METRIC) -> DataFrame:
+    """What to bear in mind with each Pearson coefficient, one row per warning."""
+    points = clean_points(spark, root)
+    pairs, ys = _single_x_pairs(points, x)
+    out = correlation.pearson(pairs, points, _metric_frame(spark, x), ys)
+    return out.select("y_source_id", "y_indicator_code", F.explode("warnings").alias("warning"))
+
+
 def spearman_correlation(spark: SparkSession, root: str, x=DEFAULT_X_METRIC) -> DataFrame:
     points = clean_points(spark, root)
     pairs, ys = _single_x_pairs(points, x)
@@ -149,7 +158,7 @@ def comparison_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_report(spark: SparkSession, root: str) -> DataFrame:
-    """Correlate the registry's target metric with each other enabled metric,
+    """Correlate each target metric of the registry with each other enabled metric,
     each named by its alias and resolved in the active run."""
     from panelkit.operators.scope import resolve_metrics
 
@@ -163,7 +172,7 @@ def correlation_report(spark: SparkSession, root: str) -> DataFrame:
     )
     rx = resolved.select(F.col("request").alias("x_request"), *[F.col(c).alias(f"x_{c}") for c in METRIC_KEY], F.col("error").alias("x_error"))
     ry = resolved.select(F.col("request").alias("y_request"), *[F.col(c).alias(f"y_{c}") for c in METRIC_KEY], F.col("error").alias("y_error"))
-    req = y_req.crossJoin(F.broadcast(x_req.limit(1))).join(rx, "x_request", "left").join(ry, "y_request", "left")
+    req = y_req.crossJoin(x_req).join(rx, "x_request", "left").join(ry, "y_request", "left")
     same = F.struct(*[F.col(c) for c in X_KEY]) == F.struct(*[F.col(c) for c in Y_KEY])
     error = F.coalesce(F.col("x_error"), F.col("y_error"), F.when(same, F.lit("same_metric")))
     req = req.withColumn("error", error)

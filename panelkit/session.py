@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset (a
-    local run, a test) does this create a private folder and register it.
+    Reads ``spark.checkpoint.dir`` from the session.  Where it is unset, a run in
+    one process (a test) gets a private folder; a cluster gets an error, as its
+    executors could not read each other's files there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="panelkit-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(current)

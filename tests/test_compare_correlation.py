@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.operators import compare, correlation
-from panelkit.operators.ranking import exact_median, global_positions, ranked
+from panelkit.operators.ranking import distinct_value_ranks, exact_median, global_positions, ranked
 
 SCHEMA = "source_id int, indicator_code string, dimensions_json string, country_code string, year int, value double"
 
@@ -95,10 +95,8 @@ def test_range_split_ranks_match_brute_force(spark):
     data = [("hot", float(rnd.randint(-400, 400)) / 4) for _ in range(3000)] + [("hot", 0.0)] * 50 + [("hot", -0.0)] * 5
     data += [("cold", float(v)) for v in (3, 1, 3, 2)] + [("cold", None)]
     df = spark.createDataFrame(data, "g string, v double")
-    got = ranked(df, ["g"], "v", resolution=2, window_limit=None).collect()
+    got = ranked(df, ["g"], "v").collect()
     assert len(got) == len(data) - 1
-    small = sorted(map(tuple, ranked(df, ["g"], "v").collect()))
-    assert small == sorted(map(tuple, got))
     for r in got:
         vals = [v for g, v in data if g == r["g"] and v is not None]
         less = sum(1 for v in vals if v < r["v"])
@@ -106,12 +104,22 @@ def test_range_split_ranks_match_brute_force(spark):
         assert r["rank"] == less + 1
         assert r["avg_rank"] == pytest.approx(less + (ties + 1) / 2)
         assert r["dense_rank"] == len({v for v in vals if v < r["v"]}) + 1
-    med = {r["g"]: r["median_value"] for r in exact_median(df, ["g"], "v", resolution=2, window_limit=None).collect()}
-    assert med == {r["g"]: r["median_value"] for r in exact_median(df, ["g"], "v").collect()}
+    med = {r["g"]: r["median_value"] for r in exact_median(df, ["g"], "v").collect()}
     hot = sorted(v for g, v in data if g == "hot")
     assert med["hot"] == (hot[(len(hot) - 1) // 2] + hot[len(hot) // 2]) / 2 and med["cold"] == 2.5
 
 
+def test_a_group_with_close_values_is_ranked_in_several_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(20_000).select(F.lit("hot").alias("g"), (1000 + F.col("id") / 1e6).alias("v"))
+        ranks = distinct_value_ranks(df, ["g"], "v")
+        assert ranks.agg(F.min(F.col("_first") == F.col("_dense")), F.max("_first")).first() == (True, 20_000)
+        assert ranked(df, ["g"], "v").where(F.col("rank") != F.round((F.col("v") - 1000) * 1e6) + 1).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_global_positions_are_a_total_order(spark):
     labels = [f"k{i:05d}" for i in random.Random(3).sample(range(50000), 2000)]
     df = spark.createDataFrame([(s,) for s in labels], "label string").repartition(7)

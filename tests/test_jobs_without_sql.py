@@ -43,7 +43,7 @@ def test_canonical_signatures_match_python_json(spark, sf001):
 
 def test_wide_mart_keeps_every_cell(spark, sf001):
     build = marts.MartBuild(spark, sf001)
-    wide = build.wide(marts.derived_specs(build), on_conflict="exclude")
+    wide = build.wide(marts.derived_specs(build), on_conflict="mark")
     assert wide.count() == build.grid.count()
     long = build.long
     clash = long.groupBy("country_code", "year", "wide_column").count().where("count > 1")
@@ -53,6 +53,9 @@ def test_wide_mart_keeps_every_cell(spark, sf001):
         assert cells[(r["country_code"], r["year"])][r["wide_column"]] == r["value"]
     filled = sum(1 for row in cells.values() for c in build.catalog_names if row[c] is not None)
     assert filled == len(clean)
+    named = {(*key, c) for key, row in cells.items() for c in (row["conflicting_columns"] or "").split(",") if c}
+    assert named == {(r["country_code"], r["year"], r["wide_column"]) for r in clash.collect()}
+    assert marts.build_marts(spark, sf001).first()["conflict_cells"] == len(named) > 0
 
 
 def test_export_round_trip(spark, sf001):

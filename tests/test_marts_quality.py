@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import marts as M
 from panelkit.operators import quality as Q
+from panelkit.operators.panel_queries import common_year_warnings
 
 FACT = "source_id int, indicator_code string, country_code string, year int, value double, dimensions_json string, alias string"
 
@@ -55,6 +56,21 @@ def test_duplicate_cells_stop_the_build(spark):
         M.raise_on_conflicts(conflicts)
 
 
+def test_conflicting_cells_are_named(spark):
+    rows = [("K1", 2011, "a", 1.0), ("K1", 2011, "a", 2.0), ("K1", 2011, "b", 3.0), ("K1", 2012, "b", None)]
+    cells = M.mart_cells(spark.createDataFrame(rows, "country_code string, year int, wide_column string, value double"))
+    assert {tuple(r) for r in cells.select("year", "wide_column", "value").collect()} == {(2011, "a", None), (2011, "b", 3.0), (2012, "b", None)}
+    assert [tuple(r) for r in M.conflicting_columns(cells).collect()] == [("K1", 2011, "a")]
+
+
+def test_warning_when_no_year_is_common(spark):
+    countries = spark.createDataFrame([("K1",), ("K2",)], "country_code string")
+    metrics = spark.createDataFrame([(3, "HH.INC.AVG", "{}")], "source_id int, indicator_code string, dimensions_json string")
+    facts = _facts(spark)
+    assert [r[0] for r in common_year_warnings(facts, countries, metrics).collect()] == ["no_common_year"]
+    assert common_year_warnings(facts, countries.where("country_code = 'K2'"), metrics).isEmpty()
+
+
 def _grid_obs(spark, rows):
     return spark.createDataFrame(rows, "source_id int, indicator_code string, country_code string, year int, value double, dimensions_json string")
 
