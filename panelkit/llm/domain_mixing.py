@@ -50,9 +50,10 @@ def learn_words(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows
     each domain among all texts, and among those with none of these words.
 
     ``labels`` has ``doc_id`` and ``domain``; other domains than those asked for are not learnt.
+    Labels of texts that are not in ``docs`` do not count.
     """
-    chosen = labels.where(F.col("domain").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "domain") \
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_rows)
+    chosen = materialize(labels.where(F.col("domain").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "domain").distinct()
+                         .join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_rows))
     texts = chosen.groupBy("domain").count().collect()
     count = {d: sum(r["count"] for r in texts if r["domain"] == d) for d in domains}
     total = sum(count.values())

@@ -202,6 +202,18 @@ def test_mixing_meets_targets_and_keeps_clean_texts(spark, empty):
     assert domain_mixing.mixing_rates(empty, made.select("doc_id", "domain")).count() == 0
 
 
+def test_labels_of_missing_texts_do_not_count(spark):
+    # Made-up texts; most of the poor ones have a label but are no longer in the corpus.
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices([f"n{k}" for k in range(50)], k=20)) + (" $$$" if i % 10 == 0 else ""), "poor" if i % 10 == 0 else "clean") for i in range(600)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    labels = made.select("doc_id", "domain").union(spark.createDataFrame([(i, "poor") for i in range(1000, 1100)], "doc_id long, domain string"))
+    rates = domain_mixing.mixing_rates(made.drop("domain"), labels)
+    assert all(r.poor < 0.01 for r in rates.collect() if r.doc_id % 10)
+    kept = {r.doc_id for r in domain_mixing.apply_rates(made, rates).collect()}
+    assert {i for i, _, d in rows if d == "clean"} <= kept
+
+
 def test_repetition_measures(docs, texts, empty):
     for row in docs.select("doc_id", quality_rules.repetition(docs["text"]).alias("m")).collect():
         text = texts[row.doc_id] or ""
