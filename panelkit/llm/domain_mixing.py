@@ -2,7 +2,8 @@
 
 No text belongs to one domain alone: a classifier learnt from labelled texts says
 how likely each domain is.  The rates are fitted so that the expected tokens of
-each domain meet their target, and stay as near to 1 as that allows.
+each domain meet their target, as far as the texts of the main domain can stay,
+and are as near to 1 as that allows.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ MIN_SHARE = 0.05
 MIN_LIFT = 3.0
 #: A word has to tell domains apart by so much (log-likelihood ratio of its counts).
 MIN_EVIDENCE = 40.0
-STEPS = 15
-#: Pull of every rate towards 1, against the pull of the targets.
-TOWARDS_ONE = 0.05
+#: The expected tokens of a domain may miss what can be reached by this share of it.
+MAX_ERROR = 0.01
+MAX_STEPS = 40
 #: Rates this near to 1 mean that a text stays.
 TOLERANCE = 0.1
 
@@ -70,7 +71,9 @@ def learn_words(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows
     common = reduce(Column.__or__, (F.col(d) >= MIN_SHARE * max(count[d], 1) for d in domains))
     best = materialize(seen.where(common & telling).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
                        .orderBy(F.desc("evidence"), "word").limit(MODEL_WORDS).select("word", *logs))
-    found = {r["domain"]: r["n"] for r in words.join(F.broadcast(best), "word").groupBy("domain").agg(F.countDistinct("doc_id").alias("n")).collect()}
+    known = F.lit([r["word"] for r in best.select("word").collect()]).cast("array<string>")
+    found = {r["domain"]: r["n"] for r in docs.join(F.broadcast(chosen), "doc_id").where(F.arrays_overlap(_words(F.col("text")), known))
+             .groupBy("domain").agg(F.countDistinct("doc_id").alias("n")).collect()}
     without = {d: count[d] - found.get(d, 0) for d in domains}
 
     def shares(n: dict[str, int]) -> dict[str, Column]:
@@ -98,26 +101,63 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Dat
     return sums.select("doc_id", "n_tokens", *((F.exp(F.col(d) - top) / whole).alias(d) for d in domains))
 
 
+def nearest_totals(tokens: dict[str, dict[str, float]], weights: dict[str, float]) -> tuple[dict[str, float], dict[str, float]]:
+    """The expected tokens of each domain that come nearest to ``weights`` with the main domain's
+    texts kept, and a rate for the texts of each domain that gives them.
+
+    ``tokens[e][d]`` are the tokens expected of domain ``d`` in the texts that most likely are of ``e``.
+    What the main domain's texts hold of another one cannot go, so its target is never below that.
+    """
+    anchor = max(weights, key=weights.get)
+    others = [d for d in weights if d != anchor]
+    budget = sum(tokens[e][anchor] for e in weights) / weights[anchor]
+    target = {d: max(weights[d] * budget, tokens[anchor][d], 1.0) for d in others}
+    rate = dict.fromkeys(weights, 1.0)
+
+    def total(d: str) -> float:
+        return sum(rate[e] * tokens[e][d] for e in weights)
+
+    # Least squares of the relative errors, one rate after the other; none falls below 0.
+    for _ in range(1000):
+        for e in others:
+            slope = {d: tokens[e][d] / target[d] for d in others}
+            if norm := sum(x * x for x in slope.values()):
+                rate[e] = max(0.0, rate[e] + sum(slope[d] * (1 - total(d) / target[d]) for d in others) / norm)
+    return {d: total(d) for d in weights}, rate
+
+
 def fit_rates(shares: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``shares`` with ``rate``, how often each text should be used: 0 or more.
 
-    The domain with the largest weight keeps its tokens; the others are brought
-    to their weight beside it.  The fit is a projected gradient descent: each
-    step sums the expected tokens of each domain over all texts, then moves every
-    rate against the domains' errors.
+    Texts that most likely are of the domain with the largest weight stay as they
+    are; the others are brought to their weight beside it, or as near as these
+    texts allow.  The fit is a projected gradient descent from rates of 1: each
+    step sums the expected tokens of each domain over all texts, then moves the
+    rates against the domains' errors, until each total is within ``MAX_ERROR``.
     """
     domains = list(weights)
     anchor = max(weights, key=weights.get)
-    rate = F.lit(1.0)
-    have: list[float] = []
-    for _ in range(STEPS):
-        now = shares.agg(*(F.coalesce(F.sum(F.col("n_tokens") * F.col(d) * rate), F.lit(0.0)) for d in domains)).first()
-        have = have or [max(x, 1.0) for x in now]
-        budget = have[domains.index(anchor)] / weights[anchor]
-        error = [(x - weights[d] * budget) / h for x, d, h in zip(now, domains, have)]
-        pull = reduce(Column.__add__, (F.col(d) * e for d, e in zip(domains, error)))
-        rate = F.greatest(F.lit(0.0), rate * (1 - TOWARDS_ONE) + TOWARDS_ONE - pull)
-    return shares.withColumn("rate", rate)
+    others = [d for d in domains if d != anchor]
+    top = F.greatest(*domains) if others else F.col(anchor)
+    likeliest = reduce(lambda rest, d: F.when(F.col(d) == top, d).otherwise(rest), [*others, anchor], F.lit(anchor))
+
+    def expected(rate: Column) -> list[Column]:
+        return [F.coalesce(F.sum(F.col("n_tokens") * F.col(d) * rate), F.lit(0.0)).alias(d) for d in domains]
+
+    tokens = {d: dict.fromkeys(domains, 0.0) for d in domains}
+    tokens |= {r["likeliest"]: {d: r[d] for d in domains} for r in shares.groupBy(likeliest.alias("likeliest")).agg(*expected(F.lit(1.0))).collect()}
+    goal, even = nearest_totals(tokens, weights)
+    movable = {d: sum(tokens[e][d] for e in others) for d in others}
+    push = dict.fromkeys(others, 0.0)
+    for _ in range(MAX_STEPS):
+        moved = F.greatest(F.lit(0.0), reduce(Column.__add__, (F.col(d) * push[d] for d in others), F.lit(1.0)))
+        rate = F.when(likeliest == anchor, 1.0).otherwise(moved)
+        now = shares.agg(*expected(rate)).first()
+        if all(abs(now[d] - goal[d]) <= MAX_ERROR * goal[d] for d in others):
+            return shares.withColumn("rate", rate)
+        push = {d: push[d] - (now[d] - goal[d]) / max(movable[d], 1.0) for d in others}
+    # One rate for all texts of a domain meets the totals too, only farther from 1.
+    return shares.withColumn("rate", reduce(lambda rest, d: F.when(likeliest == d, even[d]).otherwise(rest), domains, F.lit(1.0)))
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = TARGET_WEIGHTS) -> DataFrame:
@@ -126,10 +166,15 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float] =
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a draw by their rate keeps.  The draw depends on ``doc_id`` alone; rows without one stay."""
+    """The rows of ``docs``, each as many times as its rate says; a draw decides on the fraction.
+
+    The draw depends on ``doc_id`` alone; rows without one stay.
+    """
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 20)) / float(1 << 20)
-    dropped = rates.where((F.col("rate") < 1 - TOLERANCE) & (draw >= F.col("rate"))).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    times = F.when(F.abs(F.col("rate") - 1) <= TOLERANCE, 1).otherwise(F.ceil(F.col("rate") - draw).cast("int"))
+    changed = rates.select("doc_id", times.alias("_times")).where("_times != 1")
+    return docs.join(changed, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_times", F.lit(1))))) \
+        .select(*docs.columns)
 
 
 def labelled_domains(spark: SparkSession, root: str) -> DataFrame:

@@ -214,6 +214,39 @@ def test_labels_of_missing_texts_do_not_count(spark):
     assert {i for i, _, d in rows if d == "clean"} <= kept
 
 
+@pytest.mark.parametrize("many", [{"clean": 80, "poor": 12, "toxic": 8}, {"clean": 995, "poor": 3, "toxic": 2}, {"clean": 30, "poor": 50, "toxic": 20}])
+def test_expected_tokens_meet_their_targets(spark, many):
+    # Made-up probabilities: clean texts surely are, the others more or less.
+    rng = random.Random(6)
+    rows = []
+    for d, n in many.items():
+        for _ in range(n):
+            sure = 1.0 if d == "clean" else rng.uniform(0.8, 1.0)
+            rows.append((len(rows), rng.randrange(50, 150), *(sure if d == e else (1 - sure if e == "clean" else 0.0) for e in many)))
+    shares = spark.createDataFrame(rows, "doc_id long, n_tokens int, clean double, poor double, toxic double")
+    rates = domain_mixing.fit_rates(shares, domain_mixing.TARGET_WEIGHTS).collect()
+    budget = sum(r.n_tokens * r.clean for r in rates) / domain_mixing.TARGET_WEIGHTS["clean"]
+    for d in ("poor", "toxic"):
+        assert sum(r.n_tokens * r[d] * r.rate for r in rates) == pytest.approx(domain_mixing.TARGET_WEIGHTS[d] * budget, rel=0.011)
+    assert all(r.rate == 1 for r in rates if r.clean == 1)
+
+
+def test_uncertain_clean_texts_stay(spark):
+    # Every text may be toxic, so the target cannot be met without dropping clean ones.
+    rows = [(i, 100, 0.9, 0.03, 0.07) if i % 10 else (i, 100, 0.0, 0.0, 1.0) for i in range(200)]
+    rates = domain_mixing.fit_rates(spark.createDataFrame(rows, "doc_id long, n_tokens int, clean double, poor double, toxic double"), domain_mixing.TARGET_WEIGHTS)
+    assert {(r.doc_id % 10 > 0, round(r.rate, 1)) for r in rates.collect()} == {(True, 1.0), (False, 0.0)}
+
+
+def test_rates_above_one_repeat_texts(spark):
+    docs = spark.createDataFrame([(i, "x") for i in range(4000)] + [(None, "y")], "doc_id long, text string")
+    rates = spark.createDataFrame([(i, [0.0, 1.0, 2.0, 2.5][i % 4]) for i in range(4000)], "doc_id long, rate double")
+    found = domain_mixing.apply_rates(docs, rates)
+    assert found.columns == docs.columns
+    n = {r.k: r["count"] for r in found.selectExpr("doc_id % 4 k").groupBy("k").count().collect()}
+    assert (n.get(0), n[1], n[2], n[None]) == (None, 1000, 2000, 1) and 2400 < n[3] < 2600
+
+
 def test_repetition_measures(docs, texts, empty):
     for row in docs.select("doc_id", quality_rules.repetition(docs["text"]).alias("m")).collect():
         text = texts[row.doc_id] or ""
