@@ -34,6 +34,10 @@ SENTENCES = {
     "lgpl-named": "under (the )?(terms of )?(the )?gnu lesser general public licen[sc]e",
     "gpl-3-named": "under (the )?(terms of )?(the )?gnu general public licen[sc]e.* version 3",
     "gpl-2-named": "under (the )?(terms of )?(the )?gnu general public licen[sc]e.* version 2",
+    "agpl-named": "under (the )?(terms of )?(the )?gnu affero general public licen[sc]e",
+    "gpl-named": "under (the )?(terms of )?(the )?gnu general public licen[sc]e",
+    "version-3": "^(either )?version 3 of the licen[sc]e",
+    "version-2": "^(either )?version 2 of the licen[sc]e",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice shall be included",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose",
@@ -59,10 +63,13 @@ RULES = [
     ("Apache-2.0", ["spdx-apache-2.0"]),
     ("BSD-3-Clause", ["spdx-bsd-3"]),
     ("AGPL-3.0", ["agpl-3-named"]),
+    ("AGPL-3.0", ["agpl-named", "version-3"]),
     ("LGPL", ["lgpl-named"]),
     ("GPL-3.0", ["gpl-3-named"]),
+    ("GPL-3.0", ["gpl-named", "version-3"]),
     ("GPL-3.0", ["spdx-gpl-3"]),
     ("GPL-2.0", ["gpl-2-named"]),
+    ("GPL-2.0", ["gpl-named", "version-2"]),
     ("GPL-2.0", ["spdx-gpl-2"]),
     ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-4.0"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4.0"]),

@@ -127,6 +127,26 @@ def test_licences(spark):
     assert {r.text: r.licences for r in found} == cases
 
 
+@pytest.mark.parametrize("mark", [";", ","])
+@pytest.mark.parametrize("name, version, licence", [("", 2, "GPL-2.0"), ("", 3, "GPL-3.0"), ("Affero ", 3, "AGPL-3.0"), ("Lesser ", 3, "LGPL")])
+def test_standard_gnu_notices(spark, name, version, licence, mark):
+    notice = f"""/*
+ * This program is free software{mark} you can redistribute it and/or modify
+ * it under the terms of the GNU {name}General Public License as published by
+ * the Free Software Foundation{mark} either version {version} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {name}General Public License for more details.
+ *
+ * You should have received a copy of the GNU {name}General Public License
+ * along with this program; if not, see <https://www.gnu.org/licenses/>.
+ */"""
+    assert license_scan.scan(spark.createDataFrame([(notice,)], "text string")).first().licences == [licence]
+
+
 def test_benchmark_passages(spark, docs, texts, empty):
     words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t)) for t in texts]
     long, short = words[-1][30:50], ["go", "on", "and"]
