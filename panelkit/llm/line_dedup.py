@@ -1,4 +1,4 @@
-"""Removal of passages of three or more lines that stood in an earlier text, or earlier in the same one."""
+"""Removal of passages of three or more lines or sentences, or a long one, that stood in an earlier text, or earlier in the same one."""
 
 from __future__ import annotations
 
@@ -7,32 +7,57 @@ from pyspark.sql import functions as F
 
 from panelkit.sources.tables import table_path
 
-#: Lines that have to be the same in a row.
-WINDOW_LINES = 3
+#: Lines or sentences that have to be the same in a row.
+WINDOW_PARTS = 3
+#: Three in a row that do not stand on three lines count from so many characters on: shorter ones are mere phrases.
+MIN_CHARS = 60
+#: A sentence this long, some fifty words, counts alone.
+LONG_CHARS = 300
+#: Between two sentences of a line.  After one or two letters a full stop mostly ends an abbreviation.
+SENTENCE_END = r"(?<=[^\s.!?]{3}[.!?]\s)(?=\S)|(?<=[。！？])"
+#: The number of a sentence is that of its line times this, plus its place in the line.
+_LINE = 1 << 32
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _sentences(line: Column) -> Column:
+    return F.split(line, SENTENCE_END)
+
+
+def _number(line: Column, sentence: Column) -> Column:
+    return line.cast("long") * _LINE + sentence
+
+
 def line_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``at`` and ``hash`` of every three lines in a row; lines of white space do not count.
+    """``doc_id``, ``at`` and ``hash`` of every three sentences in a row, and of every long one; those of white space do not count.
 
-    ``at`` lists the numbers of the three lines in the text.
+    A line without a sentence end is one sentence.  ``at`` lists the numbers of the sentences in the text.
     """
-    numbered = F.filter(F.transform(_lines(F.col("text")), lambda line, i: F.struct(i.alias("i"), F.trim(line).alias("line"))),
-                        lambda x: x["line"].rlike(r"\S"))
-    full = docs.where(F.col("doc_id").isNotNull() & F.col("text").contains("\n")).select("doc_id", numbered.alias("lines"))
-    starts = F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES)
-    return full.where(F.size("lines") >= WINDOW_LINES).select("doc_id", F.explode(F.transform(starts, lambda s: F.struct(
-        F.array(*(F.get("lines", s + k)["i"] for k in range(WINDOW_LINES))).alias("at"),
-        F.xxhash64(*(F.get("lines", s + k)["line"] for k in range(WINDOW_LINES))).alias("hash")))).alias("w")).select("doc_id", "w.*")
+    parts = F.flatten(F.transform(_lines(F.col("text")), lambda line, i: F.transform(
+        _sentences(line), lambda part, k: F.struct(_number(i, k).alias("i"), F.trim(part).alias("part")))))
+    full = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.filter(parts, lambda x: x["part"].rlike(r"\S")).alias("parts"))
+    def window(start: Column, size: int) -> Column:
+        within = [F.get("parts", start + k) for k in range(size)]
+        return F.struct(F.array(*(x["i"] for x in within)).alias("at"), sum((F.length(x["part"]) for x in within), F.lit(0)).alias("chars"),
+                        F.xxhash64(*(x["part"] for x in within)).alias("hash"))
+
+    def in_a_row(size: int) -> Column:
+        starts = F.when(F.size("parts") >= size, F.sequence(F.lit(0), F.size("parts") - size)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda start: window(start, size))
+
+    long = F.filter(in_a_row(1), lambda w: w["chars"] >= LONG_CHARS)
+    windows = full.select("doc_id", F.explode(F.concat(in_a_row(WINDOW_PARTS), long)).alias("w")).select("doc_id", "w.*")
+    line = [F.floor(F.get("at", F.lit(k)) / _LINE) for k in range(WINDOW_PARTS)]
+    return windows.where((F.col("chars") >= MIN_CHARS) | ((line[0] < line[1]) & (line[1] < line[2]))).drop("chars")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``covered``: the numbers of the lines to remove, for each text that has any.
+    """``doc_id`` and ``covered``: the numbers of the sentences to remove, for each text that has any.
 
-    Of all windows with the same lines the first stays, by ``doc_id`` and place.
+    Of all windows with the same sentences the first stays, by ``doc_id`` and place.
     Overlapping windows merge, so a longer passage goes as a whole.
     """
     windows = line_windows(docs)
@@ -43,15 +68,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated passages cut out of ``text``, and ``n_removed``, the number of lines cut.
+    """``docs`` with the repeated passages cut out of ``text``, and ``n_removed``, the number of sentences cut.
 
-    A null text stays null, and one of fewer than three lines as it is; a text
+    A null text stays null, and one of fewer than three sentences as it is, unless they are long; a text
     of which all is repeated becomes empty.  Rows with the same ``doc_id`` lose
-    the same lines; rows without one stay as they are and do not count as earlier.
+    the same sentences; rows without one stay as they are and do not count as earlier.
     """
-    lines = _lines(F.col("text"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
-    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    def rest(line: Column, i: Column) -> Column:
+        """What stays of a line; null if nothing does."""
+        parts = _sentences(line)
+        kept = F.filter(parts, lambda part, k: ~F.array_contains("covered", _number(i, k)))
+        return F.when(F.size(kept) == F.size(parts), line).when(F.size(kept) > 0, F.rtrim(F.array_join(kept, "")))
+
+    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(F.transform(_lines(F.col("text")), rest), "\n"))
     covered = repeated_lines(docs)
     return docs.drop("covered", "n_removed").join(covered, "doc_id", "left").withColumn("text", text) \
         .withColumn("n_removed", F.coalesce(F.size("covered"), F.lit(0))).drop("covered")

@@ -86,6 +86,18 @@ def test_repeated_passages_go_from_later_texts(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_sentences_go_from_long_lines(spark):
+    # Made-up sentences.
+    one, two, three = (f"Sentence {n} goes on for quite some words" for n in ("one", "two", "three"))
+    passage = f"{one}. {two}! {three}."
+    rows = [(1, passage), (2, passage), (3, f"Own start. {passage} Own end.\nNext line"), (4, f"Other start. {passage}\nNext line"), (5, f"{one}. {two}!"),
+            (6, "Signed by Mr. J. R. Doe. Yes. Fine. Good."), (7, "Meet Mr. J. R. Doe. Yes. Fine. Good."),
+            (8, "no full stop " * 30), (9, "no full stop " * 30)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {
+        1: (passage, 0), 2: ("", 3), 3: ("Own start. Own end.\nNext line", 3), 4: ("Other start.\nNext line", 3), 9: ("", 1), **{i: (t, 0) for i, t in rows[4:8]}}
+
+
 def test_language_of_texts_not_learnt_from(spark, docs, empty):
     # Made-up sentences from two small vocabularies.
     rng = random.Random(1)
