@@ -277,9 +277,12 @@ def span_finder(model: ct.Tagger) -> Callable[[Column], Column]:
 
 def train(docs: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> ct.Tagger:
     """Fit the network on one passage from each of at most ``max_texts`` documents (``doc_id``, ``text``)."""
+    # About twice as many as needed have a hash below this bound, so few rows are sorted however large the table is.
+    bound = min(1.0, 2 * max_texts / max(docs.count(), 1)) * (1 << 30)
     place = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - 400, F.lit(1)))
-    chosen = docs.where(F.length("text") > 0).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(max_texts)
-    passages = chosen.select(F.substring("text", place.cast("int"), F.lit(400)).alias("passage")).where(~F.col("passage").rlike("[0-9@]"))
+    chosen = docs.where((F.length("text") > 0) & (F.xxhash64("doc_id").bitwiseAND((1 << 30) - 1) < bound)) \
+        .select(F.xxhash64("doc_id").alias("order"), F.substring("text", place.cast("int"), F.lit(400)).alias("passage"))
+    passages = chosen.orderBy("order", "passage").limit(max_texts).where(~F.col("passage").rlike("[0-9@]"))
     return fit(sorted(r.passage for r in passages.collect()))
 
 
