@@ -130,6 +130,26 @@ def comparison_report(points: DataFrame, metric_cols: Sequence[str] = METRIC_KEY
     )
 
 
+def common_year_ranking(points: DataFrame, metric_cols: Sequence[str] = METRIC_KEY) -> DataFrame:
+    """Every country's rank within each metric at the latest year in which all its countries have a value.
+
+    A metric without such a year keeps its countries, with the warning
+    ``no_common_year``; ``zero_median`` warns that there is no percentage.
+    """
+    m = list(metric_cols)
+    population = points.select(*m, ENTITY).distinct().join(latest_complete_year(points, m).drop("population"), m)
+    at = population.where("year is not null").join(points.select(*m, ENTITY, "year", "value"), [*m, ENTITY, "year"])
+    rows = ranked(at, m, "value")
+    figures = medians_from_ranked(rows, m, "value").join(rows.groupBy(*m).agg(F.avg("value").alias("mean_value")), m)
+    ranks = rows.select(*m, ENTITY, "value", F.col("dense_rank_desc").cast("int").alias("rank"))
+    median = F.col("median_value")
+    return population.join(ranks, [*m, ENTITY], "left").join(figures, m, "left").select(
+        *m, ENTITY, "year", "value", "rank", "mean_value", "median_value",
+        F.when(median != 0, (F.col("value") - median) / F.abs(median) * 100).alias("percent_difference_from_median"),
+        F.when(F.col("year").isNull(), "no_common_year").when(median == 0, "zero_median").alias("warning"),
+    )
+
+
 def approx_median_by_metric(
     points: DataFrame, year: int, metric_cols: Sequence[str] = METRIC_KEY, accuracy: int = 1000
 ) -> DataFrame:

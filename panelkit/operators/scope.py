@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.text import concept_key, strip_ws
+from panelkit.schemas import METRIC_KEY
 
 QUALIFIED = r"^([0-9]+):(.*)$"
 # Characters that make a resolved indicator code unusable in a request path.
@@ -273,14 +274,16 @@ def resolve_metrics(requests: DataFrame, facts: DataFrame, catalog: DataFrame |
     """
     req = requests.select("request").distinct()
     m = facts.select("source_id", "indicator_code", "indicator_alias", "dimensions_json").distinct()
-    r = F.col("request")
-    q = r.rlike(r"^[0-9]+:.+$")
-    q_src = F.regexp_extract(r, QUALIFIED, 1).try_cast("int")
-    q_code = F.regexp_extract(r, QUALIFIED, 2)
-    cond = (q & (q_src == m.source_id) & (q_code == m.indicator_code)) | (
-        ~q & ((r == m.indicator_alias) | (r == m.indicator_code))
-    )
-    cand = req.join(m, cond, "inner").select("request", "source_id", "indicator_code", "dimensions_json")
+    key = ["request", "source_id", "indicator_code", "dimensions_json"]
+    qualified = F.col("request").rlike(r"^[0-9]+:.+$")
+    by_source = req.where(qualified).select(
+        "request", F.regexp_extract("request", QUALIFIED, 1).try_cast("int").alias("source_id"), F.regexp_extract("request", QUALIFIED, 2).alias("indicator_code"))
+    # One equality join for each way to name a metric.
+    plain_requests = req.where(~qualified)
+    cand = by_source.join(m, ["source_id", "indicator_code"]).select(*key)
+    for name in ("indicator_alias", "indicator_code"):
+        cand = cand.unionByName(plain_requests.join(m.withColumn("request", F.col(name)), "request").select(*key))
+    cand = cand.distinct()
     if catalog is not None:
         wide = req.join(catalog.select("source_id", "indicator_code", F.col("dimension_signature").alias("dimensions_json"), "wide_column"),
                         r == F.col("wide_column"), "inner").select("request", "source_id", "indicator_code", "dimensions_json")
@@ -321,3 +324,62 @@ def match_dimensions(df: DataFrame, requested: Mapping[str, str], column: str =
             F.lit(False),
         )
     return df.where(F.coalesce(cond, F.lit(False)))
+
+
+def _member_texts(member):
+    """What a member can be asked for by: its id, its label, or itself if it is plain text."""
+    return F.array_distinct(F.array_compact(F.array(F.get_json_object(member, "$.id"), F.get_json_object(member, "$.value"), F.when(~member.startswith("{"), member))))
+
+
+def answer_slice_requests(requests: DataFrame, named_slices: DataFrame) -> DataFrame:
+    """The one metric slice that each request means, or why there is none.
+
+    ``requests``: ``selector`` (any name of a metric), ``members`` (map of axis
+    to member) and ``axes``, a label that tells a selector's requests apart.
+    ``named_slices``: each ``name`` of each slice (``source_id``,
+    ``indicator_code``, ``dimensions_json``).
+
+    A slice fits if it has exactly the requested axes with the requested
+    members.  Requests meet slices by equality of selector, number of axes and
+    their first member; only those pairs are compared in full.  Several metrics
+    that fit are ``ambiguous_metric``; of several slices of one metric the
+    smallest text wins.  Without a fit the error is ``dimension_required`` if
+    the metric is there but the request names no axis, else ``metric_not_found``.
+    """
+    held = F.from_json("dimensions_json", "map<string,string>")
+    slices = named_slices.select(F.col("name").alias("selector"), *METRIC_KEY).distinct().withColumn("held", held).where("held is not null")
+    entry = slices.select("*", F.size("held").alias("n_axes"), F.explode_outer(F.map_entries("held")).alias("entry"))
+    index = entry.select("selector", *METRIC_KEY, "held", "n_axes", F.coalesce("entry.key", F.lit("")).alias("axis"),
+                         F.explode_outer(_member_texts(F.col("entry.value"))).alias("member")).fillna("", ["member"])
+    first = F.get(F.array_sort(F.map_entries("members")), F.lit(0))
+    asked = requests.select("selector", "axes", "members", F.size("members").alias("n_axes"),
+                            F.coalesce(first["key"], F.lit("")).alias("axis"), F.coalesce(first["value"], F.lit("")).alias("member"))
+    fits = F.forall(F.map_entries("members"), lambda e: F.coalesce(F.array_contains(_member_texts(F.try_element_at("held", e["key"])), e["value"]), F.lit(False)))
+    best = asked.join(index, ["selector", "n_axes", "axis", "member"]).where(fits).groupBy("selector", "axes").agg(
+        F.count_distinct("source_id", "indicator_code").alias("metrics"), F.min(F.struct("dimensions_json", "source_id", "indicator_code")).alias("best"))
+    known = slices.select("selector", F.lit(True).alias("known")).distinct()
+    error = (
+        F.when(F.col("metrics") > 1, AMBIGUOUS_METRIC)
+        .when(F.col("best").isNull() & F.col("known") & (F.col("n_axes") == 0), DIMENSION_REQUIRED)
+        .when(F.col("best").isNull(), METRIC_NOT_FOUND)
+    )
+    answer = asked.join(best, ["selector", "axes"], "left").join(known, "selector", "left").withColumn("error", error)
+    return answer.select("selector", "axes", "error", *[F.when(F.col("error").isNull(), F.col(f"best.{c}")).alias(c) for c in METRIC_KEY])
+
+
+def delivered_scope(observations: DataFrame, scope: DataFrame) -> DataFrame:
+    """For each run and each metric (``source_id``, ``indicator_code``) of a scope: what its observations hold.
+
+    ``status`` is ``absent`` without observations, ``empty`` without a value,
+    else ``delivered``.  The scope is a curated list, so runs times scope stays small.
+    """
+    key = ["run_id", "source_id", "indicator_code"]
+    scope = scope.select("source_id", "indicator_code").distinct()
+    has_value = F.col("value").isNotNull()
+    held = observations.join(scope, ["source_id", "indicator_code"], "left_semi").groupBy(*key).agg(
+        F.count("*").alias("observations"), F.count_if(~has_value).alias("missing_values"),
+        F.count_distinct(F.when(has_value & (F.col("country_code") != ""), F.col("country_code"))).alias("countries"),
+        F.min(F.when(has_value, F.col("year"))).alias("first_year"), F.max(F.when(has_value, F.col("year"))).alias("last_year"))
+    grid = observations.select("run_id").distinct().crossJoin(F.broadcast(scope))
+    status = F.when(F.col("observations") == 0, "absent").when(F.col("observations") == F.col("missing_values"), "empty").otherwise("delivered")
+    return grid.join(held, key, "left").fillna(0, ["observations", "missing_values", "countries"]).withColumn("status", status)

@@ -11,8 +11,9 @@ _HERE = os.path.dirname(os.path.abspath(__file__))
 def reference_sql() -> dict[str, str]:
     """Job name to its reference SQL text."""
     from panelkit.plans.reference_queries import REFERENCE_QUERIES
+    from panelkit.plans.reference_studies import REFERENCE_STUDIES
 
-    out = dict(REFERENCE_QUERIES)
+    out = REFERENCE_QUERIES | REFERENCE_STUDIES
     for name in sorted(os.listdir(_HERE)):
         if name.endswith(".sql"):
             with open(os.path.join(_HERE, name), encoding="utf-8") as fh:
