@@ -7,13 +7,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.functions.text import is_blank
 from panelkit.operators import marts as M
 from panelkit.operators.formulas import derive_metrics as _derive
 from panelkit.plans.context import RunContext
 from panelkit.plans.normalization import registered_indicators
 from panelkit.operators.normalize import exclude_aggregates, normalize_countries
 from panelkit.operators.views import run_facts
-from panelkit.session import materialize
+from panelkit.session import materialize, scratch_dir
+from panelkit.sources import sinks
 
 # The metric the sample derived columns are computed from, and the formulas.
 DERIVED_BASE_METRIC = (2, "NV.OUT.TOTL.KN", "{}")
@@ -33,7 +35,13 @@ class MartBuild:
     ``selector``, resolved to metric keys with all their slices; an unknown or
     multi-source selector is an error), an inclusive year range, and
     ``dimension_mode`` (``'wide'`` pivots slices into their own columns,
-    ``'error'`` refuses sliced metrics).
+    ``'error'`` refuses sliced metrics).  ``metrics`` (``source_id``,
+    ``indicator_code``) and ``dimensions_json`` keep only those metrics and that
+    slice.
+
+    Optional names: ``column_aliases`` maps metric keys (``'6:CODE'``) to their
+    wide columns, and a configured column without facts is all NULL;
+    ``country_labels`` (``country_code``, ``label``) adds ``country_label``.
     """
 
     def __init__(
@@ -46,6 +54,10 @@ class MartBuild:
         start_year: int | None = None,
         end_year: int | None = None,
         dimension_mode: str = "wide",
+        metrics: DataFrame | None = None,
+        dimensions_json: str | None = None,
+        column_aliases: dict[str, str] | None = None,
+        country_labels: DataFrame | None = None,
     ):
         self.spark = spark
         self.ctx = RunContext(spark, root, run_id=run_id)
@@ -54,13 +66,17 @@ class MartBuild:
         self.start_year = start_year
         self.end_year = end_year
         self.dimension_mode = dimension_mode
+        self.metrics = metrics
+        self.dimensions_json = dimensions_json
+        self.column_aliases = column_aliases or {}
+        self.country_labels = country_labels
 
     @cached_property
     def facts_all(self) -> DataFrame:
         """The run's fact rows in scope, repeats kept."""
         from panelkit.operators.scope import filter_scope, resolve_mart_selectors
 
-        facts = filter_scope(self.ctx.facts, None, None, self.start_year, self.end_year, None)
+        facts = filter_scope(self.ctx.facts, None, self.metrics, self.start_year, self.end_year, self.dimensions_json)
         if self.scope_countries is not None:
             absent = self.scope_countries.select("country_code").distinct().join(
                 facts.select("country_code").distinct(), "country_code", "left_anti"
@@ -102,7 +118,12 @@ class MartBuild:
         from panelkit.session import checkpoint_dir
 
         checkpoint_dir(self.spark)
-        return M.metric_catalog(self.catalog_input).checkpoint(eager=True)
+        return M.metric_catalog(self.catalog_input, self._alias_table()).checkpoint(eager=True)
+
+    def _alias_table(self) -> DataFrame | None:
+        if not self.column_aliases:
+            return None
+        return self.spark.createDataFrame(list(self.column_aliases.items()), "metric_key string, column_alias string")
 
     @property
     def catalog_input(self) -> DataFrame:
@@ -115,7 +136,8 @@ class MartBuild:
     def catalog_names(self) -> list[str]:
         """Wide column names in catalog order (a small list to the driver)."""
         rows = self.catalog.orderBy("source_id", "indicator_code", "dimension_signature").select("wide_column").collect()
-        return [r[0] for r in rows]
+        names = [r[0] for r in rows]
+        return names + [a for a in self.column_aliases.values() if a not in names]
 
     @cached_property
     def conflicts(self) -> DataFrame:
@@ -125,7 +147,12 @@ class MartBuild:
 
     @cached_property
     def long(self) -> DataFrame:
-        return M.long_mart(M.with_wide_column(self.facts, self.catalog), self.countries)
+        return M.long_mart(M.with_wide_column(self.facts, self.catalog), self.countries, self.country_labels)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """Country, year and column with its value, written once for the wide mart and its conflicts."""
+        return materialize(M.mart_cells(self.long.repartition("country_code", "year")))
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -139,12 +166,14 @@ class MartBuild:
             M.raise_on_conflicts(self.conflicts)
         elif on_conflict != "mark":
             raise ValueError("on_conflict must be 'error' or 'mark'")
-        cells = materialize(M.mart_cells(self.long))
-        wide = M.wide_mart(cells, self.catalog_names, self.grid, self.countries, derived)
-        return wide if on_conflict == "error" else wide.join(M.conflicting_columns(cells), ["country_code", "year"], "left")
+        wide = M.wide_mart(self.cells, self.catalog_names, self.grid, self.countries, derived)
+        if self.country_labels is not None:
+            wide = wide.join(self.country_labels.select("country_code", F.col("label").alias("country_label")), "country_code", "left")
+        return wide if on_conflict == "error" else wide.join(M.conflicting_columns(self.cells), ["country_code", "year"], "left")
 
     def manifest(self) -> DataFrame:
-        return M.mart_manifest(self.long, self.catalog, self.grid)
+        labels = 0 if self.country_labels is None else self.country_labels.count()
+        return M.mart_manifest(self.long, self.catalog, self.grid, len(self.column_aliases), labels)
 
 
 def backfill_semantics(spark: SparkSession, root: str) -> DataFrame:
@@ -203,17 +232,54 @@ def derive_metrics(spark: SparkSession, root: str) -> DataFrame:
     return out.select("country_code", "year", "value", "net_output", "mod_neg3", "per_zero", "net_share")
 
 
-def build_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Build every mart of the active run and return the build manifest.
+BUILD_SUMMARY = [
+    "run_id", "long_rows", "catalog_rows", "wide_rows", "countries", "min_year", "max_year", "metric_keys", "wide_columns", "missing_values",
+    "value_rows", "missing_ratio", "filled_cells", "conflict_cells",
+]
+
+
+def build_marts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write all marts of the active run as one build and return its summary.
 
-    Conflicting cells of the wide mart are NULL and named in their row, never
-    merged; the manifest counts them in ``conflict_cells``.
+    The build has ``long_mart``, ``metric_catalog``, ``wide_mart``,
+    ``conflicts`` and ``manifest``; readers see all of them or none.
+    Conflicting cells are left empty in the wide mart, named in their row and
+    listed in ``conflicts``.
     """
     build = MartBuild(spark, root)
-    wide = materialize(build.wide(derived_specs(build), on_conflict="mark"))
-    marked = F.size(F.split("conflicting_columns", ","))
-    conflicts = wide.where(F.col("conflicting_columns").isNotNull()).agg(F.coalesce(F.sum(marked), F.lit(0)).cast("long").alias("conflict_cells"))
-    return build.manifest().crossJoin(conflicts).withColumn("wide_mart_columns", F.lit(len(wide.columns)).cast("long"))
+    out_dir = out_dir or scratch_dir(spark, "marts")
+    # The wide mart leaves out facts without a year.
+    placed = build.cells.where("year is not null and wide_column is not null")
+    cells = placed.agg(F.count("value").alias("filled_cells"), F.count_if(F.col("copies") > 1).alias("conflict_cells"))
+    summary = build.manifest().crossJoin(cells).withColumn("run_id", F.lit(build.ctx.run_id)).select(*BUILD_SUMMARY)
+    build_id = sinks.write_build(spark, out_dir, {
+        "long_mart": build.long,
+        "metric_catalog": build.catalog,
+        "wide_mart": build.wide(derived_specs(build), on_conflict="mark"),
+        "conflicts": placed.where("copies > 1").select("country_code", "year", "wide_column", "copies"),
+        "manifest": summary,
+    })
+    return sinks.read_build(spark, out_dir, build_id, "manifest")
+
+
+# The metrics of the dashboard under their column names.
+DASHBOARD_COLUMNS = {"2:NV.OUT.TOTL.KN": "output_total", "6:DX.DOD.TOTL.CD": "debt_total", "6:DX.INT.PAID.CD": "interest_paid"}
+
+
+def dashboard_mart(spark: SparkSession, root: str, start_year: int = 2000, end_year: int = 2024) -> DataFrame:
+    """A small mart for a dashboard: chosen metrics under fixed names, labelled countries, debt in percent of output."""
+    keys = [(int(source), code) for source, code in (k.split(":", 1) for k in DASHBOARD_COLUMNS)]
+    columns = ["country_name", "region_name", "income_level_name", "latitude", "longitude", "capital_city"]
+    # The label comes from the same row as the other attributes of the wide mart.
+    labels = RunContext(spark, root).countries.groupBy("country_code").agg(F.min(F.struct(*columns)).alias("c")).select(
+        "country_code", F.when(~is_blank("c.capital_city") & F.col("c.country_name").isNotNull(), F.col("c.capital_city")).alias("label"))
+    build = MartBuild(
+        spark, root, start_year=start_year, end_year=end_year, metrics=spark.createDataFrame(keys, "source_id int, indicator_code string"),
+        dimensions_json="{}", column_aliases=DASHBOARD_COLUMNS, country_labels=labels)
+    wide = build.wide([("debt_to_output_pct", "debt_total / output_total * 100", None)], on_conflict="mark")
+    return wide.select(
+        "country_code", "country_label", "country_name", "region_name", "year", *DASHBOARD_COLUMNS.values(), "debt_to_output_pct",
+        F.coalesce(F.split("conflicting_columns", ","), F.array().cast("array<string>")).alias("conflicts"))
 
 
 def _substitute(expr: str, column: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelkit.plans.reference_queries import _CATALOG_CTES, ACTIVE, FLAT_CORE, RUN_CTES, UNION_SOURCES, _strip
+from panelkit.plans.reference_queries import _CATALOG_CTES, ACTIVE, FLAT_CORE, MART_MANIFEST, RUN_CTES, UNION_SOURCES, _strip
 
 _POINT = "country_code, source_id, indicator_code, dimensions_json, year"
 
@@ -149,7 +149,31 @@ SELECT xs AS x_source_id, xc AS x_indicator_code, ys AS y_source_id, yc AS y_ind
                    lambda w: w IS NOT NULL) AS warnings
 FROM a"""
 
+BUILD_MARTS = f"""WITH {ACTIVE},
+lm AS (SELECT DISTINCT * FROM panel_facts WHERE run_id = (SELECT run_id FROM active)),
+cells AS (SELECT country_code, year, source_id, indicator_code, dimensions_json, count(*) AS n, max(value) AS value FROM lm WHERE year IS NOT NULL GROUP BY ALL)
+SELECT (SELECT run_id FROM active) AS run_id, m.* EXCLUDE (complete_grid, configured_column_aliases, configured_country_labels),
+       (SELECT count(value) FILTER (WHERE n = 1) FROM cells) AS filled_cells, (SELECT count(*) FILTER (WHERE n > 1) FROM cells) AS conflict_cells
+FROM ({MART_MANIFEST}) m"""
+
+DASHBOARD_MART = f"""WITH {RUN_CTES},
+names(source_id, indicator_code, name) AS (VALUES (2, 'NV.OUT.TOTL.KN', 'output_total'), (6, 'DX.DOD.TOTL.CD', 'debt_total'), (6, 'DX.INT.PAID.CD', 'interest_paid')),
+f AS (SELECT DISTINCT facts.*, names.name FROM facts JOIN names USING (source_id, indicator_code) WHERE dimensions_json = '{{}}' AND year BETWEEN 2000 AND 2024),
+cells AS (SELECT country_code, year, name, count(*) AS n, CASE WHEN count(*) = 1 THEN max(value) END AS value FROM f GROUP BY ALL),
+grid AS (SELECT country_code, CAST(y AS INTEGER) AS year FROM (SELECT DISTINCT country_code FROM f)
+         CROSS JOIN (SELECT unnest(range((SELECT min(year) FROM f), (SELECT max(year) FROM f) + 1)) AS y)),
+w AS (SELECT g.country_code, g.year, max(value) FILTER (WHERE name = 'output_total') AS o, max(value) FILTER (WHERE name = 'debt_total') AS d,
+             max(value) FILTER (WHERE name = 'interest_paid') AS i, list_sort(coalesce(list(name) FILTER (WHERE n > 1), [])) AS conflicts
+      FROM grid g LEFT JOIN cells c ON c.country_code = g.country_code AND c.year = g.year GROUP BY ALL),
+c AS (SELECT country_code, min({{'a': country_name, 'b': region_name, 'c': income_level_name, 'd': latitude, 'e': longitude, 'f': capital_city}}) AS c
+      FROM cdim GROUP BY country_code)
+SELECT w.country_code, nullif(c.c.f, '') AS country_label, c.c.a AS country_name, c.c.b AS region_name, year, o AS output_total, d AS debt_total,
+       i AS interest_paid, CASE WHEN o <> 0 THEN d / o * 100 END AS debt_to_output_pct, conflicts
+FROM w LEFT JOIN c USING (country_code)"""
+
 REFERENCE_STUDIES = {
+    "build_marts": BUILD_MARTS,
+    "dashboard_mart": DASHBOARD_MART,
     "peer_benchmark": PEER_BENCHMARK,
     "common_year_ranking": COMMON_YEAR_RANKING,
     "source_overlap": SOURCE_OVERLAP,
