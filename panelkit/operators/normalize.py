@@ -8,11 +8,12 @@ read becomes NULL and the row stays: missing data is kept visible.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.json_text import canonical_json
 from panelkit.functions.numbers import parse_finite_double, parse_whole_int
 from panelkit.functions.text import blank_to_null, clean_text, concept_key, slug, strip_ws
 from panelkit.schemas import COUNTRIES, INDICATORS, OBSERVATIONS
@@ -21,14 +22,14 @@ from panelkit.schemas import COUNTRIES, INDICATORS, OBSERVATIONS
 CORE_CONCEPTS = ("country", "series", "time")
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Select ``schema``'s columns in order, cast, NULL where absent."""
+def conform(df: DataFrame, schema, keep: Sequence[str] = ()) -> DataFrame:
+    """Select ``schema``'s columns in order, cast, NULL where absent; then the columns to ``keep``."""
     cols = set(df.columns)
     return df.select(
         [
             (F.col(f.name) if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
-        ]
+        ] + list(keep)
     )
 
 
@@ -192,8 +193,8 @@ def apply_registry(indicators: DataFrame, registry: DataFrame, default_source: i
 
 
 # --------------------------------------------------------------------------- observations
-def normalize_observations(raw: DataFrame, source_id: int = 2, run_id=None, loaded_at=None) -> DataFrame:
-    """Flat observation records to rows of the long fact (one row per record).
+def normalize_observations(raw: DataFrame, source_id: int = 2, run_id=None, loaded_at=None, keep: Sequence[str] = ()) -> DataFrame:
+    """Flat observation records to rows of the long fact (one row per record), with the raw columns to ``keep``.
 
     A year or value that cannot be read becomes NULL and the row stays;
     ``is_missing`` marks NULL values.  Flat sources have no extra axes, so the
@@ -216,8 +217,9 @@ def normalize_observations(raw: DataFrame, source_id: int = 2, run_id=None, load
         value.isNull().alias("is_missing"),
         _run(run_id).alias("run_id"),
         _ts(loaded_at).alias("loaded_at"),
+        *keep,
     )
-    return conform(out, OBSERVATIONS)
+    return conform(out, OBSERVATIONS, keep)
 
 
 def _year_from_text(c: Column) -> Column:
@@ -253,8 +255,8 @@ def slice_entries(variable: Column) -> Column:
     return F.array_sort(entries)
 
 
-def normalize_cube_observations(raw: DataFrame, run_id=None, loaded_at=None) -> DataFrame:
-    """Cube records to rows of the long fact (one row per record, no shuffle).
+def normalize_cube_observations(raw: DataFrame, run_id=None, loaded_at=None, keep: Sequence[str] = ()) -> DataFrame:
+    """Cube records to rows of the long fact (one row per record, no shuffle), with the raw columns to ``keep``.
 
     Country, series and time come from their axes (the last entry of each
     wins); every other axis goes into the canonical ``dimensions_json``.
@@ -279,21 +281,21 @@ def normalize_cube_observations(raw: DataFrame, run_id=None, loaded_at=None) ->
         value.isNull().alias("is_missing"),
         _run(run_id).alias("run_id"),
         _ts(loaded_at).alias("loaded_at"),
+        *keep,
     )
-    return conform(out, OBSERVATIONS)
+    return conform(out, OBSERVATIONS, keep)
 
 
 def canonical_signature(c: Column | str) -> Column:
-    """Canonical slice text: compact JSON, keys sorted at every level.
+    """Canonical slice text: compact JSON, keys sorted at every level, numerals as written.
 
     NULL, blank and ``null`` give ``{}``.  Invalid JSON or a non-object gives
     NULL; :func:`slice_text_errors` lists those.
     """
     text = strip_ws(c)
-    parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
+    is_object = text.startswith("{")
     empty = text.isNull() | (text == F.lit("")) | (text == F.lit("null"))
-    return F.when(empty, F.lit("{}")).when(parsed.isNotNull() & is_object, F.to_json(parsed))
+    return F.when(empty, F.lit("{}")).when(is_object, canonical_json(text))
 
 
 def canonicalize_dimensions(df: DataFrame, column: str = "dimensions_json") -> DataFrame:

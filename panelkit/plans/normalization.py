@@ -66,11 +66,10 @@ def normalize_cube_observations(spark: SparkSession, root: str) -> DataFrame:
 def canonicalize_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Canonical signature of every distinct slice text of the published fact.
 
-    Slice texts that are not JSON objects get no signature here; they are
-    listed by :func:`slice_text_errors`.
+    It is NULL for texts that are not JSON objects; :func:`slice_text_errors` reports these.
     """
     slices = Catalog(spark, root)("panel_facts").select("dimensions_json").distinct()
-    return N.canonicalize_dimensions(slices).where(F.col("dimension_signature").isNotNull())
+    return N.canonicalize_dimensions(slices)
 
 
 def slice_text_errors(spark: SparkSession, root: str) -> DataFrame:

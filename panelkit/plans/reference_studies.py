@@ -2,7 +2,23 @@
 
 from __future__ import annotations
 
-from panelkit.plans.reference_queries import _CATALOG_CTES, ACTIVE, FLAT_CORE, MART_MANIFEST, RUN_CTES, UNION_SOURCES, _strip
+from panelkit.plans.reference_queries import (
+    _CATALOG_CTES,
+    _IS_ERROR,
+    _META,
+    _PAGE,
+    ACTIVE,
+    CUBE_SELECT,
+    FLAT_CORE,
+    MART_MANIFEST,
+    RUN_CTES,
+    UNION_SOURCES,
+    _clean,
+    _finite,
+    _strip,
+    _whole,
+    _whole_text,
+)
 
 _POINT = "country_code, source_id, indicator_code, dimensions_json, year"
 
@@ -171,7 +187,39 @@ SELECT w.country_code, nullif(c.c.f, '') AS country_label, c.c.a AS country_name
        i AS interest_paid, CASE WHEN o <> 0 THEN d / o * 100 END AS debt_to_output_pct, conflicts
 FROM w LEFT JOIN c USING (country_code)"""
 
+_REQUEST = "run_id, dataset, source_id, request_id"
+_CUBE_TEXT = '[{"variable":[{"concept":"VARCHAR","id":"VARCHAR","value":"VARCHAR"}],"value":"VARCHAR"}]'
+_FLAT_TEXT = '[{"indicator":{"id":"VARCHAR"},"countryiso3code":"VARCHAR","date":"VARCHAR","value":"VARCHAR"}]'
+
+REPLAY_LANDED_REQUESTS = f"""WITH p AS ({_PAGE} WHERE dataset IN ('observation', 'cube')),
+m AS (
+  SELECT *, {_META} AS meta, list_filter(CASE WHEN json_type(jb) = 'OBJECT' THEN CASE json_type(jb, '$.source')
+              WHEN 'ARRAY' THEN from_json(json_extract(jb, '$.source'), '["JSON"]') WHEN 'OBJECT' THEN [json_extract(jb, '$.source')] END END,
+            lambda x: json_extract_string(x, '$.id') = source_id::VARCHAR)[1] AS own
+  FROM p WHERE jb IS NOT NULL AND NOT {_IS_ERROR}
+), u AS (
+  SELECT *, CASE WHEN dataset = 'cube' THEN json_extract(own, '$.data') ELSE json_extract(jb, '$[1]') END AS recs FROM m
+  WHERE CASE WHEN dataset = 'cube' THEN own IS NOT NULL ELSE json_type(jb) = 'ARRAY' AND coalesce(json_type(jb, '$[1]'), 'NULL') IN ('NULL', 'ARRAY') END
+    AND {_whole_text('page')} AND {_whole_text('pages')} AND {_whole_text('total')} AND {_whole_text('per_page', True)}
+    AND TRY_CAST(json_extract_string(meta, '$.page') AS BIGINT) = page_no
+), first AS (
+  SELECT {_REQUEST}, page_no, TRY_CAST(json_extract_string(meta, '$.pages') AS BIGINT) AS declared, recs FROM u
+  QUALIFY row_number() OVER (PARTITION BY {_REQUEST}, page_no ORDER BY fetched_at, body) = 1
+), ok AS (
+  SELECT {_REQUEST} FROM first GROUP BY ALL
+  HAVING min(declared) = max(declared) AND min(page_no) = 1 AND max(page_no) = max(declared) AND count(*) = max(declared)
+), kept AS (SELECT * FROM first SEMI JOIN ok USING ({_REQUEST}) WHERE json_type(recs) = 'ARRAY'),
+flat AS (SELECT run_id, request_id, page_no, source_id, unnest(from_json(recs, '{_FLAT_TEXT}')) AS r FROM kept WHERE dataset = 'observation'),
+cube_records AS (SELECT run_id, request_id, page_no, source_id, d.variable, d.value FROM (
+  SELECT *, unnest(from_json(recs, '{_CUBE_TEXT}')) AS d FROM kept WHERE dataset = 'cube'))
+SELECT run_id, request_id, page_no, source_id, upper({_clean('r.indicator.id')}) AS indicator_code, upper({_clean('r.countryiso3code')}) AS country_code,
+       {_whole('r.date')} AS year, {_finite('r.value')} AS value, '{{}}' AS dimensions_json FROM flat
+UNION ALL
+SELECT run_id, request_id, page_no, source_id, indicator_code, country_code, year, value, dimensions_json
+FROM ({CUBE_SELECT.replace('cube_obs', 'cube_records').replace('r.run_id', 'r.run_id, r.request_id, r.page_no')})"""
+
 REFERENCE_STUDIES = {
+    "replay_landed_requests": REPLAY_LANDED_REQUESTS,
     "build_marts": BUILD_MARTS,
     "dashboard_mart": DASHBOARD_MART,
     "peer_benchmark": PEER_BENCHMARK,

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelkit.functions.numbers import parse_whole_int
 from panelkit.schemas import LANDED_PAGES
-from panelkit.sources.pages import OBSERVATION_RECORD, is_error_body, parsed
+from panelkit.sources.pages import OBSERVATION_RECORD, is_error_body, is_record_page, parsed
 
 PAGE_COLUMNS = ["request_id", "page_no", "fetched_at", "body"]
 
@@ -26,7 +26,7 @@ def parse_pages(pages: DataFrame, dataset: str = "observation") -> DataFrame:
     """One row per page of ``dataset`` with ``records`` (NULL list gives an
     empty page) and ``reason`` set for pages that cannot be used."""
     v = parsed("body")
-    reason = F.when(v.isNull(), F.lit("invalid_json")).when(is_error_body(v), F.lit("api_error"))
+    reason = F.when(v.isNull(), F.lit("invalid_json")).when(is_error_body(v), F.lit("api_error")).when(~is_record_page(v), F.lit("unexpected_form"))
     records = F.try_variant_get(v, "$[1]", OBSERVATION_RECORD)
     return pages.where(F.col("dataset") == F.lit(dataset)).select(
         *PAGE_COLUMNS, reason.alias("reason"), F.when(reason.isNull(), records).alias("records")

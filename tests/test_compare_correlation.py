@@ -22,11 +22,13 @@ def test_compare_ranks_only_values_of_the_year(spark):
     assert (out[0]["mean_value"], out[0]["median_value"]) == (8.25, 7.5)
 
 
-def test_ties_share_dense_rank_and_even_median(spark):
-    pts = _points(spark, [(2, "G", "{}", c, 2020, v) for c, v in [("A", 60.0), ("B", 60.0), ("C", 50.0), ("D", 30.0)]])
-    out = {r["country_code"]: r for r in compare.compare_countries(pts, 2020).collect()}
-    assert [out[c]["rank"] for c in "ABCD"] == [1, 1, 2, 3]
-    assert out["A"]["median_value"] == 55
+def test_repeated_and_negative_values_of_two_metrics(spark):
+    """Six values of one metric, three of them equal, and a metric whose only value is its own median."""
+    sixfold = zip(["Q6", "Q5", "Q4", "Q3", "Q2", "Q1"], [12.0, -4.0, 0.5, 12.0, 12.0, -4.0])
+    pts = _points(spark, [(6, "DEBT", "{}", c, 1997, v) for c, v in sixfold] + [(6, "OTHER", "{}", "Q1", 1997, -3.0)])
+    out = compare.compare_countries(pts, 1997).orderBy("indicator_code", "rank", "country_code").collect()
+    assert [(r.country_code, r.rank, r.difference_from_median) for r in out] == [
+        ("Q2", 1, 5.75), ("Q3", 1, 5.75), ("Q6", 1, 5.75), ("Q4", 2, -5.75), ("Q1", 3, -10.25), ("Q5", 3, -10.25), ("Q1", 1, 0.0)]
 
 
 def test_summary_without_comparable_countries(spark):

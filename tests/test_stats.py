@@ -46,10 +46,11 @@ def test_zero_start(spark):
     assert r["warnings"][0] == "zero_start"
 
 
-def test_volatility_over_gaps(spark):
-    r = _one(spark, [(2020, 100.0), (2022, 121.0), (2023, 145.2)])
-    assert r["valid_steps"] == 2
-    assert r["annualized_change_volatility_percent"] == pytest.approx(5)
+def test_steps_of_several_years_count_per_year(spark):
+    """Growth of 50 % a year over four years, none over one, then a halving each year: the changes spread around 0."""
+    r = _one(spark, [(1994, 81.0), (1998, 10.125), (1990, 16.0), (1995, 81.0), (1992, None)])
+    assert r["valid_steps"] == 3
+    assert r["annualized_change_volatility_percent"] == pytest.approx((5000 / 3) ** 0.5)
 
 
 def test_skipped_steps_are_not_bridged(spark):
