@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 
 import numpy as np
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 from tokenizers import Tokenizer
 
+from panelkit.llm import word_arrays as wa
 from panelkit.session import scratch_dir
 from panelkit.sources.tables import table_path
 
@@ -33,7 +33,7 @@ ROW_IDS = 1 << 20
 #: End-of-text id, written after each text.
 END_ID = 2
 #: Pieces of text whose ids a task remembers.
-_REMEMBERED = 300_000
+_REMEMBERED = 1_000_000
 
 _FILE = StructType().add("shard", LongType()).add("start", LongType()).add("doc_ids", ArrayType(LongType())).add("doc_sizes", ArrayType(LongType())) \
     .add("block_starts", ArrayType(LongType())).add("blocks", BinaryType())
@@ -64,48 +64,137 @@ def unpack_block(data: bytes) -> np.ndarray:
     return rest + np.uint32(least)
 
 
+def _table(is_member) -> np.ndarray:
+    return np.array([is_member(b) for b in range(256)], dtype=bool)
+
+
+_ASCII_BLANK = _table(lambda b: b == 0x20 or 0x09 <= b <= 0x0D or 0x1C <= b <= 0x1F)
+_ALNUM = _table(lambda b: b < 0x80 and chr(b).isalnum())
+#: Signs that no token shares with a letter or digit before them; an apostrophe may be part of a contraction.
+_SIGN = _table(lambda b: 0x21 <= b < 0x7F and not chr(b).isalnum() and b != 0x27)
+
+
+def _blank_at(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether white space, also beyond ASCII, starts at these bytes."""
+    one, two, three = (data[np.minimum(at + k, len(data) - 1)] for k in range(3))
+    wide = (one == 0xC2) & ((two == 0x85) | (two == 0xA0)) | (one == 0xE1) & (two == 0x9A) & (three == 0x80) | (one == 0xE3) & (two == 0x80) & (three == 0x80)
+    return _ASCII_BLANK[one] | wide | (one == 0xE2) & ((two == 0x80) & ((three <= 0x8A) | (three == 0xA8) | (three == 0xA9) | (three == 0xAF)) | (two == 0x81) & (three == 0x9F))
+
+
 class Encoder:
     """Ids of texts by a tokenizer, given as the bytes of its file.
 
-    A byte-level tokenizer never joins a space to what stands before it.  So a
-    text is cut before each single space, and the ids of a piece seen before are
-    not worked out again.  Texts with longer white space, and other tokenizers,
-    go through the tokenizer whole.
+    A byte-level tokenizer never joins a single space to what stands before it,
+    nor a sign to a letter, nor a single line end to anything.  So texts are cut
+    there, all pieces of a batch are looked up at once by their 64-bit hash, and
+    only pieces not seen before are worked out.  Texts with longer runs of spaces,
+    and other tokenizers, go through the tokenizer whole.  What is remembered is
+    a few arrays; they are emptied beyond ``remembered`` pieces.
     """
 
-    def __init__(self, tokenizer: bytes):
-        self.tokenizer = Tokenizer.from_buffer(tokenizer)
+    def __init__(self, tokenizer: bytes, remembered: int = _REMEMBERED):
+        self.tokenizer, self.remembered = Tokenizer.from_buffer(tokenizer), remembered
         made = json.loads(tokenizer)
         split = made.get("pre_tokenizer") or {}
-        self.special = [t["content"] for t in made.get("added_tokens", [])]
+        self.special = [t["content"].encode() for t in made.get("added_tokens", []) if t["content"]]
         self.cut = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not made.get("normalizer")
-        self.known: dict[str, bytes] = {}
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[-1]
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
-
-    def __call__(self, text: str) -> np.ndarray:
-        if not self.cut or re.search(r" \s| \Z", text) or any(t in text for t in self.special):
-            return np.frombuffer(self._ids(text), "<u4")
-        first, *pieces = text.split(" ")
-        known = self.known
-        new = [p for p in dict.fromkeys(pieces) if p not in known]
-        if new:
-            if len(known) > _REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            # Many pieces are encoded as lines of one text: a line end is a token of its own.
-            lines = [p for p in new if "\n" not in p]
-            ids = np.frombuffer(self._ids("".join(f" {p}\n" for p in lines)), "<u4")
-            begin = 0
-            for piece, end in zip(lines, np.flatnonzero(ids == self.line_end).tolist()):
-                known[piece] = ids[begin:end].tobytes()
-                begin = end + 1
-            for piece in new:
-                if piece not in known:
-                    known[piece] = self._ids(" " + piece)
-        return np.frombuffer(self._ids(first) + b"".join([known[p] for p in pieces]), "<u4")
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.ids = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint32)
+        self.begin, self.length = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Work out new pieces, given by ascending key and their place in ``data``."""
+        size = end - start + 1
+        last = np.cumsum(size) - 1
+        lines = data[np.minimum(np.arange(size.sum()) - np.repeat(last + 1 - size - start, size), len(data) - 1)]
+        lines[last] = 0x0A
+        blank = np.add.reduceat(_ASCII_BLANK[lines] | (lines >= 0xC2) & (lines <= 0xE3) & _blank_at(lines, np.arange(len(lines))), last + 1 - size)
+        # Pieces without white space inside are encoded as lines of one text: a line end is a token of its own.
+        simple = blank == 1 + (data[start] == 0x20)
+        found, ends = self.ids[:0], np.zeros(0, dtype=np.int64)
+        if simple.any():
+            text = lines[np.repeat(simple, size)].tobytes().decode("utf-8", "replace")
+            found = self._encoded([text])[0]
+            ends = np.flatnonzero(found == self.line_end)
+            if len(ends) != simple.sum():
+                simple[:], found, ends = False, found[:0], ends[:0]
+        length = np.zeros(len(keys), dtype=np.int64)
+        length[simple] = np.diff(ends, prepend=-1) - 1
+        others = self._encoded([data[start[i] : end[i]].tobytes().decode("utf-8", "replace") for i in np.flatnonzero(~simple)])
+        length[~simple] = [len(o) for o in others]
+        ids = np.concatenate([np.delete(found, ends), *others])
+        begin = np.empty(len(keys), dtype=np.int64)
+        order = np.concatenate([np.flatnonzero(simple), np.flatnonzero(~simple)])
+        begin[order] = len(self.ids) + np.cumsum(length[order]) - length[order]
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.begin, self.length = (np.insert(old, at, new) for old, new in ((self.keys, keys), (self.begin, begin), (self.length, length)))
+        self.ids = np.concatenate([self.ids, ids])
+
+    @staticmethod
+    def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the pieces start that can be encoded each on its own."""
+        starts = data == 0x20
+        starts[1:] |= _SIGN[data[1:]] & _ALNUM[data[:-1]]
+        line = np.flatnonzero(data == 0x0A)
+        line = line[(line > 2) & (line < len(data) - 1)]
+        before = _ASCII_BLANK[data[line - 1]] | (data[line - 1] >= 0x80) & (_blank_at(data, line - 2) & (data[line - 2] == 0xC2) | _blank_at(data, line - 3) & (data[line - 3] >= 0xE1))
+        line = line[~before & ((data[line + 1] == 0x20) | ~_blank_at(data, line + 1))]
+        starts[line] = starts[line + 1] = True
+        starts[offsets[:-1][offsets[:-1] < len(data)]] = True
+        return np.flatnonzero(starts)
+
+    def _whole(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Which texts have to go through the tokenizer whole."""
+        n = len(offsets) - 1
+        if not self.cut:
+            return np.ones(n, dtype=bool)
+        whole = np.zeros(n, dtype=bool)
+        spaces = np.flatnonzero(data == 0x20)
+        text = np.searchsorted(offsets, spaces, side="right") - 1
+        last = spaces + 1 == offsets[text + 1]
+        whole[text[last | _blank_at(data, spaces + 1)]] = True
+        blob = data.tobytes()
+        for special in self.special:
+            at = blob.find(special)
+            while at >= 0:
+                whole[np.searchsorted(offsets, at, side="right") - 1] = True
+                at = blob.find(special, at + 1)
+        return whole
+
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of several texts, given as UTF-8 bytes and offsets, one after the other; and how many each has."""
+        n = len(offsets) - 1
+        whole = self._whole(data, offsets)
+        if len(self.keys) > self.remembered:
+            self._forget()
+        start = self._pieces(data, offsets)
+        end = np.append(start[1:], len(data))[: len(start)]
+        key = wa.span_hashes(data, start)
+        text = np.searchsorted(offsets, start, side="right") - 1
+        used = ~whole[text]
+        start, end, key, text = start[used], end[used], key[used], text[used]
+        unique, one, which = np.unique(key, return_index=True, return_inverse=True)
+        place = np.minimum(np.searchsorted(self.keys, unique), max(len(self.keys) - 1, 0))
+        new = np.flatnonzero(self.keys[place] != unique) if len(self.keys) else np.arange(len(unique))
+        if len(new):
+            self._learn(unique[new], data, start[one[new]], end[one[new]])
+        at = np.searchsorted(self.keys, unique)[which]
+        length = self.length[at]
+        ids = self.ids[np.repeat(self.begin[at] - (np.cumsum(length) - length), length) + np.arange(length.sum())]
+        sizes = np.bincount(text, length, n).astype(np.int64)
+        slow = np.flatnonzero(whole)
+        if len(slow):
+            ends = np.cumsum(sizes)[slow]
+            own = self._encoded([data[offsets[i] : offsets[i + 1]].tobytes().decode("utf-8", "replace") for i in slow])
+            sizes[slow] = [len(o) for o in own]
+            ids = np.concatenate([x for pair in zip(np.split(ids, ends), [*own, ids[:0]]) for x in pair])
+        return ids, sizes
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
@@ -115,27 +204,30 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     ``doc_id`` come first; rows of the same one follow each other.
     """
     with open(tokenizer_file, "rb") as f:
-        tokenizer = f.read()
+        # A Python worker keeps a broadcast value, and so what the encoder remembers, from task to task.
+        encoder = docs.sparkSession.sparkContext.broadcast(Encoder(f.read()))
 
     def encode(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, shard, start = Encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], dtype="<u4")
+        shard, start = TaskContext.get().partitionId(), 0
         held, names, sizes, parts = 0, [], [], []
 
         def row():
             ids = np.concatenate(parts)
             blocks = [pack_block(ids[at : at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
             starts = np.cumsum([0] + [len(b) for b in blocks[:-1]])
-            values = [[shard], [start], [names], [sizes], [starts], [b"".join(blocks)]]
+            values = [[shard], [start], [sum(names, [])], [np.concatenate(sizes)], [starts], [b"".join(blocks)]]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, _ARROW)], names=_FILE.names)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                parts += [encoder(text.as_py() or ""), end]
-                names.append(doc_id.as_py())
-                sizes.append(len(parts[-2]) + 1)
-                held += sizes[-1]
+            at = 0
+            for data, offsets in wa.slices(batch["text"]):
+                ids, count = encoder.value(data, offsets)
+                parts.append(np.insert(ids, np.cumsum(count), end_id))
+                names.append(batch["doc_id"].slice(at, len(count)).to_pylist())
+                sizes.append(count + 1)
+                at += len(count)
+                held += len(parts[-1])
                 if held >= ROW_IDS:
                     yield row()
                     start, held, names, sizes, parts = start + held, 0, [], [], []

@@ -96,6 +96,16 @@ def find_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Words
     return Words(data, offsets, start, end, hashes, np.repeat(np.arange(n), np.diff(first)), first)
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to the next one, or to the end."""
+    if not len(start):
+        return np.zeros(0, dtype=np.uint64)
+    length = np.diff(np.append(start, len(data)))
+    powers = _powers(int(length.max()))
+    place = np.arange(start[0], len(data)) - np.repeat(start, length)
+    return mix(np.add.reduceat(_BYTE[data[start[0] :]] * powers[place], start - start[0]))
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(bytes, offsets) of successive runs of texts; a null counts as an empty text."""
     texts = texts.cast(pa.large_binary())
