@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.session import materialize
 from panelkit.sources.tables import table_path
 
 #: Lines or sentences that have to be the same in a row.
@@ -13,77 +14,78 @@ WINDOW_PARTS = 3
 MIN_CHARS = 60
 #: A sentence this long, some fifty words, counts alone.
 LONG_CHARS = 300
-#: Between two sentences of a line.  After one or two letters a full stop mostly ends an abbreviation.
-SENTENCE_END = r"(?<=[^\s.!?]{3}[.!?]\s)(?=\S)|(?<=[。！？])"
-#: The number of a sentence is that of its line times this, plus its place in the line.
-_LINE = 1 << 32
+#: A part ends after a line end or a sign that can end a sentence.  Abbreviations make short parts, which hardly ever reach MIN_CHARS.
+PART_END = r"(?<=[\n.!?。！？])"
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n")
+def _parts(text: Column) -> Column:
+    return F.split(text, PART_END)
 
 
-def _sentences(line: Column) -> Column:
-    return F.split(line, SENTENCE_END)
-
-
-def _number(line: Column, sentence: Column) -> Column:
-    return line.cast("long") * _LINE + sentence
+def _inner(part: Column) -> Column:
+    """A part without white space around it."""
+    return F.btrim(part, F.lit(" \n\r\t"))
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``at`` and ``hash`` of every three sentences in a row, and of every long one; those of white space do not count.
+    """``doc_id``, ``first``, ``last`` and ``hash`` of every three parts in a row, and of every long one.
 
-    A line without a sentence end is one sentence.  ``at`` lists the numbers of the sentences in the text.
+    ``first`` and ``last`` are numbers of parts in the text.  Parts of white
+    space do not count, and white space around parts does not matter.
     """
-    parts = F.flatten(F.transform(_lines(F.col("text")), lambda line, i: F.transform(
-        _sentences(line), lambda part, k: F.struct(_number(i, k).alias("i"), F.trim(part).alias("part")))))
-    full = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.filter(parts, lambda x: x["part"].rlike(r"\S")).alias("parts"))
-    def window(start: Column, size: int) -> Column:
-        within = [F.get("parts", start + k) for k in range(size)]
-        return F.struct(F.array(*(x["i"] for x in within)).alias("at"), sum((F.length(x["part"]) for x in within), F.lit(0)).alias("chars"),
-                        F.xxhash64(*(x["part"] for x in within)).alias("hash"))
+    split = docs.where("doc_id is not null and text is not null").select("doc_id", _parts(F.col("text")).alias("parts"))
+    # Each part is hashed once; windows combine these numbers.
+    described = F.transform(F.transform("parts", _inner), lambda part, i: F.struct(
+        i.alias("i"), F.xxhash64(part).alias("hash"), F.length(part).alias("chars"), ((i == 0) | F.get("parts", i - 1).endswith("\n")).alias("new_line")))
+    full = split.select("doc_id", F.filter(described, lambda x: x["chars"] > 0).alias("p"))
+    at = lambda i, k: F.get("p", i + k)
 
-    def in_a_row(size: int) -> Column:
-        starts = F.when(F.size("parts") >= size, F.sequence(F.lit(0), F.size("parts") - size)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda start: window(start, size))
+    def window(x: Column, i: Column) -> Column:
+        three = [x, at(i, 1), at(i, 2)]
+        counts = (sum((y["chars"] for y in three), F.lit(0)) >= MIN_CHARS) | (three[1]["new_line"] & three[2]["new_line"])
+        return F.when(counts, F.struct(x["i"].alias("first"), three[2]["i"].alias("last"), F.xxhash64(*(y["hash"] for y in three)).alias("hash")))
 
-    long = F.filter(in_a_row(1), lambda w: w["chars"] >= LONG_CHARS)
-    windows = full.select("doc_id", F.explode(F.concat(in_a_row(WINDOW_PARTS), long)).alias("w")).select("doc_id", "w.*")
-    line = [F.floor(F.get("at", F.lit(k)) / _LINE) for k in range(WINDOW_PARTS)]
-    return windows.where((F.col("chars") >= MIN_CHARS) | ((line[0] < line[1]) & (line[1] < line[2]))).drop("chars")
+    long = F.transform(F.filter("p", lambda x: x["chars"] >= LONG_CHARS), lambda x: F.struct(x["i"].alias("first"), x["i"].alias("last"), x["hash"].alias("hash")))
+    return full.select("doc_id", F.inline(F.array_compact(F.concat(F.transform("p", window), long))))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``covered``: the numbers of the sentences to remove, for each text that has any.
+    """``doc_id`` and ``covered``: the numbers of the parts to remove, in order, for each text that has any.
 
-    Of all windows with the same sentences the first stays, by ``doc_id`` and place.
-    Overlapping windows merge, so a longer passage goes as a whole.
+    Of all windows with the same parts the first stays, by ``doc_id`` and place,
+    with all its parts, also where a later one overlaps it.  Overlapping
+    windows merge, so a longer passage goes as a whole.
     """
-    windows = line_windows(docs)
-    place = F.struct("doc_id", F.col("at")[0].alias("line"))
-    first = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = windows.join(first, "hash").where(place > F.col("first"))
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("covered"))
+    windows = materialize(line_windows(docs))
+    place = F.struct("doc_id", "first", "last")
+    kept = windows.groupBy("hash").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = windows.join(kept, "hash").where(place > F.col("kept"))
+    start = F.when(F.col("kept.doc_id") == F.col("doc_id"), F.greatest("first", F.col("kept.last") + 1)).otherwise(F.col("first"))
+    ranges = later.select("doc_id", start.alias("first"), "last").where("first <= last").distinct()
+    parts = F.flatten(F.transform(F.collect_list(F.struct("first", "last")), lambda r: F.sequence(r["first"], r["last"])))
+    return ranges.groupBy("doc_id").agg(F.array_sort(F.array_distinct(parts)).alias("covered"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated passages cut out of ``text``, and ``n_removed``, the number of sentences cut.
+    """``docs`` with the repeated passages cut out of ``text``, and ``n_removed``, the number of lines or sentences cut.
 
-    A null text stays null, and one of fewer than three sentences as it is, unless they are long; a text
+    A null text stays null, and one of fewer than three parts as it is, unless they are long; a text
     of which all is repeated becomes empty.  Rows with the same ``doc_id`` lose
-    the same sentences; rows without one stay as they are and do not count as earlier.
+    the same parts; rows without one stay as they are and do not count as earlier.
     """
-    def rest(line: Column, i: Column) -> Column:
-        """What stays of a line; null if nothing does."""
-        parts = _sentences(line)
-        kept = F.filter(parts, lambda part, k: ~F.array_contains("covered", _number(i, k)))
-        return F.when(F.size(kept) == F.size(parts), line).when(F.size(kept) > 0, F.rtrim(F.array_join(kept, "")))
-
-    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(F.transform(_lines(F.col("text")), rest), "\n"))
-    covered = repeated_lines(docs)
-    return docs.drop("covered", "n_removed").join(covered, "doc_id", "left").withColumn("text", text) \
-        .withColumn("n_removed", F.coalesce(F.size("covered"), F.lit(0))).drop("covered")
+    parts, gone = _parts(F.col("text")), F.col("_gone")
+    next_to = lambda i, step: F.coalesce(F.get(gone, i + step), F.lit(-9))
+    begins = F.filter(gone, lambda x, i: next_to(i, -1) != x - 1)
+    ends = F.transform(F.filter(gone, lambda x, i: next_to(i, 1) != x + 1), lambda x: x + 1)
+    # What stays lies between the runs of removed parts.
+    stays = F.arrays_zip(F.concat(F.array(F.lit(0)), ends).alias("a"), F.concat(begins, F.array(F.size("_parts"))).alias("b"))
+    joined = F.array_join(F.transform(stays, lambda r: F.array_join(F.slice("_parts", r["a"] + 1, F.greatest(r["b"] - r["a"], F.lit(0))), "")), "")
+    rest = F.when(F.array_contains(gone, F.size("_parts") - 1), F.rtrim(joined, F.lit("\n"))).otherwise(joined)
+    removed = F.size(F.filter(gone, lambda i: _inner(F.get("_parts", i)) != ""))
+    found = repeated_lines(docs).withColumnRenamed("covered", "_gone")
+    split = docs.drop("n_removed").join(found, "doc_id", "left").withColumn("_parts", F.when(gone.isNotNull(), parts))
+    return split.withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(rest)) \
+        .withColumn("n_removed", F.when(gone.isNull(), 0).otherwise(removed)).drop("_gone", "_parts")
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:

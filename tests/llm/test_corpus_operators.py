@@ -86,6 +86,43 @@ def test_repeated_passages_go_from_later_texts(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_overlapping_repeats_keep_the_first_window(spark):
+    rows = [(1, "same\nsame\nsame\nsame"), (2, "p\nq\np\nq\np\nq\np"), (3, "a b\n\n c \nd"), (4, "x\na b\nc\n\t\nd\ny")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "same\nsame\nsame", 2: "p\nq\np", 3: "a b\n\n c \nd", 4: "x\ny"}
+
+
+def plain_removal(texts):
+    """The same rules, text after text: {id: text without what stood before}."""
+    windows, first = [], {}
+    for doc, text in sorted(texts.items()):
+        parts = re.split(r"(?<=[\n.!?。！？])", text)
+        full = [(i, p.strip(" \n\r\t"), i == 0 or parts[i - 1].endswith("\n")) for i, p in enumerate(parts) if p.strip(" \n\r\t")]
+        for three in zip(full, full[1:], full[2:]):
+            if sum(len(p) for _, p, _ in three) >= 60 or three[1][2] and three[2][2]:
+                windows.append((doc, three[0][0], three[2][0], tuple(p for _, p, _ in three)))
+        windows += [(doc, i, i, p) for i, p, _ in full if len(p) >= 300]
+    gone = {doc: set() for doc in texts}
+    for doc, a, b, key in sorted(windows, key=lambda w: w[:3]):
+        kept = first.setdefault(key, (doc, a, b))
+        if kept != (doc, a, b):
+            gone[doc] |= {i for i in range(a, b + 1) if kept[0] != doc or i > kept[2]}
+    out = {}
+    for doc, text in texts.items():
+        parts = re.split(r"(?<=[\n.!?。！？])", text)
+        rest = "".join(p for i, p in enumerate(parts) if i not in gone[doc])
+        out[doc] = rest.rstrip("\n") if len(parts) - 1 in gone[doc] else rest
+    return out
+
+
+def test_line_removal_equals_plain_version(spark):
+    rng = random.Random(8)
+    phrases = ["A short one.", "Which goes on for a good while?", "no end here", "é 中文。", "x" * 320 + "!", "", " ", "3.14 is near", "line"]
+    texts = {i: rng.choice(["\n", " "]).join(rng.choice(phrases) for _ in range(rng.randrange(12))) for i in range(120)}
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)).collect()
+    assert {r.doc_id: r.text for r in found} == plain_removal(texts)
+
+
 def test_repeated_sentences_go_from_long_lines(spark):
     # Made-up sentences.
     one, two, three = (f"Sentence {n} goes on for quite some words" for n in ("one", "two", "three"))
