@@ -176,6 +176,24 @@ def test_licences(spark):
     assert {r.text: r.licences for r in found} == cases
 
 
+def test_licences_by_name(spark):
+    spdx = {"MIT": "MIT", "Apache-2.0": "Apache-2.0", "MPL-2.0": "MPL-2.0", "BSD-3-Clause": "BSD-3-Clause", "BSD-2-Clause": "BSD-2-Clause", "ISC": "ISC",
+            "AGPL-3.0-only": "AGPL-3.0", "LGPL-2.1-or-later": "LGPL", "GPL-3.0-or-later": "GPL-3.0", "GPL-2.0-only": "GPL-2.0", "EPL-2.0": "EPL-2.0",
+            "BSL-1.0": "BSL-1.0", "Artistic-2.0": "Artistic-2.0", "Zlib": "Zlib", "Unlicense": "Unlicense", "WTFPL": "WTFPL", "CC0-1.0": "CC0-1.0",
+            "CC-BY-4.0": "CC-BY-4.0", "CC-BY-SA-4.0": "CC-BY-SA-4.0", "CC-BY-NC-4.0": "CC-BY-NC-4.0", "CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0"}
+    cases = {f"# SPDX-License-Identifier: {name}\nimport os": [licence] for name, licence in spdx.items()} | {
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;": ["Apache-2.0", "MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "MIT License or the Apache License 2.0": ["Apache-2.0", "MIT"],
+        "This file is not licensed under the MIT License.": [],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.": ["Apache-2.0"],
+        "Students of MIT need a licence to drive.": [],
+    }
+    found = license_scan.scan(spark.createDataFrame([(t,) for t in cases], "text string")).collect()
+    assert {r.text: r.licences for r in found} == cases
+
+
 @pytest.mark.parametrize("mark", [";", ","])
 @pytest.mark.parametrize("name, version, licence", [("", 2, "GPL-2.0"), ("", 3, "GPL-3.0"), ("Affero ", 3, "AGPL-3.0"), ("Lesser ", 3, "LGPL")])
 def test_standard_gnu_notices(spark, name, version, licence, mark):
