@@ -21,15 +21,18 @@ from panelkit.sources.tables import table_path
 TARGET_WEIGHTS = {"clean": 0.98, "poor": 0.015, "toxic": 0.005}
 #: Most labelled texts that the classifier learns from: those with the lowest hash of their id.
 MAX_TRAINING_ROWS = 20_000
-#: The classifier knows so many words: those that tell domains apart best.
-MODEL_WORDS = 1024
-#: A word is of use only if so large a share of some domain's texts has it.
+#: A sign is of use only if so large a share of some domain's texts has it.
 #: Rarer ones mostly show that some labelled texts are copies of each other.
-MIN_SHARE = 0.05
-#: A word speaks for a domain if its texts have it so many times as often as others.
-MIN_LIFT = 3.0
-#: A word has to tell domains apart by so much (log-likelihood ratio of its counts).
-MIN_EVIDENCE = 40.0
+#: As a text has only so many signs, this also bounds how many the classifier knows.
+MIN_SHARE = 0.03
+#: A sign speaks for a domain if its texts have it so many times as often as others.
+MIN_LIFT = 4.0
+#: A lift counts for what it is at least: so many standard errors (of its log) are taken off, so that chance does not speak on small tables.
+CERTAINTY = 2.5
+#: Characters at the beginning of a word that are a sign, as inflected words share them, and at its end, if they are no letters.
+BEGINNING, ENDING = 5, 2
+#: Once, twice and so many times or more are different signs: what chance puts into a text once, it seldom puts there again.
+MOST_TIMES = 3
 #: The expected tokens of a domain may miss what can be reached by this share of it.
 MAX_ERROR = 0.01
 MAX_STEPS = 40
@@ -42,59 +45,78 @@ def domain(quality: Column, toxic: Column) -> Column:
     return F.when(toxic == 1, "toxic").when(quality == 0, "poor").when((quality == 1) & (toxic == 0), "clean")
 
 
-def _words(text: Column) -> Column:
-    return F.split(F.lower(text), r"[\s.,]+")
+def _with_signs(docs: DataFrame, *keep: str) -> DataFrame:
+    """``n_tokens`` and ``signs`` of each text: how its words begin, marks at their ends, and how many pairs of words are new to it (in fifths)."""
+    words = F.filter(F.split(F.lower(F.coalesce(F.col("text"), F.lit(""))), r"\s+"), lambda w: w != "")
+    size = F.size("words")
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), size), lambda a, b: F.xxhash64(a, b))
+    new = F.floor(F.size(F.array_distinct(pairs)) * 5 / F.greatest(size, F.lit(1)))
+    beginnings = F.transform("words", lambda w: F.substring(w, 1, BEGINNING))
+    marks = F.filter(F.transform("words", lambda w: F.substring(w, -ENDING, ENDING)), lambda e: F.upper(e) == e)
+    return docs.select(*keep, words.alias("words")).select(
+        *keep, size.alias("n_tokens"), F.concat(beginnings, marks, F.array(F.concat(F.lit("new pairs "), new))).alias("signs"))
 
 
-def learn_words(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows: int = MAX_TRAINING_ROWS) -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
-    """The words that speak for a domain, with how much for each (log), and the log share of
-    each domain among all texts, and among those with none of these words.
+def _numbered(sign: Column, times: Column) -> Column:
+    return F.concat_ws(" ", sign, F.least(times, F.lit(MOST_TIMES)))
+
+
+def _known_signs(texts: DataFrame, known: list[str], *keep: str) -> DataFrame:
+    """A row for each different sign of a text that the classifier may know, with its number of times; one with null for a text without."""
+    names = sorted({k.rpartition(" ")[0] for k in known})
+    own = texts.select(*keep, F.filter("signs", lambda s: s.isin(names)).alias("signs"))
+    return own.select(*keep, F.explode_outer(F.transform(
+        F.array_distinct("signs"), lambda s: _numbered(s, F.size(F.filter("signs", lambda t: t == s))))).alias("sign"))
+
+
+def learn_signs(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows: int = MAX_TRAINING_ROWS) -> tuple[DataFrame, list[str], dict[str, Column], dict[str, Column]]:
+    """The signs that speak for a domain, with how much for each (log); their names; and the log share of
+    each domain among all texts, and among those with none of these signs.
 
     ``labels`` has ``doc_id`` and ``domain``; other domains than those asked for are not learnt.
     Labels of texts that are not in ``docs`` do not count.
     """
-    chosen = materialize(labels.where(F.col("domain").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "domain").distinct()
+    chosen = materialize(labels.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull()).select("doc_id", "domain").distinct()
                          .join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_rows))
-    texts = chosen.groupBy("domain").count().collect()
-    count = {d: sum(r["count"] for r in texts if r["domain"] == d) for d in domains}
-    total = sum(count.values())
     # At most max_rows ids and labels, so each task can hold them.
-    words = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "domain", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
-    seen = words.groupBy("word").agg(*(F.count_if(F.col("domain") == d).alias(d) for d in domains))
+    texts = materialize(_with_signs(docs.join(F.broadcast(chosen), "doc_id"), "doc_id", "domain"))
+    sizes = {r["domain"]: r["n"] for r in texts.groupBy("domain").agg(F.countDistinct("doc_id").alias("n")).collect()}
+    count = {d: sizes.get(d, 0) for d in domains}
+    total = sum(count.values())
+    numbered = texts.select("doc_id", "domain", F.explode("signs").alias("sign")).groupBy("doc_id", "domain", "sign").agg(F.count("*").alias("times"))
+    seen = numbered.select("domain", _numbered(F.col("sign"), F.col("times")).alias("sign")).groupBy("sign").agg(*(F.count_if(F.col("domain") == d).alias(d) for d in domains))
     everywhere = reduce(Column.__add__, (F.col(d) for d in domains))
-    expected = {d: everywhere * (count[d] / max(total, 1)) for d in domains}
-    evidence = reduce(Column.__add__, (F.when(F.col(d) > 0, 2 * F.col(d) * F.log(F.col(d) / expected[d])).otherwise(0.0) for d in domains))
-    lift = {d: ((F.col(d) + 0.5) / (count[d] + 1)) / ((everywhere - F.col(d) + 0.5) / (total - count[d] + 1)) for d in domains}
-    # Words that lean only a little come in crowds, as those of a language do, and would add up to false certainty.
-    logs = [F.when(lift[d] >= MIN_LIFT, F.log(lift[d])).otherwise(0.0).alias(d) for d in domains]
-    telling = reduce(Column.__or__, (lift[d] >= MIN_LIFT for d in domains))
-    common = reduce(Column.__or__, (F.col(d) >= MIN_SHARE * max(count[d], 1) for d in domains))
-    best = materialize(seen.where(common & telling).withColumn("evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
-                       .orderBy(F.desc("evidence"), "word").limit(MODEL_WORDS).select("word", *logs))
-    known = F.lit([r["word"] for r in best.select("word").collect()]).cast("array<string>")
-    found = {r["domain"]: r["n"] for r in docs.join(F.broadcast(chosen), "doc_id").where(F.arrays_overlap(_words(F.col("text")), known))
+
+    def weight(d: str) -> Column:
+        own, other = F.col(d) + 0.5, everywhere - F.col(d) + 0.5
+        lift = F.log(own / (count[d] + 1) / (other / (total - count[d] + 1)))
+        least = lift - CERTAINTY * F.sqrt(1 / own + 1 / other)
+        # Signs that lean only a little come in crowds, as those of a language do, and would add up to false certainty.
+        return F.when((F.col(d) >= MIN_SHARE * count[d]) & (least >= math.log(MIN_LIFT)), least).otherwise(0.0)
+
+    best = materialize(seen.select("sign", *(weight(d).alias(d) for d in domains)).where(F.greatest(F.lit(0.0), *domains) > 0))
+    known = [r["sign"] for r in best.select("sign").collect()]
+    found = {r["domain"]: r["n"] for r in _known_signs(texts, known, "doc_id", "domain").where(F.col("sign").isin(known))
              .groupBy("domain").agg(F.countDistinct("doc_id").alias("n")).collect()}
     without = {d: count[d] - found.get(d, 0) for d in domains}
 
     def shares(n: dict[str, int]) -> dict[str, Column]:
         return {d: F.lit(math.log((n[d] + 0.5) / (sum(n.values()) + 0.5 * len(n)))) for d in domains}
 
-    return best, shares(count), shares(without)
+    return best, known, shares(count), shares(without)
 
 
 def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the probability of each domain, in a column of its name.
 
-    A text without words that the classifier knows, an empty or a null one has
-    each domain's share among the labelled texts without such words.  Rows of one ``doc_id`` count
+    A text without signs that the classifier knows, an empty or a null one has
+    each domain's share among the labelled texts without such signs.  Rows of one ``doc_id`` count
     as one text.
     """
-    model, prior, without = learn_words(docs, labels, domains)
-    text = F.coalesce(F.col("text"), F.lit(""))
-    split = docs.select("doc_id", F.size(F.filter(F.split(text, r"\s+"), lambda w: w != "")).alias("n_tokens"), F.array_distinct(_words(text)).alias("words"))
-    words = split.select("doc_id", "n_tokens", F.explode("words").alias("word"))
-    # The model has at most MODEL_WORDS rows.
-    sums = words.join(F.broadcast(model), "word", "left").groupBy("doc_id").agg(
+    model, known, prior, without = learn_signs(docs, labels, domains)
+    signs = _known_signs(_with_signs(docs, "doc_id"), known, "doc_id", "n_tokens")
+    # The model has a few hundred rows: see MIN_SHARE.
+    sums = signs.join(F.broadcast(model), "sign", "left").groupBy("doc_id").agg(
         F.max("n_tokens").alias("n_tokens"), *(F.when(F.count(d) > 0, prior[d] + F.sum(d)).otherwise(without[d]).alias(d) for d in domains))
     top = F.greatest(*domains) if len(domains) > 1 else F.col(domains[0])
     whole = reduce(Column.__add__, (F.exp(F.col(d) - top) for d in domains))
@@ -172,9 +194,10 @@ def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 20)) / float(1 << 20)
     times = F.when(F.abs(F.col("rate") - 1) <= TOLERANCE, 1).otherwise(F.ceil(F.col("rate") - draw).cast("int"))
-    changed = rates.select("doc_id", times.alias("_times")).where("_times != 1")
-    return docs.join(changed, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_times", F.lit(1))))) \
-        .select(*docs.columns)
+    name = "times" + "_" * max(map(len, docs.columns))  # longer than any column of docs
+    changed = rates.select("doc_id", times.alias(name)).where(F.col(name) != 1)
+    copies = F.explode(F.array_repeat(F.lit(0), F.coalesce(name, F.lit(1))))
+    return docs.join(changed, "doc_id", "left").select(*docs.columns, copies.alias(name)).drop(name)
 
 
 def labelled_domains(spark: SparkSession, root: str) -> DataFrame:
