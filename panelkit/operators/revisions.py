@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from panelkit.schemas import SERIES_KEY
 
 POINT_KEY = [*SERIES_KEY, "year"]
+#: Rows that one task groups: its memory then does not grow with the table.
+ROWS_PER_TASK = 750_000
 
 
 def run_revisions(facts: DataFrame, old_run: str, new_run: str) -> DataFrame:
     """Keys (series and year) whose values differ between two runs.
 
     Grouping treats NULL as a value, so a NULL year or value needs no special
-    case, and one grouped pass replaces a full outer join of the runs.  Equal
+    case, and one grouped pass replaces a full outer join of the runs.  The
+    rows are dealt out by key once, for both groupings.  Equal
     rows of a run count once.  A key with several values in a run is a
     ``conflict``; otherwise it was ``added``, ``removed``, ``filled`` (from
     NULL), ``emptied`` or ``revised``.
     """
-    rows = facts.where(F.col("run_id").isin(old_run, new_run))
+    rows = facts.where(F.col("run_id").isin(old_run, new_run)).select("run_id", *POINT_KEY, "value")
+    rows = rows.repartition(1 + rows.count() // ROWS_PER_TASK, *POINT_KEY)
     old, new = F.max(F.col("run_id") == old_run), F.max(F.col("run_id") == new_run)
     values = rows.groupBy(*POINT_KEY, "value").agg(old.alias("old"), new.alias("new"))
     keys = values.groupBy(*POINT_KEY).agg(

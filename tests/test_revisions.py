@@ -64,3 +64,12 @@ def test_history_gives_back_every_run(spark):
     for place, run in enumerate(names):
         covered = [(run, h.country_code, h.year, h.value) for h in history if names.index(h.first_run_id) <= place <= names.index(h.last_run_id)]
         assert len(covered) == len(set(covered)) and set(covered) == {p for p in points if p[0] == run}
+
+
+def test_larger_runs_are_dealt_out_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "ROWS_PER_TASK", 10)
+    points = [(run, "K1", 2, f"M{i}", "{}", 2011, float(i + (run == "b" and i % 2))) for run in "ab" for i in range(50)]
+    found = revisions.run_revisions(spark.createDataFrame(points, FACTS), "a", "b")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and ", 11), REPARTITION_BY_NUM" in plan
+    assert found.count() == 25
