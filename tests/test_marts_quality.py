@@ -34,6 +34,26 @@ def test_catalog_names_and_pivot(spark):
     assert found["K2", 2012]["income"] is None and found["K1", 2013]["s2_en_wat_use"] == 7.0
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_moved_before_they_are_wide(spark):
+    names = [f"m{i}" for i in range(3 * M.BLOCK)]
+    filled = {("K1", 2011): (0, M.BLOCK - 1, M.BLOCK, 3 * M.BLOCK - 1), ("K2", 2012): (M.BLOCK + 5,)}
+    rows = [(c, y, names[i], float(i)) for (c, y), places in filled.items() for i in places] + [("K1", 2011, "m7", None), ("K1", 2011, "unknown", 1.0)]
+    long = spark.createDataFrame(rows, "country_code string, year int, wide_column string, value double")
+    grid = spark.createDataFrame([*filled, ("K3", 2011)], "country_code string, year int")
+    countries = spark.createDataFrame([], "country_code string, country_name string, region_name string, income_level_name string, latitude double, longitude double")
+    notes = spark.createDataFrame([("K2", 2012, "seen")], "country_code string, year int, note string")
+    wide = M.wide_mart(long, names, grid, countries, [("twice", "m69 * 2", None)], notes)
+    assert wide.columns[7:] == [*names, "twice", "note"]
+    for r in wide.collect():
+        assert {n: r[n] for n in names if r[n] is not None} == {names[i]: float(i) for i in filled.get((r.country_code, r.year), ())}
+        assert (r.twice, r.note) == ((138.0, "seen") if r.country_code == "K2" else (None, None))
+    assert "pivotfirst" not in _plan(wide)
+
+
 def test_name_collision_gets_digest(spark):
     rows = [(2, "A.ONE", "DEU", 2024, 1.0, "{}", "same"), (2, "B.TWO", "DEU", 2024, 1.0, "{}", "same")]
     cat = {r["indicator_code"]: r["wide_column"] for r in M.metric_catalog(spark.createDataFrame(rows, FACT)).collect()}
