@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from panelkit.operators import marts as M
 from panelkit.operators import quality as Q
 from panelkit.operators.panel_queries import common_year_warnings
+from panelkit.operators.scope import filter_scope
 
 FACT = "source_id int, indicator_code string, country_code string, year int, value double, dimensions_json string, alias string"
 
@@ -54,6 +55,19 @@ def test_rows_are_moved_before_they_are_wide(spark):
     assert "pivotfirst" not in _plan(wide)
 
 
+def test_facts_of_a_frequent_metric_stay_apart(spark):
+    facts = _facts(spark)
+    catalog = M.metric_catalog(facts).localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts = [M.with_wide_column(facts, catalog), filter_scope(facts, metrics=catalog)]
+        joins = [next(line for line in _plan(part).splitlines() if "Join" in line) for part in parts]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert all("BroadcastHashJoin" in join for join in joins)
+
+
 def test_name_collision_gets_digest(spark):
     rows = [(2, "A.ONE", "DEU", 2024, 1.0, "{}", "same"), (2, "B.TWO", "DEU", 2024, 1.0, "{}", "same")]
     cat = {r["indicator_code"]: r["wide_column"] for r in M.metric_catalog(spark.createDataFrame(rows, FACT)).collect()}
