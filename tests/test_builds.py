@@ -43,3 +43,10 @@ def test_configured_columns(spark, sf0001):
     found = wide.selectExpr("count(output) as o", "count(nothing) as n", "max(year) as y").first()
     assert found.o > 0 and found.n == 0 and found.y == 2001
     assert build.manifest().first().configured_column_aliases == 2
+
+
+def test_written_long_mart_is_not_computed_again(spark, sf0001):
+    build = marts.MartBuild(spark, sf0001)
+    build.write_long()
+    assert "Join" not in build.long._jdf.queryExecution().executedPlan().toString()
+    assert build.long.count() == build.facts.count()
