@@ -62,15 +62,15 @@ def _numbered(sign: Column, times: Column) -> Column:
 
 
 def _known_signs(texts: DataFrame, known: list[str], *keep: str) -> DataFrame:
-    """A row for each different sign of a text that the classifier may know, with its number of times; one with null for a text without."""
+    """One row for each text, with those of its different ``signs`` that the classifier knows, each with its number of times."""
     names = sorted({k.rpartition(" ")[0] for k in known})
     own = texts.select(*keep, F.filter("signs", lambda s: s.isin(names)).alias("signs"))
-    return own.select(*keep, F.explode_outer(F.transform(
-        F.array_distinct("signs"), lambda s: _numbered(s, F.size(F.filter("signs", lambda t: t == s))))).alias("sign"))
+    numbered = F.transform(F.array_distinct("signs"), lambda s: _numbered(s, F.size(F.filter("signs", lambda t: t == s))))
+    return own.select(*keep, F.filter(numbered, lambda s: s.isin(known)).alias("signs"))
 
 
-def learn_signs(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows: int = MAX_TRAINING_ROWS) -> tuple[DataFrame, list[str], dict[str, Column], dict[str, Column]]:
-    """The signs that speak for a domain, with how much for each (log); their names; and the log share of
+def learn_signs(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows: int = MAX_TRAINING_ROWS) -> tuple[dict[str, list[float]], dict[str, Column], dict[str, Column]]:
+    """The signs that speak for a domain, with how much for each (log); and the log share of
     each domain among all texts, and among those with none of these signs.
 
     ``labels`` has ``doc_id`` and ``domain``; other domains than those asked for are not learnt.
@@ -94,16 +94,17 @@ def learn_signs(docs: DataFrame, labels: DataFrame, domains: list[str], max_rows
         # Signs that lean only a little come in crowds, as those of a language do, and would add up to false certainty.
         return F.when((F.col(d) >= MIN_SHARE * count[d]) & (least >= math.log(MIN_LIFT)), least).otherwise(0.0)
 
-    best = materialize(seen.select("sign", *(weight(d).alias(d) for d in domains)).where(F.greatest(F.lit(0.0), *domains) > 0))
-    known = [r["sign"] for r in best.select("sign").collect()]
-    found = {r["domain"]: r["n"] for r in _known_signs(texts, known, "doc_id", "domain").where(F.col("sign").isin(known))
+    # A few hundred rows: see MIN_SHARE.
+    best = seen.select("sign", *(weight(d).alias(d) for d in domains)).where(F.greatest(F.lit(0.0), *domains) > 0).collect()
+    known = {r["sign"]: [r[d] for d in domains] for r in best}
+    found = {r["domain"]: r["n"] for r in _known_signs(texts, list(known), "doc_id", "domain").where(F.size("signs") > 0)
              .groupBy("domain").agg(F.countDistinct("doc_id").alias("n")).collect()}
     without = {d: count[d] - found.get(d, 0) for d in domains}
 
     def shares(n: dict[str, int]) -> dict[str, Column]:
         return {d: F.lit(math.log((n[d] + 0.5) / (sum(n.values()) + 0.5 * len(n)))) for d in domains}
 
-    return best, known, shares(count), shares(without)
+    return known, shares(count), shares(without)
 
 
 def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
@@ -113,11 +114,16 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str]) -> Dat
     each domain's share among the labelled texts without such signs.  Rows of one ``doc_id`` count
     as one text.
     """
-    model, known, prior, without = learn_signs(docs, labels, domains)
-    signs = _known_signs(_with_signs(docs, "doc_id"), known, "doc_id", "n_tokens")
-    # The model has a few hundred rows: see MIN_SHARE.
-    sums = signs.join(F.broadcast(model), "sign", "left").groupBy("doc_id").agg(
-        F.max("n_tokens").alias("n_tokens"), *(F.when(F.count(d) > 0, prior[d] + F.sum(d)).otherwise(without[d]).alias(d) for d in domains))
+    known, prior, without = learn_signs(docs, labels, domains)
+    weights = F.map_from_arrays(F.lit(list(known)).cast("array<string>"), F.lit(list(known.values())).cast("array<array<double>>"))
+    found = _known_signs(_with_signs(docs, "doc_id"), list(known), "doc_id", "n_tokens").select(
+        "doc_id", "n_tokens", F.transform("signs", lambda s: weights[s]).alias("found"))
+
+    def total(i: int) -> Column:
+        return F.sum(F.aggregate("found", F.lit(0.0), lambda rest, w: rest + w[i]))
+
+    sums = found.groupBy("doc_id").agg(F.max("n_tokens").alias("n_tokens"), *(
+        F.when(F.sum(F.size("found")) > 0, prior[d] + total(i)).otherwise(without[d]).alias(d) for i, d in enumerate(domains)))
     top = F.greatest(*domains) if len(domains) > 1 else F.col(domains[0])
     whole = reduce(Column.__add__, (F.exp(F.col(d) - top) for d in domains))
     return sums.select("doc_id", "n_tokens", *((F.exp(F.col(d) - top) / whole).alias(d) for d in domains))

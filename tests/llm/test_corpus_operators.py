@@ -301,6 +301,16 @@ def test_labels_of_missing_texts_do_not_count(spark):
     assert {i for i, _, d in rows if d == "clean"} <= kept
 
 
+def test_known_signs_make_no_rows_of_their_own(spark):
+    # Made-up texts; every other one is full of signs of its domain.
+    rows = [(i, " ".join(f"bad{k}" for k in range(30)) if i % 2 else f"n{i} good", "poor" if i % 2 else "clean") for i in range(100)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    shares = domain_mixing.domain_shares(made.drop("domain"), made.select("doc_id", "domain"), ["clean", "poor"])
+    assert all((r.poor > 0.9) == (r.doc_id % 2 == 1) for r in shares.collect())
+    plan = shares._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("many", [{"clean": 80, "poor": 12, "toxic": 8}, {"clean": 995, "poor": 3, "toxic": 2}, {"clean": 30, "poor": 50, "toxic": 20}])
 def test_expected_tokens_meet_their_targets(spark, many):
     # Made-up probabilities: clean texts surely are, the others more or less.
