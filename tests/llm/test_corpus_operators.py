@@ -273,6 +273,14 @@ def test_language_model_base_score_and_gain(docs, texts, empty):
     assert language_model.score_texts(empty.withColumn("learn", F.lit(True))).count() == 0
 
 
+def test_language_model_scores_with_one_python_step_a_task(docs):
+    from pyspark.sql import functions as F
+
+    # Each further step would have a Python process of its own on every core.
+    plan = language_model.score_texts(docs.withColumn("learn", F.lit(True)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+
+
 def test_mixing_meets_targets_and_keeps_clean_texts(spark, empty):
     # Made-up texts of three domains, told apart by one word each.
     rng = random.Random(3)
