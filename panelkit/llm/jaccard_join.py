@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from panelkit.llm import word_arrays as wa
 from panelkit.session import materialize
@@ -81,18 +81,12 @@ def _bit(doc_id: Column) -> Column:
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``wanted`` (``doc_id``) has, and a few others: a filter of fixed size, without a shuffle."""
     bit = _bit(F.col("doc_id"))
-    rows = wanted.groupBy(F.bitmap_bucket_number(bit + 1).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")).collect()
-    table = np.zeros(_BITS // 8, dtype=np.uint8)
-    for row in rows:
-        table[(row.k - 1) * 4096 : row.k * 4096] = np.frombuffer(row.bits, dtype=np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    @F.arrow_udf(BooleanType())
-    def has(bits: pa.Array) -> pa.Array:
-        own = bits.to_numpy()
-        return pa.array((shared.value[own >> 3] >> (own & 7) & 1).astype(bool))
-
-    return docs.where(has(bit))
+    bits = materialize(wanted.groupBy(F.bitmap_bucket_number(bit + 1).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("_bits")))
+    place = F.bitmap_bit_position(bit + 1).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    has = byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0
+    # A megabyte at most.  A filter in Python would need a process of its own beside the step that reads these rows.
+    return docs.join(F.broadcast(bits), F.bitmap_bucket_number(bit + 1) == F.col("_bucket")).where(has).select(*docs.columns)
 
 
 def _ordered(count: np.ndarray, text: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -254,6 +254,16 @@ def test_toxicity_does_not_follow_group_names():
     assert toxicity.fit([], np.zeros(0)).bias == 0
 
 
+def test_filter_by_id_keeps_what_is_wanted(spark):
+    docs = spark.range(5000).selectExpr("id * 7 doc_id", "'x' text")
+    found = jaccard_join._only(docs, docs.where("doc_id % 3 = 0").select("doc_id"))
+    kept = [r.doc_id for r in found.collect()]
+    assert found.columns == docs.columns and len(kept) == len(set(kept)) < 1700
+    assert {i * 7 for i in range(5000) if i * 7 % 3 == 0} <= set(kept)
+    # Each Python step of a task has a process of its own, and the texts go on to another one.
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_language_model_base_score_and_gain(docs, texts, empty):
     from pyspark.sql import functions as F
 
