@@ -7,6 +7,11 @@ copies of one text, so all are first compared with one of them, and afterwards
 only those that stayed apart.  A comparison walks the prefix tree of all sets
 that are compared with one other: sets that begin alike share the count of what
 they have in common so far, and a branch ends where too few n-grams are left.
+
+The more texts there are, the more n-grams are shared by chance.  So that the
+sets of such pairs need not be brought together, each set has a row of bits: a bit
+is set if an odd number of its n-grams fall on it.  Where two rows differ, there
+is an n-gram that only one of the sets has; too many of them rule the pair out.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
 from panelkit.llm import word_arrays as wa
 from panelkit.session import materialize
@@ -30,7 +35,7 @@ SMALL_GROUP = 24
 TREE_SETS = 256
 _BITS = 1 << 23
 
-_SET = StructType().add("doc_id", LongType()).add("n", LongType()).add("set_id", LongType())
+_SET = StructType().add("doc_id", LongType()).add("n", LongType()).add("set_id", LongType()).add("parity", ArrayType(LongType()))
 _PART = StructType().add("part", IntegerType()).add("counts", BinaryType())
 _KEY = StructType().add("gram", LongType()).add("doc_id", LongType()).add("n", LongType()).add("place", LongType())
 _MET = StructType().add("gram", LongType()).add("a", LongType()).add("b", LongType()).add("n", LongType()).add("place", LongType())
@@ -59,8 +64,20 @@ def _gram_sets(texts: pa.Array, size: int):
         at += len(offsets) - 1
 
 
+def _parity(n: np.ndarray, text: np.ndarray, gram: np.ndarray) -> pa.Array:
+    """The row of bits of each text's ``n`` n-grams, which ascend in each text: at least ``n`` bits, in 1, 2, 4, 8... words of 64."""
+    power = np.ceil(np.log2(np.maximum(n, 64) / 64)).astype(np.int64)
+    ends = np.append(0, np.cumsum(1 << power))
+    bits = np.zeros(ends[-1], dtype=np.uint64)
+    word = ends[text] + (gram >> np.uint64(1) >> (63 - power[text]).astype(np.uint64)).astype(np.int64)
+    first = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+    if len(first):
+        bits[word[first]] = np.bitwise_xor.reduceat(np.uint64(1) << (gram & np.uint64(63)), first)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bits.view(np.int64)))
+
+
 def _describe(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, size and hash of the n-gram set of each text."""
+    """``doc_id``, size, hash and row of bits of the n-gram set of each text."""
 
     def describe(batches):
         for batch in batches:
@@ -69,7 +86,8 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
                 total = np.concatenate([[np.uint64(0)], np.cumsum(wa.mix(gram + np.uint64(1)), dtype=np.uint64)])
                 ends = np.cumsum(n)
                 own = wa.mix(total[ends] - total[ends - n] + n.astype(np.uint64))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, count), pa.array(n), pa.array(own.view(np.int64))], names=_SET.names)
+                columns = [batch["doc_id"].slice(at, count), pa.array(n), pa.array(own.view(np.int64)), _parity(n, text, gram)]
+                yield pa.RecordBatch.from_arrays(columns, names=_SET.names)
 
     return docs.select("doc_id", "text").mapInArrow(describe, _SET)
 
@@ -200,6 +218,22 @@ def _meet(keys: DataFrame, percent: int) -> DataFrame:
     return keys.repartition("gram").sortWithinPartitions("gram", "doc_id").mapInArrow(meet, _MET)
 
 
+def _close(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (``a``, ``b``) without those whose rows of bits show that too few n-grams are in both sets."""
+    sets = _only(described.select("doc_id", "n", "parity"), pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    a, b = (sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}")) for x in "ab")
+    words = F.least(F.size("parity_a"), F.size("parity_b"))
+
+    def folded(row: str) -> Column:
+        """The row as it is for a set with fewer words."""
+        some = (F.size(row) / words).cast("int")
+        return F.transform(F.sequence(F.lit(0), words - 1), lambda i: F.aggregate(F.slice(row, i * some + 1, some), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y)))
+
+    differ = F.aggregate(F.zip_with(folded("parity_a"), folded("parity_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    fits = differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    return pairs.join(a, "a").join(b, "b").where(fits).select("a", "b").distinct()
+
+
 def _compare(docs: DataFrame, pairs: DataFrame, size: int, percent: int, count) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose sets are similar."""
 
@@ -278,7 +312,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     different = _only(docs, first.select(F.col("first").alias("doc_id")))
     count = context.broadcast(_count_grams(different, size))
     met = materialize(_meet(_first_grams(different, size, percent, count), percent))
-    links = materialize(_compare(docs, met.where("b IS NOT NULL").select("a", "b").distinct(), size, percent, count))
+    pairs = _close(met.where("b IS NOT NULL").select("a", "b").distinct(), described, percent)
+    links = materialize(_compare(docs, materialize(pairs), size, percent, count))
     found = components(links)
 
     # Members of large groups that are still apart: all that are outside the group's largest part, with all others.
@@ -289,8 +324,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     apart = materialize(member.join(main, "gram"))
     outside = apart.where("part != main").select("gram", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "place", "part")))
     fits = _may_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent)
-    rest = materialize(outside.join(apart, "gram").where((F.col("part") != F.col("other_part")) & fits).select(
-        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
+    rest = outside.join(apart, "gram").where((F.col("part") != F.col("other_part")) & fits).select(
+        F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct()
+    rest = materialize(_close(materialize(rest), described, percent))
     if not rest.isEmpty():
         found = components(links.union(_compare(docs, rest, size, percent, count)))
 

@@ -78,6 +78,19 @@ def test_similar_groups_match_all_pairs(docs, empty, texts):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("length", [120, 500, 6000])
+def test_pairs_that_share_little_are_not_compared(spark, length):
+    rng = random.Random(8)
+    text = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    shared, base = text(length // 10), text(length)
+    # Made-up texts: the first twelve share a passage only, the others all but one word, and some have a few words more.
+    rows = [text(length) + shared for _ in range(12)] + [base[:i] + ["new"] + base[i + 1 :] + text(i % 3) for i in range(0, 48, 4)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    pairs = spark.createDataFrame(list(itertools.combinations(range(24), 2)), "a long, b long")
+    close = {tuple(r) for r in jaccard_join._close(pairs, jaccard_join._describe(docs, 4), 80).select("a", "b").collect()}
+    assert close == set(itertools.combinations(range(12, 24), 2))
+
+
 def test_repeated_passages_go_from_later_texts(spark, empty):
     rows = [(1, "a\nb\nc\nd\nown one"), (2, "first\na\nb\nc\nd\nlast"), (3, "a\nb"), (4, None), (5, ""), (6, "x\ny\nz\nx\ny\nz"), (None, "a\nb\nc")]
     found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
